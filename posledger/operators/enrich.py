@@ -63,3 +63,11 @@ def with_kiosk_flag(df: DataFrame, staffed: Iterable[str] = STAFFED_TERMINALS,
 def bank_present(df: DataFrame, bank: str = "partner_bank") -> DataFrame:
     """Drop rows without a bank value; the 'NA' code is a value and stays."""
     return df.where(F.col(bank).isNotNull())
+
+
+def silver_rows(bronze: DataFrame) -> DataFrame:
+    """Clean and enrich bronze rows: trimmed text with blanks as NULL, the
+    transaction timestamp (an impossible one stops the job) and both flags.
+    """
+    trimmed = trim_text(bronze)
+    return with_kiosk_flag(with_cash_flag(with_txn_timestamp(trimmed, strict=True)))

@@ -1,0 +1 @@
+"""Writers: fixed-width extracts, CSV and Parquet layers, catalog tables."""
