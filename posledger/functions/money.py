@@ -84,7 +84,7 @@ def explicit_digits(value: Column, field: str) -> Column:
 
     NULL, negative and too-wide values stop the job with an error naming the field.
     """
-    text = F.format_string("%.2f", value)
+    text = value.cast("decimal(9,2)").cast("string")
     return (
         F.when(value.isNull(), F.raise_error(F.lit(f"NULL money in field {field}")))
         .when(value < 0, F.raise_error(F.concat(F.lit(f"negative money in field {field}: "), value.cast("string"))))

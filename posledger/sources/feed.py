@@ -129,25 +129,27 @@ def scan_feed(lines: DataFrame) -> DataFrame:
     return parse_fields(valid_current_lines(lines)).select(*SCAN_COLUMNS)
 
 
+def rejects_of(checked: DataFrame) -> DataFrame:
+    """The rejected lines among current lines that carry their ``reason``."""
+    return checked.where(F.col("reason").isNotNull()).select(
+        "file_path", "line_no",
+        date_in_name(F.col("file_path"), "POS_TXN_", ".DAT").alias("run_date"),
+        parent_folder(F.col("file_path")).alias("store_id"),
+        "reason", "record",
+    )
+
+
 def feed_rejects(lines: DataFrame) -> DataFrame:
     """Current feed lines that settlement must reject, with the first failing check."""
-    return (
-        with_reject_reason(current_lines(lines))
-        .where(F.col("reason").isNotNull())
-        .select(
-            "file_path", "line_no",
-            date_in_name(F.col("file_path"), "POS_TXN_", ".DAT").alias("run_date"),
-            parent_folder(F.col("file_path")).alias("store_id"),
-            "reason", "record",
-        )
-    )
+    return rejects_of(with_reject_reason(current_lines(lines)))
 
 
-def feed_transactions(lines: DataFrame) -> DataFrame:
-    """Valid current feed lines as transactions: text stripped with blanks as NULL,
-    run date from the file name, the file's store, and the transaction timestamp.
+def transactions_of(checked: DataFrame) -> DataFrame:
+    """Valid lines among current lines that carry their ``reason``, as transactions:
+    text stripped with blanks as NULL, run date from the file name, the file's
+    store, and the transaction timestamp.
     """
-    parsed = parse_fields(valid_current_lines(lines), blanks_as_null=True)
+    parsed = parse_fields(checked.where(F.col("reason").isNull()).drop("reason"), blanks_as_null=True)
     path = F.col("file_path")
     return parsed.withColumns({
         "run_date": date_in_name(path, "POS_TXN_", ".DAT"),
@@ -156,6 +158,11 @@ def feed_transactions(lines: DataFrame) -> DataFrame:
     }).drop("record")
 
 
+def feed_transactions(lines: DataFrame) -> DataFrame:
+    """Valid current feed lines as transactions (see :func:`transactions_of`)."""
+    return transactions_of(with_reject_reason(current_lines(lines)))
+
+
 def with_run_date(df: DataFrame) -> DataFrame:
     return df.withColumn("run_date", date_in_name(F.col("file_path"), "POS_TXN_", ".DAT"))
 
