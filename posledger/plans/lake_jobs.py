@@ -312,3 +312,21 @@ def lake_settlement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (audited.withColumn("problems", problems).where(F.col("problems") != "")
             .select("source_file", "_row_id", "problems", "stored_bank_payable", "expected_bank_payable",
                     "stored_customer_payable", "expected_customer_payable"))
+
+
+def bank_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Banks' returned lines matched against the routed lake lines by store, run
+    date and transaction; every missing, extra or differing transaction.
+    """
+    from posledger.functions.paths import bank_in_name, date_in_name
+    from posledger.operators.reconcile import reconcile_banks
+    from posledger.operators.settlement import routed_condition
+    lake = trim_text_op(bronze_table(spark, tables_dir))
+    lake = lake.where(routed_condition(F.col("payment_mode"), F.col("partner_bank")))
+    layout = cb.layout_of(copybooks(spark, tables_dir), BANK_LAYOUT)
+    bank = read_fixed_width(distinct_lines(bank_lines(spark, tables_dir)), layout, check_layout=False)
+    bank = trim_text_op(bank, ["txn_id", "store_id"]).select(
+        "store_id", date_in_name(F.col("file_path"), r"BANK_.*_", ".DAT").alias("run_date"), "txn_id",
+        bank_in_name(F.col("file_path")).alias("partner_bank"), "amount_paid", "bank_charge", "bank_payable")
+    return reconcile_banks(lake.select("store_id", "run_date", "txn_id", "partner_bank", "amount_paid",
+                                       "bank_payable"), bank)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posledger.session import shared_dir
+from posledger.session import new_work_dir
 
 
 def write_days(df: DataFrame, path: str, fmt: str = "parquet", partition: str = "run_date",
@@ -61,9 +61,11 @@ def write_csv(df: DataFrame, path: str) -> None:
 def gold_database(spark: SparkSession, name: str = "posledger_gold", location: str | None = None) -> str:
     """Create (if needed) the catalog database the gold tables are published to.
 
-    Its folder defaults to the session's shared folder, so every executor sees it.
+    Its folder defaults to a new folder below the session's shared folder, so
+    every executor sees it and tables left by an earlier catalog are not in the
+    way. An existing database keeps its own location.
     """
-    where = location or f"{shared_dir(spark)}/warehouse/{name}.db"
+    where = location or f"{new_work_dir(spark, 'warehouse')}/{name}.db"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{where}'")
     return name
 
