@@ -357,3 +357,56 @@ def store_days_missing(delivered: DataFrame, first_day: date, last_day: date) ->
     )
     seen = delivered.select("store_id", "run_date").where(F.col("run_date").isNotNull()).distinct()
     return calendar.join(seen, ["store_id", "run_date"], "left_anti")
+
+
+def store_sales_forecast(tx: DataFrame, horizon: int = 14, weeks: int = 8) -> DataFrame:
+    """Forecast each store's daily amount paid for the ``horizon`` days after its last sales day.
+
+    The forecast for a day is the store's mean daily amount on the same weekday
+    over the last ``weeks`` weeks of its history (falling back to its mean over
+    all days of that span when a weekday has no sales). Everything runs on the
+    per-store-day table; each store's future days are generated from its own
+    row.
+    """
+    daily = store_daily_amount(tx).where(F.col("txn_date").isNotNull())
+    last = daily.groupBy("store_id").agg(F.max("txn_date").alias("last_day"))
+    span = (daily.join(last, "store_id")
+            .where(F.col("txn_date") > F.date_sub("last_day", 7 * weeks)))
+    by_weekday = span.groupBy("store_id", F.dayofweek("txn_date").alias("weekday")).agg(
+        F.avg("daily_amount").alias("weekday_mean"), F.count(F.lit(1)).alias("weekday_days"))
+    overall = span.groupBy("store_id").agg(F.avg("daily_amount").alias("store_mean"),
+                                           F.count(F.lit(1)).alias("history_days"))
+    future = last.select("store_id", F.explode(F.sequence(F.date_add("last_day", 1),
+                                                          F.date_add("last_day", horizon))).alias("forecast_date"))
+    future = future.withColumn("weekday", F.dayofweek("forecast_date"))
+    out = (future.join(by_weekday, ["store_id", "weekday"], "left").join(overall, "store_id", "left"))
+    return out.select(
+        "store_id", "forecast_date",
+        F.coalesce("weekday_mean", "store_mean").cast("decimal(19,2)").alias("forecast_amount"),
+        F.when(F.col("weekday_mean").isNotNull(), F.lit("weekday_mean")).otherwise(F.lit("store_mean"))
+         .alias("method"),
+        F.coalesce("weekday_days", F.col("history_days")).cast("bigint").alias("basis_days"),
+    )
+
+
+def payment_anomalies(tx: DataFrame, threshold: float = 3.5, min_txns: int = 20, accuracy: int = 10000) -> DataFrame:
+    """Transactions whose amount is unusual for their store, terminal and hour of day.
+
+    Uses the robust z-score 0.6745 * (amount - median) / MAD of the group
+    (store, terminal, hour), flagged beyond ``threshold`` in groups of at least
+    ``min_txns`` transactions. Medians come from ``percentile_approx``, which
+    merges bounded sketches across tasks, so a large group costs no more than a
+    small one; each pass joins a small per-group table back to the rows.
+    """
+    keyed = tx.withColumn("hour", F.hour("txn_timestamp")).withColumn("amount", F.col("amount_paid").cast("double"))
+    keys = ["store_id", "terminal_id", "hour"]
+    centre = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("group_txns"),
+                                      F.percentile_approx("amount", 0.5, accuracy).alias("group_median"))
+    dev = keyed.join(centre, keys).withColumn("abs_dev", F.abs(F.col("amount") - F.col("group_median")))
+    spread = dev.groupBy(*keys).agg(F.percentile_approx("abs_dev", 0.5, accuracy).alias("group_mad"))
+    scored = dev.join(spread, keys).withColumn(
+        "robust_z", F.when(F.col("group_mad") > 0,
+                           F.lit(0.6745) * (F.col("amount") - F.col("group_median")) / F.col("group_mad")))
+    flagged = scored.where((F.col("group_txns") >= min_txns) & (F.abs("robust_z") > threshold))
+    return flagged.select("file_path", "line_no", *keys, "amount_paid", "group_txns",
+                          F.col("group_median").alias("group_median"), "group_mad", "robust_z")

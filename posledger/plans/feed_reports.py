@@ -159,3 +159,13 @@ def feed_preview(spark: SparkSession, tables_dir: str,
     lines = feed_lines(spark, tables_dir).where(F.col("file_path") == file_path)
     return (scan_feed(lines).orderBy("line_no").limit(n)
             .select("line_no", "txn_id", "amount_paid", "payment_mode"))
+
+
+def store_sales_forecast(spark: SparkSession, tables_dir: str, horizon: int = 14) -> DataFrame:
+    """Each store's daily amount paid forecast for the next fourteen days."""
+    return rp.store_sales_forecast(settled_transactions(spark, tables_dir), horizon)
+
+
+def payment_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions with an unusual amount for their store, terminal and hour."""
+    return rp.payment_anomalies(settled_transactions(spark, tables_dir))
