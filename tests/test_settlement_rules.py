@@ -144,3 +144,34 @@ def test_bad_timestamp_raises_in_strict_mode(spark):
     with pytest.raises(PySparkException):
         with_txn_timestamp(df, strict=True).collect()
     assert with_txn_timestamp(df, strict=False).first()["txn_timestamp"] is None
+
+
+@pytest.mark.parametrize("amount,rate,float_pair,exact_pair", [
+    ("50.60", 0.025, ("1.27", "51.86"), ("1.27", "51.87")),
+    ("51.00", 0.015, ("0.76", "51.76"), ("0.77", "51.77")),
+])
+def test_known_amounts_where_float_and_exact_rounding_differ(spark, amount, rate, float_pair, exact_pair):
+    df = spark.createDataFrame([(Decimal(amount),)], "amount DECIMAL(9,2)")
+    for mode, want in (("float", float_pair), ("exact", exact_pair)):
+        charge, payable = charge_columns(F.col("amount"), rate, mode)
+        row = df.select(charge.alias("c"), payable.alias("p")).first()
+        assert (str(row["c"]), str(row["p"])) == want, mode
+
+
+def test_export_of_a_scanned_line_equals_the_original_record(spark, tiny, work_dir):
+    from posledger.plans.common import feed_lines
+    from posledger.plans.settlement_jobs import pos_feed_export
+    from posledger.sources.feed import current_lines
+
+    # Exported lines are written out and read again, as a consumer of the export would.
+    pos_feed_export(spark, tiny).write.parquet(f"{work_dir}/exported")
+    exported = spark.read.parquet(f"{work_dir}/exported")
+    originals = current_lines(feed_lines(spark, tiny)).select("file_path", "line_no", "record")
+    clean = originals.where(~F.col("record").rlike("[\\t\\u00a0]"))
+    pairs = exported.join(clean, ["file_path", "line_no"])
+    assert pairs.count() > 0
+    assert pairs.where(F.col("line") != F.col("record")).count() == 0
+    rescanned = scan_feed(exported.select(
+        "file_path", F.lit(1).cast("bigint").alias("delivery_id"),
+        F.lit(T0).cast("timestamp_ntz").alias("arrived_at"), "line_no", F.col("line").alias("record")))
+    assert rescanned.exceptAll(scan_feed(feed_lines(spark, tiny))).count() == 0
