@@ -410,3 +410,37 @@ def payment_anomalies(tx: DataFrame, threshold: float = 3.5, min_txns: int = 20,
     flagged = scored.where((F.col("group_txns") >= min_txns) & (F.abs("robust_z") > threshold))
     return flagged.select("file_path", "line_no", *keys, "amount_paid", "group_txns",
                           F.col("group_median").alias("group_median"), "group_mad", "robust_z")
+
+
+def settlement_controls(checked: DataFrame) -> DataFrame:
+    """Control counts of a settlement run per run date and store (both from the file name).
+
+    ``checked`` holds the current feed lines with their reject ``reason``. One
+    pass over them gives: lines read, lines settled, lines rejected per reason,
+    settled lines routed to a bank, and the amount and both charges settled.
+    Every measure is a map-side combinable count or sum.
+    """
+    from posledger.functions.paths import date_in_name, parent_folder
+    from posledger.operators.settlement import settle
+    from posledger.sources.feed import parse_fields
+
+    reason = F.col("reason")
+    valid = reason.isNull()
+    rows = settle(parse_fields(checked, blanks_as_null=True)).select(
+        date_in_name(F.col("file_path"), "POS_TXN_", ".DAT").alias("run_date"),
+        parent_folder(F.col("file_path")).alias("store_id"),
+        "reason",
+        (valid & routed_condition(F.col("payment_mode"), F.col("partner_bank"))).alias("routed"),
+        *[F.when(valid, F.col(c)).alias(c) for c in ("amount_paid", "bank_charge", "customer_charge")],
+    )
+    return rows.groupBy("run_date", "store_id").agg(
+        _count().alias("lines"),
+        F.count_if(valid).alias("settled_lines"),
+        F.count_if(reason == "length").alias("rejected_length"),
+        F.count_if(reason == "timestamp").alias("rejected_timestamp"),
+        F.count_if(reason == "amount").alias("rejected_amount"),
+        F.count_if(F.col("routed")).alias("routed_lines"),
+        F.coalesce(_sum("amount_paid"), F.lit(0).cast(MONEY_SUM)).alias("total_amount"),
+        F.coalesce(_sum("bank_charge"), F.lit(0).cast(MONEY_SUM)).alias("total_bank_charge"),
+        F.coalesce(_sum("customer_charge"), F.lit(0).cast(MONEY_SUM)).alias("total_customer_charge"),
+    )

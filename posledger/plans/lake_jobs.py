@@ -18,7 +18,7 @@ from posledger.operators.ordinal import line_block, with_ordinal
 from posledger.operators.settlement import BANK_RATE, CUSTOMER_RATE, charge_columns
 from posledger.plans.common import bank_lines, copybooks, lake_lines
 from posledger.session import new_work_dir
-from posledger.sinks.layers import gold_database, publish, write_csv, write_csv_days, write_days
+from posledger.sinks.layers import csv_header_line, gold_database, publish, write_csv, write_csv_days, write_days
 from posledger.sources import copybook as cb
 from posledger.sources.fixed_width import distinct_lines, read_fixed_width
 from posledger.sources.lake import LAKE_LAYOUT, bronze_rows, lake_rejects
@@ -195,23 +195,26 @@ BRONZE_CSV_COLUMNS = ["_row_id", "txn_date", "txn_time", "store_id", "terminal_i
                       "currency_code", "txn_status"]
 
 
+BRONZE_CSV_HEADER = [""] + BRONZE_CSV_COLUMNS[1:]
+
+
 def write_bronze_csv(bronze: DataFrame, path: str) -> None:
     """One headed CSV per run date: an empty first header cell over the row ordinal,
     then the bronze columns; padding kept; records in ``_row_id`` order.
     """
-    write_csv_days(bronze, path, BRONZE_CSV_COLUMNS, order=["_row_id", "source_file"],
-                   header=[""] + BRONZE_CSV_COLUMNS[1:])
+    write_csv_days(bronze, path, BRONZE_CSV_COLUMNS, order=["_row_id", "source_file"], header=BRONZE_CSV_HEADER)
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files of a day-partitioned folder as text: run_date, record_no (the
-    header is 0) and csv_record, positions taken in file order.
+def read_csv_records(spark: SparkSession, path: str, header: str) -> DataFrame:
+    """Data records of a day-partitioned CSV folder as text: run_date, record_no
+    (1-based, in file order across the day's part files) and csv_record. Lines
+    equal to ``header`` -- the first line of each part file -- are skipped.
     """
     from posledger.sources.fixed_width import read_text_lines
-    lines = read_text_lines(spark, path).withColumn(
+    lines = read_text_lines(spark, path).where(F.col("record") != F.lit(header)).withColumn(
         "run_date", F.to_date(F.regexp_extract("file_path", r"run_date=([0-9-]{10})", 1)))
     ranked = with_ordinal(lines, ["run_date"], [F.col("file_path"), F.col("block_start")], ["scan_id"],
-                          name="record_no")
+                          name="record_no", start=1)
     return ranked.select("run_date", "record_no", F.col("record").alias("csv_record"))
 
 
@@ -219,7 +222,7 @@ def bronze_csv_sink(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Bronze written as one headed CSV per run date, read back as text records."""
     out_dir = out_dir or new_work_dir(spark, "bronze-csv")
     write_bronze_csv(bronze_table(spark, tables_dir), f"{out_dir}/bronze_csv")
-    return read_csv_records(spark, f"{out_dir}/bronze_csv").where(F.col("record_no") > 0)
+    return read_csv_records(spark, f"{out_dir}/bronze_csv", csv_header_line(BRONZE_CSV_HEADER))
 
 
 DECLARED_BRONZE_CSV = (

@@ -198,3 +198,20 @@ CSV_SCAN_DECLARED_SQL = BRONZE_CTE + """SELECT _row_id, txn_date, CAST(NULL AS V
 
 SILVER_CSV_SINK_SQL = BRONZE_CTE + """SELECT source_file, _row_id, txn_timestamp, amount_paid, is_cash, is_self_kiosk,
   txn_status FROM silver"""
+
+
+def _csv_cell(expr: str) -> str:
+    """A value as Spark's CSV writer prints it: empty text as a quoted empty cell,
+    text holding a comma or quote quoted (quotes escaped with a backslash)."""
+    return (f"CASE WHEN {expr} = '' THEN '\"\"' "
+            f"WHEN {expr} LIKE '%,%' OR {expr} LIKE '%\"%' THEN '\"' || replace({expr}, '\"', '\\\\\"') || '\"' "
+            f"ELSE CAST({expr} AS VARCHAR) END")
+
+
+# Bronze as headed CSV per run date: data records in (_row_id, source_file)
+# order, numbered from 1 within the day, padding kept.
+BRONZE_CSV_SINK_SQL = BRONZE_CTE + f"""SELECT run_date,
+  row_number() OVER (PARTITION BY run_date ORDER BY _row_id, source_file) AS record_no,
+  CAST(_row_id AS VARCHAR) || ',' || {" || ',' || ".join(
+      f"CAST({n} AS VARCHAR)" if n in _MONEY else _csv_cell(n) for n, _, _ in _LAKE)} AS csv_record
+FROM bronze"""

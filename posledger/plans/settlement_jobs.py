@@ -240,6 +240,14 @@ def feed_quarantine(spark: SparkSession, tables_dir: str, dst: str | None = None
             .select("file_path", "line_no", "run_date", "store_id", "reason", "record"))
 
 
+def settlement_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run date and store: lines read, settled, rejected by reason, routed, and
+    the amount and charges settled -- the counts a run is signed off against.
+    """
+    from posledger.operators.reports import settlement_controls as controls
+    return controls(with_reject_reason(current_lines(feed_lines(spark, tables_dir))))
+
+
 # --- per-row operators -------------------------------------------------------
 
 def pos_feed_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

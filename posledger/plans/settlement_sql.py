@@ -7,7 +7,7 @@ extract lines are rebuilt with ``rpad``/``lpad`` from the settled rows of
 
 from __future__ import annotations
 
-from posledger.plans.feed_reports_sql import CURRENT_LINES_CTE, SETTLED_CTE, _cents, _field, _strip, _TS
+from posledger.plans.feed_reports_sql import CURRENT_LINES_CTE, REJECT_REASON_SQL, SETTLED_CTE, _cents, _field, _strip, _TS
 
 
 def _pad(col: str, width: int) -> str:
@@ -141,3 +141,25 @@ SELECT * FROM (
     WHEN NOT regexp_full_match({_AMOUNT}, '-?[0-9]+(\\.[0-9]+)?') THEN 'not_numeric'
     WHEN CAST({_AMOUNT} AS DECIMAL(18,4)) < 0 THEN 'negative' END FROM current_lines
 ) WHERE problem IS NOT NULL"""
+
+
+# Run controls: every current line counted once with its reject reason; the
+# settled measures come from the settled rows of the same lines.
+SETTLEMENT_CONTROLS_SQL = SETTLED_CTE + f""", checked AS (
+  SELECT file_path, line_no,
+    CAST(strptime(regexp_extract(file_path, 'POS_TXN_([0-9]{{8}})\\.DAT$', 1), '%Y%m%d') AS DATE) AS run_date,
+    regexp_extract(file_path, '([^/]+)/[^/]+$', 1) AS store_id,
+    {REJECT_REASON_SQL} AS reason
+  FROM current_lines
+)
+SELECT c.run_date, c.store_id, count(*) AS lines,
+  count(*) FILTER (WHERE c.reason IS NULL) AS settled_lines,
+  count(*) FILTER (WHERE c.reason = 'length') AS rejected_length,
+  count(*) FILTER (WHERE c.reason = 'timestamp') AS rejected_timestamp,
+  count(*) FILTER (WHERE c.reason = 'amount') AS rejected_amount,
+  count(*) FILTER (WHERE t.file_path IS NOT NULL AND {_ROUTED.replace("payment_mode", "t.payment_mode").replace("partner_bank", "t.partner_bank")}) AS routed_lines,
+  CAST(coalesce(sum(t.amount_paid), 0) AS DECIMAL(19,2)) AS total_amount,
+  CAST(coalesce(sum(t.bank_charge), 0) AS DECIMAL(19,2)) AS total_bank_charge,
+  CAST(coalesce(sum(t.customer_charge), 0) AS DECIMAL(19,2)) AS total_customer_charge
+FROM checked c LEFT JOIN tx t ON t.file_path = c.file_path AND t.line_no = c.line_no
+GROUP BY c.run_date, c.store_id"""

@@ -42,14 +42,17 @@ def write_csv_days(df: DataFrame, path: str, columns: Sequence[str], order: Sequ
                    header: Sequence[str] | None = None, partition: str = "run_date") -> None:
     """One headed CSV per run date, records in ``order``; text padding kept.
 
-    Each day is written by one task so that it is one file with one header;
-    rows are range-partitioned by day, so days spread over tasks. ``header``
-    renames the columns in the header line (an empty name gives an empty cell).
-    Only ``columns`` are written; ``order`` may use any column of ``df``.
+    Rows are range-partitioned by (day, ``order``), so a large day is written
+    by several tasks whose part files, taken in name order, continue each
+    other; each part starts with the header line, which CSV readers with
+    ``header`` set skip per file. ``header`` renames the columns in the header
+    line (an empty name gives an empty cell). Only ``columns`` are written;
+    ``order`` may use any column of ``df``. Only the days present are replaced.
     """
     cols = list(columns)
-    out = (df.repartitionByRange(partition)
-             .sortWithinPartitions(partition, *order)
+    keys = [partition, *order]
+    out = (df.repartitionByRange(*[F.col(k) for k in keys])
+             .sortWithinPartitions(*keys)
              .select(partition, *[F.col(c).alias(h) for c, h in zip(cols, header or cols)]))
     (out
         .write.format("csv").options(**KEEP_SPACES)
@@ -60,6 +63,13 @@ def write_csv_days(df: DataFrame, path: str, columns: Sequence[str], order: Sequ
         .save(path))
 
 
+def csv_header_line(names: Sequence[str]) -> str:
+    """The header line Spark's CSV writer puts first in each part file (an empty
+    name is written as a quoted empty cell). Names are plain identifiers.
+    """
+    return ",".join(name if name else '""' for name in names)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV replacing everything in ``path``."""
     df.write.format("csv").options(**KEEP_SPACES).option("header", "true").mode("overwrite").save(path)

@@ -149,3 +149,29 @@ def test_rerunning_a_day_removes_banks_no_longer_present(spark, work_dir):
     kinds = sorted((r["kind"], r["source_line"]) for r in read_settlement(spark, out).collect())
     assert kinds == [("bank", 1), ("customer", 1), ("lake", 1)]
 
+
+
+def test_a_day_written_by_several_tasks_reads_back_in_order(spark, work_dir):
+    from posledger.plans.lake_jobs import (BRONZE_CSV_HEADER, BRONZE_SCHEMA, read_bronze_csv, read_csv_records,
+                                           write_bronze_csv)
+    from posledger.sinks.layers import csv_header_line
+
+    day = dt.date(2026, 1, 5)
+    rows = [(f"datalake/STR001/RAW_POS_DATALAKE_20260105.TXT", day, i, "2026-01-05", "10:00:00", "STR001",
+             "T01 ", f"TXN{i:06d}", "CUST10001 ", "CARD      ", "HDFC           ", Decimal("10.00"),
+             Decimal("10.25"), Decimal("10.15"), "INR", "SUCCESS   ") for i in range(3000)]
+    bronze = spark.createDataFrame(rows, BRONZE_SCHEMA)
+    path = f"{work_dir}/bronze_csv"
+    # Small input would be coalesced into one task; keep the eight range partitions.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_bronze_csv(bronze, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = [f for f in os.listdir(f"{path}/run_date=2026-01-05") if f.endswith(".csv")]
+    assert len(parts) > 1
+    records = read_csv_records(spark, path, csv_header_line(BRONZE_CSV_HEADER)).orderBy("record_no").collect()
+    assert [r["record_no"] for r in records] == list(range(1, 3001))
+    assert [int(r["csv_record"].split(",")[0]) for r in records] == list(range(3000))
+    assert records[0]["csv_record"].split(",")[4] == "T01 "
+    assert read_bronze_csv(spark, path).count() == 3000
