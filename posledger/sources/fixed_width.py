@@ -55,18 +55,19 @@ def read_fixed_width(lines: DataFrame, layout: Sequence[LayoutField], keep: Sequ
                      record: str = "record", check_layout: bool = True) -> DataFrame:
     """Rows of the lines that fit the layout, one typed column per non-FILLER field.
 
-    With ``check_layout`` a layout whose width no record has is refused with
-    ``ValueError``: reading records with the wrong layout would otherwise give
-    plausible but wrong values, or silently nothing. The check stops at the
-    first fitting line.
+    With ``check_layout`` a layout that no line fits (exact width and digits in
+    every money field) is refused with ``ValueError`` when there are lines at
+    all: reading records with the wrong layout would otherwise give plausible
+    but wrong values, or silently nothing. The check stops at the first fitting
+    line.
     """
     rec = F.col(record)
-    if check_layout:
-        width = record_width(layout)
-        if not lines.where(F.length(rec) == width).limit(1).collect():
-            if lines.limit(1).collect():
-                raise ValueError(f"no record has the layout's width of {width} characters")
-    fitted = lines.where(fits_layout(layout, rec))
+    fits = fits_layout(layout, rec)
+    if check_layout and not lines.where(fits).limit(1).collect():
+        if lines.limit(1).collect():
+            raise ValueError(f"no record fits the layout ({record_width(layout)} characters, "
+                             f"digits in every money field)")
+    fitted = lines.where(fits)
     return fitted.select(*keep, *[c.alias(n) for n, c in field_columns(layout, rec).items()])
 
 

@@ -104,7 +104,7 @@ def test_layout_scan_keeps_padding_scales_money_and_drops_fillers(spark):
 def test_a_layout_no_record_fits_is_refused(spark):
     layout = cb.layout_from_text(spark, LAYOUT.replace("X(12)", "X(13)"))
     lines = spark.createDataFrame([("f", 1, "TXN1         000198885")], "file_path STRING, line_no BIGINT, record STRING")
-    with pytest.raises(ValueError, match="width"):
+    with pytest.raises(ValueError, match="fits the layout"):
         read_fixed_width(lines, layout)
 
 
@@ -175,3 +175,18 @@ def test_a_day_written_by_several_tasks_reads_back_in_order(spark, work_dir):
     assert [int(r["csv_record"].split(",")[0]) for r in records] == list(range(3000))
     assert records[0]["csv_record"].split(",")[4] == "T01 "
     assert read_bronze_csv(spark, path).count() == 3000
+
+
+def test_the_stale_feed_layout_is_refused_on_the_feed(spark, tiny, odd):
+    from posledger.plans.lake_jobs import layout_scan
+    for tables in (tiny, odd):
+        with pytest.raises(ValueError, match="fits the layout"):
+            layout_scan(spark, tables, "pos_txn_old", "pos_feed_lines")
+
+
+def test_a_layout_is_refused_even_when_some_line_has_its_width(spark):
+    layout = cb.layout_from_text(spark, LAYOUT)
+    # Right width, but a point where the layout wants digits only.
+    lines = spark.createDataFrame([("f", 1, "TXN1         0001988.5")], "file_path STRING, line_no BIGINT, record STRING")
+    with pytest.raises(ValueError):
+        read_fixed_width(lines, layout)
