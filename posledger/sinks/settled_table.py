@@ -61,30 +61,37 @@ def settled_rows(lines: DataFrame) -> DataFrame:
 def merge_deliveries(spark: SparkSession, table_path: str, batch_lines: DataFrame) -> int:
     """Merge a batch of raw feed lines (any deliveries, any order) into the table.
 
-    Returns the number of files whose rows were replaced.
+    Only the run dates the batch's files are named for are read and rewritten:
+    the batch's newest delivery per file is computed first (one row per file),
+    its distinct run dates -- at most one per calendar day -- prune the stored
+    table's partitions. Returns the number of files whose rows were replaced.
     """
+    from posledger.sinks.layers import write_days
+
     shared_dir(spark)
-    stored = read_settled(spark, table_path)
-    incoming = newest_per_file(batch_lines).alias("i")
+    incoming = newest_per_file(batch_lines).withColumn(
+        "run_date", date_in_name(F.col("file_path"), "POS_TXN_", ".DAT")).checkpoint(eager=True)
+    days = [r["run_date"] for r in incoming.select("run_date").distinct().collect() if r["run_date"] is not None]
+    stored = read_settled(spark, table_path).where(F.col("run_date").isin(days))
     current = stored.select("file_path", "delivery_id", "arrived_at").distinct().alias("s")
-    newer = (incoming.join(current, F.col("i.file_path") == F.col("s.file_path"), "left")
+    i = incoming.alias("i")
+    newer = (i.join(current, F.col("i.file_path") == F.col("s.file_path"), "left")
              .where(F.col("s.delivery_id").isNull()
                     | (F.struct("i.arrived_at", "i.delivery_id") > F.struct("s.arrived_at", "s.delivery_id")))
              .select(F.col("i.file_path").alias("file_path"), F.col("i.delivery_id").alias("delivery_id"),
-                     date_in_name(F.col("i.file_path"), "POS_TXN_", ".DAT").alias("run_date")))
+                     F.col("i.run_date").alias("run_date")))
     winners = newer.checkpoint(eager=True)
     replaced = winners.count()
     if replaced == 0:
         return 0
     fresh = settled_rows(batch_lines.join(winners.select("delivery_id"), "delivery_id", "left_semi"))
-    days = winners.select("run_date").distinct()
-    kept = (stored.join(days, "run_date", "left_semi")
+    touched = winners.select("run_date").distinct()
+    kept = (stored.join(touched, "run_date", "left_semi")
             .join(winners.select("file_path"), "file_path", "left_anti"))
     new_days = kept.select(*SETTLED_COLUMNS).unionByName(fresh.select(*SETTLED_COLUMNS))
     # Materialise the new content of the touched days before their files are replaced.
     staged = new_days.checkpoint(eager=True)
-    (staged.repartition("run_date").write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-     .partitionBy("run_date").parquet(table_path))
+    write_days(staged, table_path, spread=["store_id", "line_no"])
     return replaced
 
 
