@@ -444,3 +444,33 @@ def settlement_controls(checked: DataFrame) -> DataFrame:
         F.coalesce(_sum("bank_charge"), F.lit(0).cast(MONEY_SUM)).alias("total_bank_charge"),
         F.coalesce(_sum("customer_charge"), F.lit(0).cast(MONEY_SUM)).alias("total_customer_charge"),
     )
+
+
+def terminal_failure_rate(tx: DataFrame) -> DataFrame:
+    """Per store, terminal and transaction date: transactions, FAILED transactions,
+    their share, and the amount and charges still levied on the failed ones.
+    """
+    failed = F.col("txn_status") == F.lit("FAILED")
+    agg = tx.groupBy("store_id", "terminal_id", F.to_date("txn_timestamp").alias("txn_date")).agg(
+        _count().alias("txns"),
+        F.count_if(failed).alias("failed_txns"),
+        F.coalesce(F.sum(F.when(failed, F.col("amount_paid"))), F.lit(0)).cast(MONEY_SUM).alias("failed_amount"),
+        F.coalesce(F.sum(F.when(failed, F.col("bank_charge") + F.col("customer_charge"))), F.lit(0))
+         .cast(MONEY_SUM).alias("failed_charges"),
+    )
+    return agg.select("store_id", "terminal_id", "txn_date", "txns", "failed_txns",
+                      (F.col("failed_txns").cast("double") / F.col("txns").cast("double")).alias("failed_share"),
+                      "failed_amount", "failed_charges")
+
+
+def quarantine_trend(rejects: DataFrame) -> DataFrame:
+    """Rejected feed lines per store, week of the run date (Monday) and reason,
+    with the number of files they came from.
+
+    Two-level aggregation: first per file, then per week, so a store with many
+    bad lines sends one partial row per file and task.
+    """
+    per_file = rejects.groupBy("store_id", week_start(F.col("run_date")).alias("week"), "reason", "file_path").agg(
+        _count().alias("n"))
+    return per_file.groupBy("store_id", "week", "reason").agg(
+        F.sum("n").cast("bigint").alias("lines"), _count().alias("files"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from posledger.operators import deliveries as dl
 from posledger.operators import reports as rp
 from posledger.plans.common import feed_lines, settled_transactions
-from posledger.sources.feed import scan_feed
+from posledger.sources.feed import feed_rejects, scan_feed
 
 # The reporting period the feed covers.
 PERIOD_START = date(2026, 1, 1)
@@ -169,3 +169,13 @@ def store_sales_forecast(spark: SparkSession, tables_dir: str, horizon: int = 14
 def payment_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions with an unusual amount for their store, terminal and hour."""
     return rp.payment_anomalies(settled_transactions(spark, tables_dir))
+
+
+def terminal_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of FAILED transactions per store, terminal and day, with what was still charged."""
+    return rp.terminal_failure_rate(settled_transactions(spark, tables_dir))
+
+
+def quarantine_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected current feed lines per store, week and reason, with the files they came from."""
+    return rp.quarantine_trend(feed_rejects(feed_lines(spark, tables_dir)))

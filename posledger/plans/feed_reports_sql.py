@@ -285,3 +285,23 @@ WHERE NOT EXISTS (SELECT 1 FROM seen WHERE seen.store_id = s.store_id AND seen.r
 FEED_PREVIEW_SQL = SETTLED_CTE + """
 SELECT line_no, txn_id, amount_paid, payment_mode FROM scanned
 WHERE file_path = 'pos/STR001/POS_TXN_20260105.DAT' ORDER BY line_no LIMIT 20"""
+
+
+TERMINAL_FAILURE_RATE_SQL = SETTLED_CTE + """
+SELECT store_id, terminal_id, CAST(txn_timestamp AS DATE) AS txn_date, count(*) AS txns,
+  count(*) FILTER (WHERE txn_status = 'FAILED') AS failed_txns,
+  CAST(count(*) FILTER (WHERE txn_status = 'FAILED') AS DOUBLE) / count(*) AS failed_share,
+  CAST(coalesce(sum(amount_paid) FILTER (WHERE txn_status = 'FAILED'), 0) AS DECIMAL(19,2)) AS failed_amount,
+  CAST(coalesce(sum(bank_charge + customer_charge) FILTER (WHERE txn_status = 'FAILED'), 0) AS DECIMAL(19,2))
+    AS failed_charges
+FROM tx GROUP BY ALL"""
+
+QUARANTINE_TREND_SQL = f"""WITH {CURRENT_LINES_CTE}, r AS (
+  SELECT file_path,
+    CAST(strptime(regexp_extract(file_path, 'POS_TXN_([0-9]{{8}})\\.DAT$', 1), '%Y%m%d') AS DATE) AS run_date,
+    regexp_extract(file_path, '([^/]+)/[^/]+$', 1) AS store_id,
+    {REJECT_REASON_SQL} AS reason
+  FROM current_lines)
+SELECT store_id, CAST(date_trunc('week', run_date) AS DATE) AS week, reason, count(*) AS lines,
+  count(DISTINCT file_path) AS files
+FROM r WHERE reason IS NOT NULL GROUP BY ALL"""
