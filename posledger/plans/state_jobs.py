@@ -139,11 +139,13 @@ def merge_run_into_store_days(spark: SparkSession, path: str, run_tx: DataFrame,
     nothing.
     """
     shared_dir(spark)
-    add = store_day_contributions(run_tx.where(F.col("run_date") == F.lit(run_date))).alias("a")
+    add = store_day_contributions(run_tx.where(F.col("run_date") == F.lit(run_date))).checkpoint(eager=True)
+    # The transaction dates one run date carries: its own and the late days before it.
+    days = [r["txn_date"] for r in add.select("txn_date").distinct().collect() if r["txn_date"] is not None]
     stored = spark.read.schema(STORE_DAY_SCHEMA).parquet(path) if path_exists(spark, path) else \
         spark.createDataFrame([], STORE_DAY_SCHEMA)
-    days = add.select("txn_date").distinct()
-    touched = stored.join(days, "txn_date", "left_semi").alias("s")
+    touched = stored.where(F.col("txn_date").isin(days)).alias("s")
+    add = add.alias("a")
     joined = touched.join(add, (F.col("s.txn_date") == F.col("a.txn_date"))
                           & F.col("s.store_id").eqNullSafe(F.col("a.store_id")), "full_outer")
     applied = F.coalesce(F.array_contains(F.col("s.runs"), F.lit(run_date)), F.lit(False))
