@@ -60,10 +60,10 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a dataset exists at ``path`` (asked through Spark, so any file system works)."""
-    from pyspark.errors import AnalysisException
-    try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
+    """Whether anything exists at ``path``, asked of the path's Hadoop file system
+    (so HDFS, object stores and local folders all work) without listing it.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
