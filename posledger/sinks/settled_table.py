@@ -62,16 +62,16 @@ def merge_deliveries(spark: SparkSession, table_path: str, batch_lines: DataFram
     """Merge a batch of raw feed lines (any deliveries, any order) into the table.
 
     Only the run dates the batch's files are named for are read and rewritten:
-    the batch's newest delivery per file is computed first (one row per file),
-    its distinct run dates -- at most one per calendar day -- prune the stored
+    their distinct list -- at most one per calendar day -- prunes the stored
     table's partitions. Returns the number of files whose rows were replaced.
     """
     from posledger.sinks.layers import write_days
 
     shared_dir(spark)
-    incoming = newest_per_file(batch_lines).withColumn(
-        "run_date", date_in_name(F.col("file_path"), "POS_TXN_", ".DAT")).checkpoint(eager=True)
-    days = [r["run_date"] for r in incoming.select("run_date").distinct().collect() if r["run_date"] is not None]
+    run_date = date_in_name(F.col("file_path"), "POS_TXN_", ".DAT")
+    incoming = newest_per_file(batch_lines).withColumn("run_date", run_date)
+    named = batch_lines.select(run_date.alias("run_date")).distinct().collect()
+    days = [r["run_date"] for r in named if r["run_date"] is not None]
     stored = read_settled(spark, table_path).where(F.col("run_date").isin(days))
     current = stored.select("file_path", "delivery_id", "arrived_at").distinct().alias("s")
     i = incoming.alias("i")
