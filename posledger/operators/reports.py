@@ -1,7 +1,7 @@
 """Reports over settled feed transactions.
 
 Every function takes the transaction rows of
-:func:`posledger.plans.common.feed_transactions_settled` -- one row per valid
+:func:`posledger.plans.common.settled_transactions` -- one row per valid
 current feed line, text stripped with blanks as NULL, ``run_date`` from the
 file name, ``txn_timestamp`` and both charges -- and returns a DataFrame.
 
