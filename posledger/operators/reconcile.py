@@ -16,15 +16,15 @@ from posledger.operators.settlement import BANK_RATE, charge_columns
 KEY = ["store_id", "run_date", "txn_id"]
 
 
-def reconcile_banks(lake: DataFrame, bank: DataFrame, rate: float = BANK_RATE) -> DataFrame:
-    """Keys that do not match exactly, with each side's values.
+def pair_sides(lake: DataFrame, bank: DataFrame, rate: float = BANK_RATE) -> DataFrame:
+    """Every key of either side with its status, 'matched' for a full match.
 
     ``lake``: store_id, run_date, txn_id, partner_bank, amount_paid,
     bank_payable (rows routed to a bank). ``bank``: store_id, run_date,
     txn_id, partner_bank (from the file name), amount_paid, bank_charge,
     bank_payable. Status: 'missing_at_bank', 'unknown_to_lake', 'bank_differs'
-    (bank, amount or payable differ) or 'charge_differs' (only the bank's
-    charge differs from the charge computed from the amount).
+    (bank, amount or payable differ), 'charge_differs' (only the bank's charge
+    differs from the charge computed from the amount) or 'matched'.
     """
     null_s, null_m = F.lit(None).cast("string"), F.lit(None).cast("decimal(9,2)")
     left = lake.select(*KEY, F.lit(1).alias("on_lake"), F.lit(0).alias("on_bank"),
@@ -48,7 +48,27 @@ def reconcile_banks(lake: DataFrame, bank: DataFrame, rate: float = BANK_RATE) -
     status = (F.when(F.col("on_bank") == 0, F.lit("missing_at_bank"))
               .when(F.col("on_lake") == 0, F.lit("unknown_to_lake"))
               .when(~same, F.lit("bank_differs"))
-              .when(~F.col("bank_charge").eqNullSafe(expected_charge), F.lit("charge_differs")))
-    return (paired.withColumn("status", status).where(F.col("status").isNotNull())
-            .select(*KEY, "status", "lake_bank", "bank_bank", "lake_amount", "bank_amount",
-                    "lake_bank_payable", "bank_bank_payable", "bank_charge"))
+              .when(~F.col("bank_charge").eqNullSafe(expected_charge), F.lit("charge_differs"))
+              .otherwise(F.lit("matched")))
+    return paired.select(*KEY, status.alias("status"), "lake_bank", "bank_bank", "lake_amount", "bank_amount",
+                         "lake_bank_payable", "bank_bank_payable", "bank_charge")
+
+
+def reconcile_banks(lake: DataFrame, bank: DataFrame, rate: float = BANK_RATE) -> DataFrame:
+    """Keys that do not match exactly, with each side's values (see :func:`pair_sides`)."""
+    return pair_sides(lake, bank, rate).where(F.col("status") != F.lit("matched"))
+
+
+def reconciliation_summary(paired: DataFrame) -> DataFrame:
+    """Per bank (the bank's own name, else the lake's), month of the run date and
+    status: keys, and the amounts each side reports for them.
+    """
+    return paired.groupBy(
+        F.coalesce(F.col("bank_bank"), F.col("lake_bank")).alias("partner_bank"),
+        F.trunc(F.col("run_date"), "month").alias("month"),
+        "status",
+    ).agg(
+        F.count(F.lit(1)).alias("txns"),
+        F.coalesce(F.sum("lake_amount"), F.lit(0)).cast("decimal(19,2)").alias("lake_amount"),
+        F.coalesce(F.sum("bank_amount"), F.lit(0)).cast("decimal(19,2)").alias("bank_amount"),
+    )

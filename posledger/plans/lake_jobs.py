@@ -317,12 +317,12 @@ def lake_settlement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "stored_customer_payable", "expected_customer_payable"))
 
 
-def bank_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Banks' returned lines matched against the routed lake lines by store, run
-    date and transaction; every missing, extra or differing transaction.
+def reconciliation_sides(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The two sides of the bank reconciliation: routed lake rows (trimmed bronze)
+    and the banks' returned lines read by the bank layout, keyed by store, run
+    date (from the file name) and transaction.
     """
     from posledger.functions.paths import bank_in_name, date_in_name
-    from posledger.operators.reconcile import reconcile_banks
     from posledger.operators.settlement import routed_condition
     lake = trim_text_op(bronze_table(spark, tables_dir))
     lake = lake.where(routed_condition(F.col("payment_mode"), F.col("partner_bank")))
@@ -331,5 +331,20 @@ def bank_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     bank = trim_text_op(bank, ["txn_id", "store_id"]).select(
         "store_id", date_in_name(F.col("file_path"), r"BANK_.*_", ".DAT").alias("run_date"), "txn_id",
         bank_in_name(F.col("file_path")).alias("partner_bank"), "amount_paid", "bank_charge", "bank_payable")
-    return reconcile_banks(lake.select("store_id", "run_date", "txn_id", "partner_bank", "amount_paid",
-                                       "bank_payable"), bank)
+    return lake.select("store_id", "run_date", "txn_id", "partner_bank", "amount_paid", "bank_payable"), bank
+
+
+def bank_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Banks' returned lines matched against the routed lake lines by store, run
+    date and transaction; every missing, extra or differing transaction.
+    """
+    from posledger.operators.reconcile import reconcile_banks
+    return reconcile_banks(*reconciliation_sides(spark, tables_dir))
+
+
+def reconciliation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bank, month and reconciliation status (matched included): keys and
+    the amounts each side reports, to follow each bank's error rate.
+    """
+    from posledger.operators.reconcile import pair_sides, reconciliation_summary as summary
+    return summary(pair_sides(*reconciliation_sides(spark, tables_dir)))

@@ -133,7 +133,7 @@ p AS (SELECT *, concat_ws(',',
 SELECT source_file, _row_id, problems, stored_bank_payable, expected_bank_payable, stored_customer_payable,
   expected_customer_payable FROM p WHERE problems <> ''"""
 
-BANK_RECONCILIATION_SQL = BRONZE_CTE + """, lake AS (
+_RECONCILIATION_CTE = BRONZE_CTE + """, lake AS (
   SELECT store_id, run_date, txn_id, partner_bank, amount_paid, bank_payable FROM silver
   WHERE (payment_mode IS NULL OR payment_mode <> 'CASH') AND (partner_bank IS NULL OR partner_bank <> 'NA')),
 bank AS (
@@ -153,7 +153,9 @@ j AS (
     l.partner_bank AS lake_bank, b.partner_bank AS bank_bank, l.amount_paid AS lake_amount, b.amount_paid AS bank_amount,
     l.bank_payable AS lake_bank_payable, b.bank_payable AS bank_bank_payable, b.bank_charge
   FROM lake l FULL OUTER JOIN bank b ON l.store_id = b.store_id AND l.run_date = b.run_date AND l.txn_id = b.txn_id)
-SELECT store_id, run_date, txn_id, CASE WHEN NOT on_bank THEN 'missing_at_bank' WHEN NOT on_lake THEN 'unknown_to_lake'
+"""
+
+BANK_RECONCILIATION_SQL = _RECONCILIATION_CTE + """SELECT store_id, run_date, txn_id, CASE WHEN NOT on_bank THEN 'missing_at_bank' WHEN NOT on_lake THEN 'unknown_to_lake'
     WHEN lake_bank IS DISTINCT FROM bank_bank OR lake_amount <> bank_amount OR lake_bank_payable <> bank_bank_payable
       THEN 'bank_differs'
     ELSE 'charge_differs' END AS status,
@@ -215,3 +217,22 @@ BRONZE_CSV_SINK_SQL = BRONZE_CTE + f"""SELECT run_date,
   CAST(_row_id AS VARCHAR) || ',' || {" || ',' || ".join(
       f"CAST({n} AS VARCHAR)" if n in _MONEY else _csv_cell(n) for n, _, _ in _LAKE)} AS csv_record
 FROM bronze"""
+
+
+_EXPECTED_CHARGE = ("CAST(CAST(round_even(CAST(bank_amount AS DOUBLE) * 0.025 * 100.0, 0) AS DECIMAL(18,0)) "
+                    "* CAST(0.01 AS DECIMAL(3,2)) AS DECIMAL(9,2))")
+
+# Per bank, month and status, matched keys included.
+RECONCILIATION_SUMMARY_SQL = _RECONCILIATION_CTE + f""", s AS (
+  SELECT coalesce(bank_bank, lake_bank) AS partner_bank, CAST(date_trunc('month', run_date) AS DATE) AS month,
+    CASE WHEN NOT on_bank THEN 'missing_at_bank' WHEN NOT on_lake THEN 'unknown_to_lake'
+      WHEN lake_bank IS DISTINCT FROM bank_bank OR lake_amount IS DISTINCT FROM bank_amount
+        OR lake_bank_payable IS DISTINCT FROM bank_bank_payable THEN 'bank_differs'
+      WHEN bank_charge IS DISTINCT FROM {_EXPECTED_CHARGE} THEN 'charge_differs'
+      ELSE 'matched' END AS status,
+    lake_amount, bank_amount
+  FROM j)
+SELECT partner_bank, month, status, count(*) AS txns,
+  CAST(coalesce(sum(lake_amount), 0) AS DECIMAL(19,2)) AS lake_amount,
+  CAST(coalesce(sum(bank_amount), 0) AS DECIMAL(19,2)) AS bank_amount
+FROM s GROUP BY ALL"""
