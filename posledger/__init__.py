@@ -10,7 +10,7 @@ DataFrame API so that Catalyst plans it and the cluster runs it.
 Subpackages:
 
 * ``functions`` -- column expressions: whitespace stripping, money encodings,
-  the source's floating-point rounding, timestamps and file-name parsing.
+  the settlement's floating-point rounding, timestamps and file-name parsing.
 * ``sources`` -- readers: raw line tables, the POS feed, copybook layouts,
   fixed-width scans driven by a layout, CSV layers.
 * ``sinks`` -- writers: fixed-width extracts, CSV layers, catalog tables.

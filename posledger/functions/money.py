@@ -1,6 +1,6 @@
 """Money expressions: explicit and implied decimals, and the two rounding modes.
 
-Amounts are ``DECIMAL(9,2)``. Settlement charges follow the source system's
+Amounts are ``DECIMAL(9,2)``. Settlement charges follow the settlement system's
 arithmetic: with ``a`` the amount as a binary double, the charge in cents is
 ``a * rate * 100`` and the payable in cents is ``(a + a * rate) * 100``, each
 rounded half to even on the double (``rint``). ``round(x, 2)`` on decimals would

@@ -25,7 +25,7 @@ ROUNDING_MODES = ("float", "exact")
 def charge_columns(amount: Column, rate: float, rounding: str = "float") -> tuple[Column, Column]:
     """(charge, payable) as ``DECIMAL(9,2)`` for an amount column.
 
-    'float' reproduces the source: products in binary doubles, each rounded half
+    'float' is the settlement rounding: products in binary doubles, each rounded half
     to even, the charge not rounded before the sum. 'exact' uses decimals and
     rounds half away from zero, so amount plus charge always equals payable.
     """

@@ -3,7 +3,7 @@
 Each constant is a complete statement over the raw tables registered as views
 under their own names (``pos_feed_lines`` ...). They restate each report's
 definition independently of the Spark code: latest delivery by window, checks
-by regular expression, the source's rounding by ``round_even`` on doubles.
+by regular expression, the settlement rounding by ``round_even`` on doubles.
 """
 
 from __future__ import annotations

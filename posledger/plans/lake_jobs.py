@@ -265,9 +265,10 @@ def silver_csv_sink(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def csv_scan_inferred(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Silver written as headed CSV and read back inferring column types, as the
-    source's gold stage did. Inference reads the data twice and guesses money as
-    double; jobs here use :func:`silver_csv_sink`'s declared schema instead.
+    """Silver written as headed CSV and read back inferring column types, for
+    consumers that read the CSV layer without a schema. Inference reads the data
+    twice and guesses money as double; the jobs here use
+    :func:`silver_csv_sink`'s declared schema instead.
     """
     out_dir = out_dir or new_work_dir(spark, "silver-csv")
     write_csv(silver_table(spark, tables_dir), f"{out_dir}/silver_csv")

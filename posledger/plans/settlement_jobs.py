@@ -315,7 +315,7 @@ def txn_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rounding_mode_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transactions whose charge or payable differs between the source's float
+    """Transactions whose charge or payable differs between the settlement's float
     rounding and exact decimal rounding, per rate.
     """
     scanned = pos_feed_scan(spark, tables_dir).select("file_path", "line_no", "amount_paid")

@@ -25,7 +25,7 @@ def feed_df(spark, rows):
 # --- rounding ----------------------------------------------------------------
 
 def brute_force_cents(cents: int, rate: float) -> tuple[int, int]:
-    """The source's arithmetic in plain Python floats: round() is half-even on the double."""
+    """The settlement arithmetic in plain Python floats: round() is half-even on the double."""
     a = cents / 100
     return round(a * rate * 100), round((a + a * rate) * 100)
 
