@@ -7,6 +7,8 @@ import os
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -190,3 +192,28 @@ def test_a_layout_is_refused_even_when_some_line_has_its_width(spark):
     lines = spark.createDataFrame([("f", 1, "TXN1         0001988.5")], "file_path STRING, line_no BIGINT, record STRING")
     with pytest.raises(ValueError):
         read_fixed_width(lines, layout)
+
+
+TEXT = st.text(alphabet="ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789-", max_size=4)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(TEXT, TEXT, st.integers(min_value=0, max_value=999_999_999),
+                          st.integers(min_value=0, max_value=999_999_999)), min_size=1, max_size=30))
+def test_lake_lines_read_back_by_the_copybook_layout(spark, tiny, rows):
+    from posledger.plans.common import copybooks
+    from posledger.sources.lake import LAKE_LAYOUT
+
+    made = [settled_row(terminal_id=t, txn_id=f"TXN{i:06d}", cust_id=c or None,
+                        amount_paid=Decimal(a).scaleb(-2), bank_payable=Decimal(b).scaleb(-2))
+            for i, (t, c, a, b) in enumerate(rows)]
+    lines = spark.createDataFrame(made, SETTLED_SCHEMA).select(
+        F.lit("f").alias("file_path"), F.monotonically_increasing_id().alias("line_no"),
+        lake_line().alias("record"))
+    layout = cb.layout_of(copybooks(spark, tiny), LAKE_LAYOUT)
+    back = {r["txn_id"].strip(): r for r in read_fixed_width(lines, layout).collect()}
+    assert len(back) == len(made)
+    for i, (t, c, a, b) in enumerate(rows):
+        r = back[f"TXN{i:06d}"]
+        assert (r["terminal_id"], r["cust_id"]) == (t.ljust(4), c.ljust(10))
+        assert (r["amount_paid"], r["bank_payable"]) == (Decimal(a).scaleb(-2), Decimal(b).scaleb(-2))
