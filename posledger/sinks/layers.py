@@ -16,16 +16,16 @@ from posledger.session import new_work_dir
 
 
 def write_days(df: DataFrame, path: str, fmt: str = "parquet", partition: str = "run_date",
-               options: dict[str, str] | None = None, spread: Sequence[str] = ()) -> None:
+               options: dict[str, str] | None = None) -> None:
     """Write a day-partitioned table, replacing only the days present in ``df``.
 
-    Rows are range-partitioned by the day and then by ``spread`` (default: a
-    hash of the whole row), so a large day is written by as many tasks as its
-    size needs while each task writes few days. Partitioning by the day alone
-    would send a whole day to one task.
+    The ``rebalance`` hint hash-partitions rows by the day and lets adaptive
+    execution split a day larger than the advisory partition size over several
+    tasks (and merge small days), from the sizes it measures while shuffling:
+    no day goes to one task, and unlike range partitioning no extra sampling
+    pass over the input is needed.
     """
-    finer = [F.col(c) for c in spread] or [F.xxhash64(*[F.col(c) for c in df.columns])]
-    (df.repartitionByRange(F.col(partition), *finer)
+    (df.hint("rebalance", partition)
        .write.format(fmt)
        .options(**(options or {}))
        .option("partitionOverwriteMode", "dynamic")

@@ -91,7 +91,7 @@ def merge_deliveries(spark: SparkSession, table_path: str, batch_lines: DataFram
     new_days = kept.select(*SETTLED_COLUMNS).unionByName(fresh.select(*SETTLED_COLUMNS))
     # Materialise the new content of the touched days before their files are replaced.
     staged = new_days.checkpoint(eager=True)
-    write_days(staged, table_path, spread=["store_id", "line_no"])
+    write_days(staged, table_path)
     return replaced
 
 
