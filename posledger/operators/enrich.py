@@ -71,3 +71,11 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
     """
     trimmed = trim_text(bronze)
     return with_kiosk_flag(with_cash_flag(with_txn_timestamp(trimmed, strict=True)))
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Column names lower-cased with '-' as '_' (``TXN-DATE`` becomes ``txn_date``),
+    the form layout field names take as columns.
+    """
+    from posledger.sources.copybook import column_name
+    return df.toDF(*[column_name(c) for c in df.columns])

@@ -108,3 +108,9 @@ def test_summaries_agree_on_totals(spark, tiny):
               lj.kiosk_summary(spark, tiny).agg(F.sum("total_txns"), F.sum("total_amount")).first(),
               lj.daily_store_sales(spark, tiny).agg(F.sum("total_txns"), F.sum("total_amount_paid")).first()]
     assert len({tuple(t) for t in totals}) == 1
+
+
+def test_normalize_columns(spark):
+    from posledger.operators.enrich import normalize_columns
+    df = spark.createDataFrame([(1, "a")], "`TXN-DATE` INT, `Cust-ID` STRING")
+    assert normalize_columns(df).columns == ["txn_date", "cust_id"]
