@@ -157,6 +157,23 @@ DELTA_SCHEMA = "store_id STRING, window_start TIMESTAMP_NTZ, txns BIGINT, total_
 DROPPED_SCHEMA = "dropped BIGINT"
 
 
+def _earlier_seen(spark: SparkSession, path: str, batch_id: int, days: list) -> DataFrame:
+    """Lines counted by earlier batches whose files are named for one of ``days``.
+
+    The batch partition prunes whole folders; the run-date filter reaches the
+    Parquet reader, whose row-group statistics skip the other dates.
+    """
+    schema = f"{SEEN_SCHEMA}, run_date DATE, batch_id BIGINT"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    known = [d for d in days if d is not None]
+    seen = spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
+    day_filter = F.col("run_date").isin(known)
+    if len(known) < len(days):
+        day_filter = day_filter | F.col("run_date").isNull()
+    return seen.where(day_filter)
+
+
 def hour_start(ts):
     """The start of the hour a wall-clock timestamp falls in (no time zone involved)."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
@@ -177,12 +194,17 @@ def start_hourly_sales(spark: SparkSession, landing_dir: str, state_dir: str, ch
     delta_path, dropped_path = f"{state_dir}/deltas", f"{state_dir}/dropped"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select(*LINE_COLUMNS, "arrived_at").distinct()
+        run_date = date_in_name(F.col("file_path"), "POS_TXN_", ".DAT")
+        lines = batch.select(*LINE_COLUMNS, "arrived_at").distinct().withColumn("run_date", run_date)
         order = Window.partitionBy("file_path", "line_no").orderBy("arrived_at", "delivery_id")
         earliest = lines.withColumn("_r", F.row_number().over(order)).where(F.col("_r") == 1).drop("_r")
-        seen = _earlier(spark, seen_path, SEEN_SCHEMA, batch_id).select("file_path", "line_no")
-        first = earliest.join(seen, ["file_path", "line_no"], "left_anti").checkpoint(eager=True)
-        _write_batch(first.select("file_path", "line_no"), seen_path, batch_id)
+        # Lines already counted, read only for the run dates this batch's files are named for.
+        days = [r["run_date"] for r in batch.select(run_date.alias("run_date")).distinct().collect()]
+        seen = _earlier_seen(spark, seen_path, batch_id, days)
+        first = earliest.join(seen, ["run_date", "file_path", "line_no"], "left_anti").checkpoint(eager=True)
+        # Sorted by run date, so row-group statistics let later batches skip other dates.
+        _write_batch(first.select("file_path", "line_no", "run_date").sortWithinPartitions("run_date"),
+                     seen_path, batch_id)
 
         record = F.col("record")
         valid = first.where(reject_reason(record).isNull()).select(
