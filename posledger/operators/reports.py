@@ -19,8 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from posledger.functions.dates import month_start, week_start
+from posledger.functions.paths import date_in_name, parent_folder
 from posledger.operators.enrich import NON_CASH_MODES, STAFFED_TERMINALS
-from posledger.operators.settlement import routed_condition
+from posledger.operators.settlement import routed_condition, settle
+from posledger.sources.feed import parse_fields
 
 # The walk-in customer code: sales where no customer card was shown.
 WALK_IN_CUSTOMER = "CUST10000"
@@ -420,10 +422,6 @@ def settlement_controls(checked: DataFrame) -> DataFrame:
     settled lines routed to a bank, and the amount and both charges settled.
     Every measure is a map-side combinable count or sum.
     """
-    from posledger.functions.paths import date_in_name, parent_folder
-    from posledger.operators.settlement import settle
-    from posledger.sources.feed import parse_fields
-
     reason = F.col("reason")
     valid = reason.isNull()
     rows = settle(parse_fields(checked, blanks_as_null=True)).select(

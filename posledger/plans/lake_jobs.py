@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posledger.functions.money import implied_digits
+from posledger.functions.paths import bank_in_name, date_in_name
 from posledger.functions.text import cut
+from posledger.operators import reconcile as rc
 from posledger.operators import summaries as gold
 from posledger.operators.enrich import silver_rows, trim_text as trim_text_op
 from posledger.operators.ordinal import line_block, with_ordinal
-from posledger.operators.settlement import BANK_RATE, CUSTOMER_RATE, charge_columns
+from posledger.operators.settlement import BANK_RATE, CUSTOMER_RATE, charge_columns, routed_condition
 from posledger.plans.common import bank_lines, copybooks, lake_lines
 from posledger.session import new_work_dir
 from posledger.sinks.layers import csv_header_line, gold_database, publish, write_csv, write_csv_days, write_days
 from posledger.sources import copybook as cb
-from posledger.sources.fixed_width import distinct_lines, read_fixed_width
-from posledger.sources.lake import LAKE_LAYOUT, bronze_rows, lake_rejects
+from posledger.sources.fixed_width import distinct_lines, implied_value, read_fixed_width, read_text_lines
+from posledger.sources.lake import LAKE_LAYOUT, bronze_rows, lake_reject_reason, lake_rejects
+from posledger.sources.tables import read_table
 
 BANK_LAYOUT = "bank_settlement"
 
@@ -49,7 +52,6 @@ def normalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def layout_scan(spark: SparkSession, tables_dir: str, layout_name: str = BANK_LAYOUT,
                 table: str = "bank_lines") -> DataFrame:
     """A line table read as typed rows by a copybook layout (bank extracts by default)."""
-    from posledger.sources.tables import read_table
     layout = cb.layout_of(copybooks(spark, tables_dir), layout_name)
     return read_fixed_width(distinct_lines(read_table(spark, tables_dir, table)), layout)
 
@@ -76,7 +78,6 @@ def run_bronze(spark: SparkSession, lines: DataFrame, layout: list[cb.LayoutFiel
     Returns the bronze table as written.
     """
     write_days(bronze_rows(lines, layout), f"{out_dir}/bronze")
-    from posledger.functions.paths import date_in_name
     rejects = lake_rejects(lines, layout).withColumn(
         "run_date", date_in_name(F.col("file_path"), "RAW_POS_DATALAKE_", ".TXT"))
     write_days(rejects, f"{out_dir}/lake_quarantine")
@@ -210,7 +211,6 @@ def read_csv_records(spark: SparkSession, path: str, header: str) -> DataFrame:
     (1-based, in file order across the day's part files) and csv_record. Lines
     equal to ``header`` -- the first line of each part file -- are skipped.
     """
-    from posledger.sources.fixed_width import read_text_lines
     lines = read_text_lines(spark, path).where(F.col("record") != F.lit(header)).withColumn(
         "run_date", F.to_date(F.regexp_extract("file_path", r"run_date=([0-9-]{10})", 1)))
     ranked = with_ordinal(lines, ["run_date"], [F.col("file_path"), F.col("block_start")], ["scan_id"],
@@ -281,10 +281,8 @@ def implied_decimal_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Money fields of valid lake lines decoded to decimals and encoded back to nine digits."""
     layout = lake_layout(spark, tables_dir)
     lines = lake_lines(spark, tables_dir)
-    from posledger.sources.lake import lake_reject_reason
     valid = distinct_lines(lines).where(lake_reject_reason(layout).isNull())
     money = [f for f in layout if f.kind == "implied" and not f.is_filler]
-    from posledger.sources.fixed_width import implied_value
     stacked = valid.select("file_path", "line_no", F.explode(F.array(*[
         F.struct(F.lit(f.column).alias("field"),
                  implied_value(cut(F.col("record"), f.offset, f.offset + f.width), f.width)
@@ -323,8 +321,6 @@ def reconciliation_sides(spark: SparkSession, tables_dir: str) -> tuple[DataFram
     and the banks' returned lines read by the bank layout, keyed by store, run
     date (from the file name) and transaction.
     """
-    from posledger.functions.paths import bank_in_name, date_in_name
-    from posledger.operators.settlement import routed_condition
     lake = trim_text_op(bronze_table(spark, tables_dir))
     lake = lake.where(routed_condition(F.col("payment_mode"), F.col("partner_bank")))
     layout = cb.layout_of(copybooks(spark, tables_dir), BANK_LAYOUT)
@@ -339,13 +335,11 @@ def bank_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Banks' returned lines matched against the routed lake lines by store, run
     date and transaction; every missing, extra or differing transaction.
     """
-    from posledger.operators.reconcile import reconcile_banks
-    return reconcile_banks(*reconciliation_sides(spark, tables_dir))
+    return rc.reconcile_banks(*reconciliation_sides(spark, tables_dir))
 
 
 def reconciliation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per bank, month and reconciliation status (matched included): keys and
     the amounts each side reports, to follow each bank's error rate.
     """
-    from posledger.operators.reconcile import pair_sides, reconciliation_summary as summary
-    return summary(pair_sides(*reconciliation_sides(spark, tables_dir)))
+    return rc.reconciliation_summary(rc.pair_sides(*reconciliation_sides(spark, tables_dir)))

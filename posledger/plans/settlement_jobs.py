@@ -24,7 +24,9 @@ from posledger.functions.money import (
     float_charge_cents,
     float_payable_cents,
 )
+from posledger.functions.paths import date_in_name, parent_folder
 from posledger.functions.text import cut, strip_ws
+from posledger.operators import reports as rp
 from posledger.operators.enrich import bank_present as bank_present_op
 from posledger.operators.enrich import with_cash_flag, with_kiosk_flag, with_txn_timestamp
 from posledger.operators.settlement import (
@@ -244,8 +246,7 @@ def settlement_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run date and store: lines read, settled, rejected by reason, routed, and
     the amount and charges settled -- the counts a run is signed off against.
     """
-    from posledger.operators.reports import settlement_controls as controls
-    return controls(with_reject_reason(current_lines(feed_lines(spark, tables_dir))))
+    return rp.settlement_controls(with_reject_reason(current_lines(feed_lines(spark, tables_dir))))
 
 
 # --- per-row operators -------------------------------------------------------
@@ -342,7 +343,6 @@ def pos_feed_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_pos_feed(rows: DataFrame, path: str) -> None:
     """Export transaction rows as feed files, one folder per run date and store, in line order."""
-    from posledger.functions.paths import date_in_name, parent_folder
     tagged = rows.select(date_in_name(F.col("file_path"), "POS_TXN_", ".DAT").alias("run_date"),
                          parent_folder(F.col("file_path")).alias("store_id"), "line_no",
                          feed_line().alias("line"))

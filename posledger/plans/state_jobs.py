@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from posledger.operators import summaries as gold
 from posledger.operators.settlement import settle
 from posledger.plans.common import copybooks, feed_lines
-from posledger.plans.lake_jobs import lake_layout, run_gold, run_silver, SILVER_SCHEMA
+from posledger.plans.lake_jobs import SILVER_SCHEMA, run_gold, run_silver
 from posledger.plans.settlement_jobs import _day, lines_of_day, run_settlement
 from posledger.session import new_work_dir, path_exists, shared_dir
 from posledger.sinks.extracts import read_extract
 from posledger.sinks.layers import write_days
 from posledger.sinks.settled_table import merge_deliveries, settled_table
+from posledger.sources import copybook as cb
 from posledger.sources.feed import feed_transactions
-from posledger.sources.lake import bronze_rows
+from posledger.sources.lake import LAKE_LAYOUT, bronze_rows
 
 CLOSE_DAY = date(2026, 2, 14)
 MERGE_DAY = date(2026, 3, 15)
@@ -96,8 +97,6 @@ def run_daily_close(spark: SparkSession, lines: DataFrame, copybook_rows: DataFr
 
 
 def lake_layout_from(copybook_rows: DataFrame):
-    from posledger.sources import copybook as cb
-    from posledger.sources.lake import LAKE_LAYOUT
     return cb.layout_of(copybook_rows, LAKE_LAYOUT)
 
 
