@@ -114,3 +114,17 @@ def test_normalize_columns(spark):
     from posledger.operators.enrich import normalize_columns
     df = spark.createDataFrame([(1, "a")], "`TXN-DATE` INT, `Cust-ID` STRING")
     assert normalize_columns(df).columns == ["txn_date", "cust_id"]
+
+
+def test_inferred_csv_scan_returns_every_silver_row(spark, tiny):
+    from pyspark.sql.types import DecimalType, DoubleType
+    inferred = lj.csv_scan_inferred(spark, tiny)
+    silver = lj.silver_table(spark, tiny)
+    assert inferred.count() == silver.count()
+    # Inference guesses money as double, which is why the jobs declare their schema.
+    assert isinstance(inferred.schema["amount_paid"].dataType, (DoubleType, DecimalType))
+    got = inferred.agg(F.sum("amount_paid")).first()[0]
+    want = silver.agg(F.sum("amount_paid")).first()[0]
+    assert abs(float(got) - float(want)) < 1e-6 * max(1.0, float(want))
+    keys = ["source_file", "_row_id"]
+    assert inferred.select(*keys).exceptAll(silver.select(*keys)).count() == 0
