@@ -6,13 +6,15 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from posledger.operators import summaries as gold
+from posledger.operators.enrich import silver_rows
 from posledger.operators.settlement import settle
 from posledger.plans.common import copybooks, feed_lines
-from posledger.plans.lake_jobs import SILVER_SCHEMA, run_gold, run_silver
+from posledger.plans.lake_jobs import SILVER_SCHEMA, run_gold
 from posledger.plans.settlement_jobs import _day, lines_of_day, run_settlement
 from posledger.session import new_work_dir, path_exists, shared_dir
 from posledger.sinks.extracts import read_extract
@@ -20,7 +22,7 @@ from posledger.sinks.layers import write_days
 from posledger.sinks.settled_table import merge_deliveries, settled_table
 from posledger.sources import copybook as cb
 from posledger.sources.feed import feed_transactions
-from posledger.sources.lake import LAKE_LAYOUT, bronze_rows
+from posledger.sources.lake import LAKE_LAYOUT, bronze_rows, check_lake_layout
 
 CLOSE_DAY = date(2026, 2, 14)
 MERGE_DAY = date(2026, 3, 15)
@@ -74,22 +76,33 @@ def run_daily_close(spark: SparkSession, lines: DataFrame, copybook_rows: DataFr
     Settle the day's feed files and write its extracts; read the lake lines
     just written back through bronze and silver (replacing only that day);
     republish the gold tables from all silver days; return the summaries of
-    that day's silver rows in row form. Every extract line is checked before
-    anything is overwritten, and each layer replaces only the day's partition.
+    that day's silver rows in row form.
+
+    Failures are made to happen before anything is replaced: the lake layout
+    is resolved and checked first, every extract line is checked before the
+    extracts are written, and the day's silver rows (with their strict
+    timestamp check) are computed before bronze or silver is written. Each
+    layer replaces only the day's partition.
     """
     day = _day(run_date)
+    layout = lake_layout_from(copybook_rows)
+    check_lake_layout(layout)
     out = run_settlement(spark, lines, f"{out_dir}/extracts", day)
     written = read_extract(spark, f"{out.lake}/run_date={day:%Y-%m-%d}", "store_id STRING")
     lake = written.select(
-        F.concat(F.lit(f"datalake/"), F.col("store_id"), F.lit(f"/RAW_POS_DATALAKE_{day:%Y%m%d}.TXT"))
+        F.concat(F.lit("datalake/"), F.col("store_id"), F.lit(f"/RAW_POS_DATALAKE_{day:%Y%m%d}.TXT"))
         .alias("file_path"),
         F.col("position").alias("line_no"),
         F.col("line").alias("record"))
-    bronze = bronze_rows(lake, lake_layout_from(copybook_rows))
-    write_days(bronze, f"{out_dir}/bronze")
-    day_bronze = spark.read.schema(
-        SILVER_SCHEMA.split(", txn_timestamp")[0]).parquet(f"{out_dir}/bronze").where(F.col("run_date") == day)
-    run_silver(spark, day_bronze, out_dir)
+    bronze = bronze_rows(lake, layout).persist(StorageLevel.MEMORY_AND_DISK)
+    silver = silver_rows(bronze).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        silver.count()
+        write_days(bronze, f"{out_dir}/bronze")
+        write_days(silver, f"{out_dir}/silver")
+    finally:
+        silver.unpersist()
+        bronze.unpersist()
     all_silver = spark.read.schema(SILVER_SCHEMA).parquet(f"{out_dir}/silver")
     run_gold(spark, all_silver, database)
     day_silver = all_silver.where(F.col("run_date") == day)

@@ -49,3 +49,20 @@ def test_reapplying_or_replaying_an_older_delivery_changes_nothing(spark, work_d
     assert merge_deliveries(spark, table, spark.createDataFrame(new, FEED_SCHEMA)) == 0
     assert merge_deliveries(spark, table, spark.createDataFrame(old, FEED_SCHEMA)) == 0
     assert rows_of(settled_table(spark, table)) == after_new
+
+
+def test_daily_close_with_a_bad_lake_layout_fails_before_writing(spark, tiny, work_dir):
+    import os
+
+    import pytest
+    from posledger.plans.common import copybooks
+    from posledger.plans.state_jobs import run_daily_close
+
+    # The lake layout with one field made a character wider than the records.
+    bad = copybooks(spark, tiny).withColumn(
+        "copybook", F.when(F.col("layout_name") == "raw_pos_datalake",
+                           F.regexp_replace("copybook", r"PIC X\(10\)", "PIC X(11)")).otherwise(F.col("copybook")))
+    out = f"{work_dir}/close"
+    with pytest.raises(ValueError, match="127"):
+        run_daily_close(spark, feed_lines(spark, tiny), bad, out, "2026-02-14")
+    assert not os.path.exists(out)
