@@ -25,7 +25,7 @@ def norm(value):
     if isinstance(value, bool):
         return value
     if isinstance(value, Decimal):
-        return format(value.normalize(), "f") if value == value.to_integral() else format(value.normalize(), "f")
+        return format(value.normalize(), "f")
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"
