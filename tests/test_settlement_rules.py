@@ -82,6 +82,7 @@ def test_latest_delivery_wins_and_copies_count_once(spark):
     assert [r["amount_paid"] for r in scanned] == [Decimal("700.00")]
 
 
+# Deliberately broken, made-up feed records, each with the reason settlement must give.
 REJECTS = {
     "": "length",
     feed_record()[:-1]: "length",
