@@ -472,3 +472,22 @@ def quarantine_trend(rejects: DataFrame) -> DataFrame:
         _count().alias("n"))
     return per_file.groupBy("store_id", "week", "reason").agg(
         F.sum("n").cast("bigint").alias("lines"), _count().alias("files"))
+
+
+def bank_payout_schedule(tx: DataFrame) -> DataFrame:
+    """Per partner bank and run date: routed transactions, bank payable and bank
+    charges, with the bank's payable accumulated over run dates.
+
+    The running total is a window over the per-day table (one row per bank and
+    run date), never over transactions. A blank bank is its own (NULL) group.
+    """
+    routed = tx.where(routed_condition(F.col("payment_mode"), F.col("partner_bank")))
+    daily = routed.groupBy("partner_bank", "run_date").agg(
+        _count().alias("txns"),
+        _sum("bank_payable").alias("total_bank_payable"),
+        _sum("bank_charge").alias("total_bank_charge"),
+    )
+    to_date = Window.partitionBy("partner_bank").orderBy("run_date").rowsBetween(Window.unboundedPreceding,
+                                                                                 Window.currentRow)
+    return daily.select("partner_bank", "run_date", "txns", "total_bank_payable", "total_bank_charge",
+                        F.sum("total_bank_payable").over(to_date).cast(MONEY_SUM).alias("cumulative_bank_payable"))

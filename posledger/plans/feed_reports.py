@@ -179,3 +179,8 @@ def terminal_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected current feed lines per store, week and reason, with the files they came from."""
     return rp.quarantine_trend(feed_rejects(feed_lines(spark, tables_dir)))
+
+
+def bank_payout_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bank payable and charges per partner bank and run date, with running totals."""
+    return rp.bank_payout_schedule(settled_transactions(spark, tables_dir))

@@ -305,3 +305,12 @@ QUARANTINE_TREND_SQL = f"""WITH {CURRENT_LINES_CTE}, r AS (
 SELECT store_id, CAST(date_trunc('week', run_date) AS DATE) AS week, reason, count(*) AS lines,
   count(DISTINCT file_path) AS files
 FROM r WHERE reason IS NOT NULL GROUP BY ALL"""
+
+BANK_PAYOUT_SCHEDULE_SQL = SETTLED_CTE + f""", daily AS (
+  SELECT partner_bank, run_date, count(*) AS txns,
+    CAST(sum(bank_payable) AS DECIMAL(19,2)) AS total_bank_payable,
+    CAST(sum(bank_charge) AS DECIMAL(19,2)) AS total_bank_charge
+  FROM tx WHERE {_ROUTED} GROUP BY partner_bank, run_date)
+SELECT *, CAST(sum(total_bank_payable) OVER (PARTITION BY partner_bank ORDER BY run_date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(19,2)) AS cumulative_bank_payable
+FROM daily"""
