@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from posledger.functions.money import parse_explicit_decimal
 from posledger.functions.paths import date_in_name, parent_folder
 from posledger.functions.text import strip_ws
-from posledger.sources.feed import field, latest_deliveries, reject_reason
+from posledger.sources.feed import LINE_COLUMNS, field, latest_deliveries, reject_reason, transactions_of
 
 MONEY_SUM = "decimal(19,2)"
 
@@ -139,3 +139,40 @@ def delivered_store_days(lines: DataFrame) -> DataFrame:
     """(store_id, run_date) of every delivered feed file, whatever its contents."""
     return deliveries(lines).select(
         parent_folder(F.col("file_path")).alias("store_id"), _run_date().alias("run_date"))
+
+
+def closed_day_drift(lines: DataFrame) -> DataFrame:
+    """Store days whose totals moved after the day was first closed.
+
+    A store day (store from the path, transaction date D) is first closed with
+    the first delivery (earliest arrived_at, then delivery_id) of the file named
+    for D: its valid lines dated D give the closed totals. The final totals are
+    those of all valid current lines (each file's latest delivery) dated D, so
+    late lines carried by later files and corrected redeliveries both count as
+    drift. Only the first and the latest delivery of each file are read; the
+    per-file choice runs over the small delivery table.
+    """
+    order = F.struct("arrived_at", "delivery_id")
+    ends = deliveries(lines).groupBy("file_path").agg(
+        F.min_by("delivery_id", order).alias("first_id"), F.max_by("delivery_id", order).alias("last_id"))
+    roles = ends.select(F.col("first_id").alias("delivery_id"), F.lit(True).alias("is_first"),
+                        F.lit(False).alias("is_last")).unionByName(
+        ends.select(F.col("last_id").alias("delivery_id"), F.lit(False).alias("is_first"),
+                    F.lit(True).alias("is_last")))
+    roles = roles.groupBy("delivery_id").agg(F.max("is_first").alias("is_first"), F.max("is_last").alias("is_last"))
+    picked = lines.select(*LINE_COLUMNS).distinct().join(roles, "delivery_id")
+    tx = transactions_of(picked.withColumn("reason", reject_reason(F.col("record"))))
+    day = F.to_date("txn_timestamp")
+    closed = F.col("is_first") & (day == F.col("run_date"))
+    final = F.col("is_last")
+    totals = tx.groupBy(F.col("file_store").alias("store_id"), day.alias("txn_date")).agg(
+        F.count_if(closed).alias("closed_txns"),
+        F.coalesce(F.sum(F.when(closed, F.col("amount_paid"))), F.lit(0)).cast(MONEY_SUM).alias("closed_amount"),
+        F.count_if(final).alias("final_txns"),
+        F.coalesce(F.sum(F.when(final, F.col("amount_paid"))), F.lit(0)).cast(MONEY_SUM).alias("final_amount"),
+    )
+    return totals.where((F.col("closed_txns") != F.col("final_txns"))
+                        | (F.col("closed_amount") != F.col("final_amount"))).select(
+        "store_id", "txn_date", "closed_txns", "closed_amount", "final_txns", "final_amount",
+        (F.col("final_txns") - F.col("closed_txns")).alias("txn_change"),
+        (F.col("final_amount") - F.col("closed_amount")).cast(MONEY_SUM).alias("amount_change"))

@@ -184,3 +184,8 @@ def quarantine_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bank_payout_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bank payable and charges per partner bank and run date, with running totals."""
     return rp.bank_payout_schedule(settled_transactions(spark, tables_dir))
+
+
+def closed_day_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store days whose totals moved after the day's file was first delivered."""
+    return dl.closed_day_drift(feed_lines(spark, tables_dir))

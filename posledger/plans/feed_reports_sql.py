@@ -314,3 +314,32 @@ BANK_PAYOUT_SCHEDULE_SQL = SETTLED_CTE + f""", daily AS (
 SELECT *, CAST(sum(total_bank_payable) OVER (PARTITION BY partner_bank ORDER BY run_date
     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(19,2)) AS cumulative_bank_payable
 FROM daily"""
+
+# Totals as first closed (first delivery of the day's file, lines of that date)
+# against the final totals of the current lines, per store and transaction date.
+CLOSED_DAY_DRIFT_SQL = f"""WITH d AS (SELECT DISTINCT file_path, delivery_id, arrived_at FROM pos_feed_lines),
+r AS (
+  SELECT delivery_id,
+    row_number() OVER (PARTITION BY file_path ORDER BY arrived_at, delivery_id) = 1 AS is_first,
+    row_number() OVER (PARTITION BY file_path ORDER BY arrived_at DESC, delivery_id DESC) = 1 AS is_last
+  FROM d),
+lines AS (
+  SELECT DISTINCT l.file_path, l.delivery_id, l.line_no, l.record
+  FROM pos_feed_lines l JOIN r USING (delivery_id) WHERE r.is_first OR r.is_last),
+v AS (
+  SELECT r.is_first, r.is_last, CAST({_TS} AS DATE) AS txn_date,
+    TRY_CAST({_field(83, 92)} AS DECIMAL(9,2)) AS amount_paid,
+    CAST(strptime(regexp_extract(file_path, 'POS_TXN_([0-9]{{8}})\\.DAT$', 1), '%Y%m%d') AS DATE) AS run_date,
+    regexp_extract(file_path, '([^/]+)/[^/]+$', 1) AS store_id
+  FROM lines JOIN r USING (delivery_id) WHERE ({REJECT_REASON_SQL}) IS NULL),
+t AS (
+  SELECT store_id, txn_date,
+    count(*) FILTER (WHERE is_first AND txn_date = run_date) AS closed_txns,
+    CAST(coalesce(sum(amount_paid) FILTER (WHERE is_first AND txn_date = run_date), 0) AS DECIMAL(19,2))
+      AS closed_amount,
+    count(*) FILTER (WHERE is_last) AS final_txns,
+    CAST(coalesce(sum(amount_paid) FILTER (WHERE is_last), 0) AS DECIMAL(19,2)) AS final_amount
+  FROM v GROUP BY store_id, txn_date)
+SELECT store_id, txn_date, closed_txns, closed_amount, final_txns, final_amount,
+  final_txns - closed_txns AS txn_change, CAST(final_amount - closed_amount AS DECIMAL(19,2)) AS amount_change
+FROM t WHERE closed_txns <> final_txns OR closed_amount <> final_amount"""

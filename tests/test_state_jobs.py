@@ -66,3 +66,24 @@ def test_daily_close_with_a_bad_lake_layout_fails_before_writing(spark, tiny, wo
     with pytest.raises(ValueError, match="127"):
         run_daily_close(spark, feed_lines(spark, tiny), bad, out, "2026-02-14")
     assert not os.path.exists(out)
+
+
+def test_closed_day_drift_counts_late_lines_and_corrections(spark):
+    from decimal import Decimal
+
+    from posledger.operators.deliveries import closed_day_drift
+
+    day5, day6 = feed_path("STR001", "20260105"), feed_path("STR001", "20260106")
+    first5 = delivery(day5, 1, T0, [feed_record(txn="TXN000001", amount="000100.00"),
+                                   feed_record(txn="TXN000002", amount="000200.00")])
+    # The file is delivered again with a corrected amount.
+    again5 = delivery(day5, 2, T0 + dt.timedelta(days=3), [feed_record(txn="TXN000001", amount="000100.00"),
+                                                         feed_record(txn="TXN000002", amount="000250.00")])
+    # The next day's file carries a late sale of the 5th.
+    first6 = delivery(day6, 3, T0 + dt.timedelta(days=1), [
+        feed_record(txn_date="2026-01-06", txn="TXN000001", amount="000010.00"),
+        feed_record(txn_date="2026-01-05", txn="TXN000002", amount="000005.00")])
+    rows = closed_day_drift(spark.createDataFrame(first5 + again5 + first6, FEED_SCHEMA)).collect()
+    got = [(r["store_id"], r["txn_date"], r["closed_txns"], r["closed_amount"], r["final_txns"],
+            r["final_amount"], r["txn_change"], r["amount_change"]) for r in rows]
+    assert got == [("STR001", dt.date(2026, 1, 5), 2, Decimal("300.00"), 3, Decimal("355.00"), 1, Decimal("55.00"))]
