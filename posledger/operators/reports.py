@@ -491,3 +491,34 @@ def bank_payout_schedule(tx: DataFrame) -> DataFrame:
                                                                                  Window.currentRow)
     return daily.select("partner_bank", "run_date", "txns", "total_bank_payable", "total_bank_charge",
                         F.sum("total_bank_payable").over(to_date).cast(MONEY_SUM).alias("cumulative_bank_payable"))
+
+
+def customer_store_switching(tx: DataFrame) -> DataFrame:
+    """Per identified customer and month of the transaction date: stores visited,
+    amount, the primary store (most amount paid, ties to the smaller store id),
+    its share of the month's amount, and the previous month's primary store when
+    the customer switched (NULL otherwise, and in a customer's first month).
+
+    Aggregated per (customer, month, store) first, so the walk-in code, which
+    is excluded anyway, and busy customers reach the per-customer window as a
+    handful of monthly rows.
+    """
+    month = month_start(F.to_date("txn_timestamp"))
+    per_store = (tx.where(_identified(F.col("cust_id")))
+                 .groupBy("cust_id", month.alias("month"), "store_id")
+                 .agg(_sum("amount_paid").alias("amount")))
+    by_amount = Window.partitionBy("cust_id", "month").orderBy(F.col("amount").desc(),
+                                                               F.col("store_id").asc_nulls_first())
+    first = F.col("rn") == 1
+    monthly = per_store.withColumn("rn", F.row_number().over(by_amount)).groupBy("cust_id", "month").agg(
+        _count().alias("stores"),
+        _sum("amount").alias("total_amount"),
+        F.max(F.when(first, F.col("store_id"))).alias("primary_store"),
+        F.max(F.when(first, F.col("amount"))).alias("primary_amount"),
+    )
+    previous = F.lag("primary_store").over(Window.partitionBy("cust_id").orderBy("month"))
+    share = F.when(F.col("total_amount") != 0,
+                   F.col("primary_amount").cast("double") / F.col("total_amount").cast("double"))
+    return monthly.select(
+        "cust_id", "month", "stores", "total_amount", "primary_store", share.alias("primary_share"),
+        F.when(~previous.eqNullSafe(F.col("primary_store")), previous).alias("switched_from"))

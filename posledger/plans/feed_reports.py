@@ -189,3 +189,8 @@ def bank_payout_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
 def closed_day_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store days whose totals moved after the day's file was first delivered."""
     return dl.closed_day_drift(feed_lines(spark, tables_dir))
+
+
+def customer_store_switching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer and month: stores visited, primary store and its share, and switches."""
+    return rp.customer_store_switching(settled_transactions(spark, tables_dir))

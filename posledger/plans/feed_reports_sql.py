@@ -343,3 +343,21 @@ t AS (
 SELECT store_id, txn_date, closed_txns, closed_amount, final_txns, final_amount,
   final_txns - closed_txns AS txn_change, CAST(final_amount - closed_amount AS DECIMAL(19,2)) AS amount_change
 FROM t WHERE closed_txns <> final_txns OR closed_amount <> final_amount"""
+
+CUSTOMER_STORE_SWITCHING_SQL = SETTLED_CTE + """, ps AS (
+  SELECT cust_id, CAST(date_trunc('month', CAST(txn_timestamp AS DATE)) AS DATE) AS month, store_id,
+    CAST(sum(amount_paid) AS DECIMAL(19,2)) AS amount
+  FROM tx WHERE cust_id IS NOT NULL AND cust_id <> 'CUST10000' GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cust_id, month ORDER BY amount DESC, store_id ASC NULLS FIRST) AS rn
+  FROM ps),
+m AS (
+  SELECT cust_id, month, count(*) AS stores, CAST(sum(amount) AS DECIMAL(19,2)) AS total_amount,
+    max(store_id) FILTER (WHERE rn = 1) AS primary_store, max(amount) FILTER (WHERE rn = 1) AS primary_amount
+  FROM ranked GROUP BY cust_id, month),
+l AS (SELECT *, lag(primary_store) OVER (PARTITION BY cust_id ORDER BY month) AS prev FROM m)
+SELECT cust_id, month, stores, total_amount, primary_store,
+  CASE WHEN total_amount <> 0 THEN CAST(primary_amount AS DOUBLE) / CAST(total_amount AS DOUBLE) END
+    AS primary_share,
+  CASE WHEN prev IS DISTINCT FROM primary_store THEN prev END AS switched_from
+FROM l"""
