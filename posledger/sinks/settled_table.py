@@ -69,9 +69,12 @@ def merge_deliveries(spark: SparkSession, table_path: str, batch_lines: DataFram
     shared_dir(spark)
     run_date = date_in_name(F.col("file_path"), "POS_TXN_", ".DAT")
     incoming = newest_per_file(batch_lines).withColumn("run_date", run_date)
-    named = batch_lines.select(run_date.alias("run_date")).distinct().collect()
-    days = [r["run_date"] for r in named if r["run_date"] is not None]
-    stored = read_settled(spark, table_path).where(F.col("run_date").isin(days))
+    named = [r["run_date"] for r in batch_lines.select(run_date.alias("run_date")).distinct().collect()]
+    days = [d for d in named if d is not None]
+    in_batch_days = F.col("run_date").isin(days)
+    if len(days) < len(named):
+        in_batch_days = in_batch_days | F.col("run_date").isNull()
+    stored = read_settled(spark, table_path).where(in_batch_days)
     current = stored.select("file_path", "delivery_id", "arrived_at").distinct().alias("s")
     i = incoming.alias("i")
     newer = (i.join(current, F.col("i.file_path") == F.col("s.file_path"), "left")

@@ -87,3 +87,15 @@ def test_closed_day_drift_counts_late_lines_and_corrections(spark):
     got = [(r["store_id"], r["txn_date"], r["closed_txns"], r["closed_amount"], r["final_txns"],
             r["final_amount"], r["txn_change"], r["amount_change"]) for r in rows]
     assert got == [("STR001", dt.date(2026, 1, 5), 2, Decimal("300.00"), 3, Decimal("355.00"), 1, Decimal("55.00"))]
+
+
+def test_a_file_without_a_date_in_its_name_is_still_replaced(spark, work_dir):
+    # A made-up file name without the run date the feed normally carries.
+    path = "pos/STR001/POS_TXN_UNDATED.DAT"
+    table = f"{work_dir}/settled"
+    merge_deliveries(spark, table, spark.createDataFrame(
+        delivery(path, 1, T0, [feed_record(txn="TXN000001"), feed_record(txn="TXN000002")]), FEED_SCHEMA))
+    merge_deliveries(spark, table, spark.createDataFrame(
+        delivery(path, 2, T0 + dt.timedelta(days=1), [feed_record(txn="TXN000003")]), FEED_SCHEMA))
+    rows = settled_table(spark, table).collect()
+    assert [(r["run_date"], r["delivery_id"], r["txn_id"]) for r in rows] == [(None, 2, "TXN000003")]
