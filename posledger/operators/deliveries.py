@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from posledger.functions.money import parse_explicit_decimal
 from posledger.functions.paths import date_in_name, parent_folder
 from posledger.functions.text import strip_ws
-from posledger.sources.feed import LINE_COLUMNS, field, latest_deliveries, reject_reason, transactions_of
+from posledger.operators.settlement import settle
+from posledger.sources.feed import (
+    LINE_COLUMNS, current_lines, field, latest_deliveries, reject_reason, transactions_of,
+)
 
 MONEY_SUM = "decimal(19,2)"
 
@@ -176,3 +179,24 @@ def closed_day_drift(lines: DataFrame) -> DataFrame:
         "store_id", "txn_date", "closed_txns", "closed_amount", "final_txns", "final_amount",
         (F.col("final_txns") - F.col("closed_txns")).alias("txn_change"),
         (F.col("final_amount") - F.col("closed_amount")).cast(MONEY_SUM).alias("amount_change"))
+
+
+def double_send_exposure(lines: DataFrame) -> DataFrame:
+    """Per store (from the path) and month of the run date: transactions a
+    terminal sent twice -- a valid current line identical to the line just
+    before it in the same delivery -- with the amount and charges settled for
+    the second copy.
+
+    The previous line is found with a semi-join on (delivery_id, line_no - 1,
+    record) instead of a window over each file, so no file goes to one task.
+    """
+    current = current_lines(lines)
+    previous = current.select("delivery_id", (F.col("line_no") + F.lit(1)).alias("line_no"), "record")
+    seconds = current.join(previous, ["delivery_id", "line_no", "record"], "left_semi")
+    tx = settle(transactions_of(seconds.withColumn("reason", reject_reason(F.col("record")))))
+    return tx.groupBy(F.col("file_store").alias("store_id"), F.trunc("run_date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("double_sends"),
+        F.sum("amount_paid").cast(MONEY_SUM).alias("total_amount"),
+        F.sum("bank_charge").cast(MONEY_SUM).alias("total_bank_charge"),
+        F.sum("customer_charge").cast(MONEY_SUM).alias("total_customer_charge"),
+    )

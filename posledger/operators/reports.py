@@ -522,3 +522,17 @@ def customer_store_switching(tx: DataFrame) -> DataFrame:
     return monthly.select(
         "cust_id", "month", "stores", "total_amount", "primary_store", share.alias("primary_share"),
         F.when(~previous.eqNullSafe(F.col("primary_store")), previous).alias("switched_from"))
+
+
+def currency_exposure(tx: DataFrame) -> DataFrame:
+    """Per store, run date and currency code: settled transactions whose currency
+    is not exactly 'INR' (lower case, other currencies, blank as NULL), with the
+    amount and both charges settled as if they were rupees.
+    """
+    foreign = tx.where(~F.col("currency_code").eqNullSafe(F.lit("INR")))
+    return foreign.groupBy("store_id", "run_date", "currency_code").agg(
+        _count().alias("txns"),
+        _sum("amount_paid").alias("total_amount"),
+        _sum("bank_charge").alias("total_bank_charge"),
+        _sum("customer_charge").alias("total_customer_charge"),
+    )

@@ -194,3 +194,13 @@ def closed_day_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_store_switching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer and month: stores visited, primary store and its share, and switches."""
     return rp.customer_store_switching(settled_transactions(spark, tables_dir))
+
+
+def currency_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settled transactions in a currency other than INR, per store, run date and code."""
+    return rp.currency_exposure(settled_transactions(spark, tables_dir))
+
+
+def double_send_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions sent twice by a terminal and what their second copy was charged."""
+    return dl.double_send_exposure(feed_lines(spark, tables_dir))

@@ -361,3 +361,19 @@ SELECT cust_id, month, stores, total_amount, primary_store,
     AS primary_share,
   CASE WHEN prev IS DISTINCT FROM primary_store THEN prev END AS switched_from
 FROM l"""
+
+CURRENCY_EXPOSURE_SQL = SETTLED_CTE + """
+SELECT store_id, run_date, currency_code, count(*) AS txns,
+  CAST(sum(amount_paid) AS DECIMAL(19,2)) AS total_amount,
+  CAST(sum(bank_charge) AS DECIMAL(19,2)) AS total_bank_charge,
+  CAST(sum(customer_charge) AS DECIMAL(19,2)) AS total_customer_charge
+FROM tx WHERE currency_code IS DISTINCT FROM 'INR' GROUP BY store_id, run_date, currency_code"""
+
+DOUBLE_SEND_EXPOSURE_SQL = SETTLED_CTE + """, seconds AS (
+  SELECT c.file_path, c.line_no FROM current_lines c JOIN current_lines p
+    ON p.delivery_id = c.delivery_id AND p.line_no = c.line_no - 1 AND p.record = c.record)
+SELECT file_store AS store_id, CAST(date_trunc('month', run_date) AS DATE) AS month, count(*) AS double_sends,
+  CAST(sum(amount_paid) AS DECIMAL(19,2)) AS total_amount,
+  CAST(sum(bank_charge) AS DECIMAL(19,2)) AS total_bank_charge,
+  CAST(sum(customer_charge) AS DECIMAL(19,2)) AS total_customer_charge
+FROM tx JOIN seconds USING (file_path, line_no) GROUP BY ALL"""

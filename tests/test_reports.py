@@ -32,3 +32,16 @@ def test_customer_store_switching(spark):
         ("CUST20001", dt.date(2026, 2, 1), 2, Decimal("100.00"), "STR001", 0.5, "STR002"),
         ("CUST20001", dt.date(2026, 3, 1), 1, Decimal("10.00"), "STR001", 1.0, None),
     ]
+
+
+def test_double_sends_are_consecutive_identical_lines_not_stored_copies(spark):
+    from feed_rows import FEED_SCHEMA, delivery, feed_path, feed_record
+    from posledger.operators.deliveries import double_send_exposure
+
+    sent_twice = feed_record(txn="TXN000001", amount="000100.00")
+    rows = delivery(feed_path("STR001", "20260105"), 1, dt.datetime(2026, 1, 6, 1),
+                    [sent_twice, sent_twice, feed_record(txn="TXN000002"), feed_record(txn="TXN000003")])
+    stored_twice = rows[3]
+    got = double_send_exposure(spark.createDataFrame(rows + [stored_twice], FEED_SCHEMA)).collect()
+    assert [(r["store_id"], r["month"], r["double_sends"], r["total_amount"], r["total_bank_charge"])
+            for r in got] == [("STR001", dt.date(2026, 1, 1), 1, Decimal("100.00"), Decimal("2.50"))]
