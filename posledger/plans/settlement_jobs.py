@@ -40,6 +40,8 @@ from posledger.operators.settlement import (
 from posledger.plans.common import feed_lines
 from posledger.session import new_work_dir
 from posledger.sinks.extracts import (
+    LAKE_TAIL,
+    LAKE_TEXT,
     bank_line,
     customer_line,
     feed_line,
@@ -349,9 +351,8 @@ def write_pos_feed(rows: DataFrame, path: str) -> None:
     write_extract(tagged, path, ["run_date", "store_id"])
 
 
-# Lake text widths checked before export, by field name.
-LAKE_WIDTHS = {"txn_date": 10, "txn_time": 8, "store_id": 6, "terminal_id": 4, "txn_id": 12, "cust_id": 10,
-               "payment_mode": 10, "partner_bank": 15, "currency_code": 3, "txn_status": 10}
+# Lake text widths checked before export, by field name (the lake extract's layout).
+LAKE_WIDTHS = dict(LAKE_TEXT + LAKE_TAIL)
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
 
