@@ -19,7 +19,7 @@ from posledger.operators.enrich import silver_rows, trim_text as trim_text_op
 from posledger.operators.ordinal import line_block, with_ordinal
 from posledger.operators.settlement import BANK_RATE, CUSTOMER_RATE, charge_columns, routed_condition
 from posledger.plans.common import bank_lines, copybooks, lake_lines
-from posledger.session import new_work_dir
+from posledger.session import new_work_dir, shared_dir
 from posledger.sinks.layers import csv_header_line, gold_database, publish, write_csv, write_csv_days, write_days
 from posledger.sources import copybook as cb
 from posledger.sources.fixed_width import distinct_lines, implied_value, read_fixed_width, read_text_lines
@@ -156,7 +156,12 @@ def run_gold(spark: SparkSession, silver: DataFrame, database: str | None = None
     by its keys; return them read back in one row form.
     """
     db = gold_database(spark, database or "posledger_gold")
-    tables = {name: gold.sorted_summary(name, t) for name, t in gold.summaries(silver).items()}
+    shared_dir(spark)
+    # One pass over silver for all five tables: the shared aggregate is small (one
+    # row per date, store, mode, flags and bank) and is checkpointed before the
+    # five writes, which would otherwise each read silver again.
+    base = gold.shared_aggregate(silver).checkpoint(eager=True)
+    tables = {name: gold.sorted_summary(name, t) for name, t in gold.summaries(silver, base).items()}
     publish(tables, db, fmt)
     return gold.as_rows({name: spark.table(f"`{db}`.`{name}`") for name in gold.SUMMARY_NAMES})
 
