@@ -67,9 +67,22 @@ def bronze_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_rows(lake_lines(spark, tables_dir), lake_layout(spark, tables_dir))
 
 
-def lake_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lake lines the bronze load rejects, with the reason."""
-    return lake_rejects(lake_lines(spark, tables_dir), lake_layout(spark, tables_dir))
+LAKE_QUARANTINE_SCHEMA = "file_path STRING, line_no BIGINT, reason STRING, record STRING, run_date DATE"
+
+
+def write_lake_quarantine(lines: DataFrame, layout: list[cb.LayoutField], path: str) -> None:
+    """Write the lake lines the bronze load rejects, with file, line and reason,
+    per run date (from the file name), replacing only the days present."""
+    rejects = lake_rejects(lines, layout).withColumn(
+        "run_date", date_in_name(F.col("file_path"), "RAW_POS_DATALAKE_", ".TXT"))
+    write_days(rejects, path)
+
+
+def lake_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lake lines the bronze load rejects, with the reason, written per run date and read back."""
+    path = f"{out_dir or new_work_dir(spark, 'lake-quarantine')}/lake_quarantine"
+    write_lake_quarantine(lake_lines(spark, tables_dir), lake_layout(spark, tables_dir), path)
+    return spark.read.schema(LAKE_QUARANTINE_SCHEMA).parquet(path).select("file_path", "line_no", "reason", "record")
 
 
 def run_bronze(spark: SparkSession, lines: DataFrame, layout: list[cb.LayoutField], out_dir: str) -> DataFrame:
@@ -78,9 +91,7 @@ def run_bronze(spark: SparkSession, lines: DataFrame, layout: list[cb.LayoutFiel
     Returns the bronze table as written.
     """
     write_days(bronze_rows(lines, layout), f"{out_dir}/bronze")
-    rejects = lake_rejects(lines, layout).withColumn(
-        "run_date", date_in_name(F.col("file_path"), "RAW_POS_DATALAKE_", ".TXT"))
-    write_days(rejects, f"{out_dir}/lake_quarantine")
+    write_lake_quarantine(lines, layout, f"{out_dir}/lake_quarantine")
     return spark.read.schema(BRONZE_SCHEMA).parquet(f"{out_dir}/bronze")
 
 
