@@ -217,3 +217,27 @@ def test_lake_lines_read_back_by_the_copybook_layout(spark, tiny, rows):
         r = back[f"TXN{i:06d}"]
         assert (r["terminal_id"], r["cust_id"]) == (t.ljust(4), c.ljust(10))
         assert (r["amount_paid"], r["bank_payable"]) == (Decimal(a).scaleb(-2), Decimal(b).scaleb(-2))
+
+
+def test_rerunning_one_bronze_csv_day_leaves_other_days_byte_identical(spark, work_dir):
+    from posledger.plans.lake_jobs import BRONZE_SCHEMA, write_bronze_csv
+
+    def rows(day, amount):
+        return [(f"datalake/STR001/RAW_POS_DATALAKE_{day:%Y%m%d}.TXT", day, i, f"{day}", "10:00:00", "STR001",
+                 "T01 ", f"TXN{i:06d}", "CUST10001 ", "CARD      ", "HDFC           ", Decimal(amount),
+                 Decimal("10.25"), Decimal("10.15"), "INR", "SUCCESS   ") for i in range(3)]
+
+    d1, d2 = dt.date(2026, 1, 5), dt.date(2026, 1, 6)
+    path = f"{work_dir}/bronze_csv"
+    write_bronze_csv(spark.createDataFrame(rows(d1, "10.00") + rows(d2, "10.00"), BRONZE_SCHEMA), path)
+
+    def contents(day):
+        folder = f"{path}/run_date={day}"
+        return {f: open(f"{folder}/{f}", "rb").read() for f in sorted(os.listdir(folder)) if f.endswith(".csv")}
+
+    before_d2, before_d1 = contents(d2), contents(d1)
+    write_bronze_csv(spark.createDataFrame(rows(d1, "20.00"), BRONZE_SCHEMA), path)
+    assert contents(d2) == before_d2
+    after_d1 = b"".join(contents(d1).values())
+    assert b"20.00" in after_d1 and after_d1 != b"".join(before_d1.values())
+    assert after_d1.startswith(b'"",txn_date,')
