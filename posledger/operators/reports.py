@@ -536,3 +536,23 @@ def currency_exposure(tx: DataFrame) -> DataFrame:
         _sum("bank_charge").alias("total_bank_charge"),
         _sum("customer_charge").alias("total_customer_charge"),
     )
+
+
+def terminal_kiosk_mix(tx: DataFrame) -> DataFrame:
+    """Per store, week (Monday of the transaction date) and terminal: transactions,
+    amount, the terminal's share of the store-week's transactions and amount, and
+    whether it is a self-service kiosk. The shares are windows over the
+    per-terminal table (a handful of rows per store and week).
+    """
+    week = week_start(F.to_date("txn_timestamp"))
+    per_terminal = tx.groupBy("store_id", week.alias("week"), "terminal_id").agg(
+        _count().alias("txns"), _sum("amount_paid").alias("total_amount"))
+    store_week = Window.partitionBy("store_id", "week")
+    week_txns = F.sum("txns").over(store_week)
+    week_amount = F.sum("total_amount").over(store_week)
+    kiosk = F.when(_is_kiosk(F.col("terminal_id")), F.lit("Y")).otherwise(F.lit("N"))
+    return per_terminal.select(
+        "store_id", "week", "terminal_id", kiosk.alias("is_self_kiosk"), "txns", "total_amount",
+        (F.col("txns").cast("double") / week_txns.cast("double")).alias("txn_share"),
+        F.when(week_amount != 0, F.col("total_amount").cast("double") / week_amount.cast("double"))
+         .alias("amount_share"))

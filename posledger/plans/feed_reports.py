@@ -204,3 +204,8 @@ def currency_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 def double_send_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions sent twice by a terminal and what their second copy was charged."""
     return dl.double_send_exposure(feed_lines(spark, tables_dir))
+
+
+def terminal_kiosk_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each terminal's weekly share of its store's transactions and amount."""
+    return rp.terminal_kiosk_mix(settled_transactions(spark, tables_dir))

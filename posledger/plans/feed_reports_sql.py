@@ -377,3 +377,15 @@ SELECT file_store AS store_id, CAST(date_trunc('month', run_date) AS DATE) AS mo
   CAST(sum(bank_charge) AS DECIMAL(19,2)) AS total_bank_charge,
   CAST(sum(customer_charge) AS DECIMAL(19,2)) AS total_customer_charge
 FROM tx JOIN seconds USING (file_path, line_no) GROUP BY ALL"""
+
+TERMINAL_KIOSK_MIX_SQL = SETTLED_CTE + """, t AS (
+  SELECT store_id, CAST(date_trunc('week', CAST(txn_timestamp AS DATE)) AS DATE) AS week, terminal_id,
+    count(*) AS txns, CAST(sum(amount_paid) AS DECIMAL(19,2)) AS total_amount
+  FROM tx GROUP BY ALL)
+SELECT store_id, week, terminal_id,
+  CASE WHEN terminal_id IN ('T01', 'T02') THEN 'N' ELSE 'Y' END AS is_self_kiosk, txns, total_amount,
+  CAST(txns AS DOUBLE) / CAST(sum(txns) OVER (PARTITION BY store_id, week) AS DOUBLE) AS txn_share,
+  CASE WHEN sum(total_amount) OVER (PARTITION BY store_id, week) <> 0
+    THEN CAST(total_amount AS DOUBLE) / CAST(sum(total_amount) OVER (PARTITION BY store_id, week) AS DOUBLE)
+  END AS amount_share
+FROM t"""
