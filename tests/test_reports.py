@@ -45,3 +45,47 @@ def test_double_sends_are_consecutive_identical_lines_not_stored_copies(spark):
     got = double_send_exposure(spark.createDataFrame(rows + [stored_twice], FEED_SCHEMA)).collect()
     assert [(r["store_id"], r["month"], r["double_sends"], r["total_amount"], r["total_bank_charge"])
             for r in got] == [("STR001", dt.date(2026, 1, 1), 1, Decimal("100.00"), Decimal("2.50"))]
+
+
+def feed(spark, deliveries):
+    from feed_rows import FEED_SCHEMA
+    return spark.createDataFrame([row for d in deliveries for row in d], FEED_SCHEMA)
+
+
+def test_missing_store_days_count_a_file_of_only_bad_lines_as_delivered(spark):
+    from feed_rows import delivery, feed_path, feed_record
+    from posledger.operators.deliveries import delivered_store_days
+    from posledger.operators.reports import store_days_missing
+
+    t = dt.datetime(2026, 1, 2, 1)
+    lines = feed(spark, [
+        delivery(feed_path("STR001", "20260101"), 1, t, [feed_record()]),
+        delivery(feed_path("STR001", "20260103"), 2, t, [""]),  # a made-up file holding one blank line
+        delivery(feed_path("STR002", "20260102"), 3, t, [feed_record(store="STR002")]),
+    ])
+    got = sorted((r["store_id"], r["run_date"]) for r in
+                 store_days_missing(delivered_store_days(lines), dt.date(2026, 1, 1), dt.date(2026, 1, 3)).collect())
+    assert got == [("STR001", dt.date(2026, 1, 2)), ("STR002", dt.date(2026, 1, 1)), ("STR002", dt.date(2026, 1, 3))]
+
+
+def test_late_transactions_and_conflict_priority(spark):
+    from feed_rows import delivery, feed_path, feed_record
+    from posledger.operators.reports import late_txns, mode_bank_conflicts
+    from posledger.operators.settlement import settle
+    from posledger.sources.feed import feed_transactions
+
+    t = dt.datetime(2026, 1, 6, 1)
+    lines = feed(spark, [delivery(feed_path("STR001", "20260105"), 1, t, [
+        feed_record(txn_date="2026-01-04", txn="TXN000001", amount="000010.00"),
+        feed_record(txn_date="2026-01-03", txn="TXN000002", amount="000020.00"),
+        feed_record(txn="TXN000003", mode="CASH", bank="HDFC"),
+        feed_record(txn="TXN000004", mode="UPI", bank="NA"),
+        feed_record(txn="TXN000005", mode="WALLET", bank=""),
+        feed_record(txn="TXN000006", mode="upi", bank="SBI"),
+    ])])
+    tx = settle(feed_transactions(lines))
+    late = sorted((r["txn_date"], r["txns"], r["total_amount"], r["days_late"]) for r in late_txns(tx).collect())
+    assert late == [(dt.date(2026, 1, 3), 1, Decimal("20.00"), 2), (dt.date(2026, 1, 4), 1, Decimal("10.00"), 1)]
+    conflicts = sorted((r["conflict"], r["txns"]) for r in mode_bank_conflicts(tx).collect())
+    # A blank bank outranks the unknown WALLET mode on the same line.
+    assert conflicts == [("blank_bank", 1), ("cash_with_bank", 1), ("noncash_without_bank", 1), ("unknown_mode", 1)]
