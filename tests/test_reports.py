@@ -89,3 +89,34 @@ def test_late_transactions_and_conflict_priority(spark):
     conflicts = sorted((r["conflict"], r["txns"]) for r in mode_bank_conflicts(tx).collect())
     # A blank bank outranks the unknown WALLET mode on the same line.
     assert conflicts == [("blank_bank", 1), ("cash_with_bank", 1), ("noncash_without_bank", 1), ("unknown_mode", 1)]
+
+
+def test_duplicates_redelivery_changes_and_control_totals(spark):
+    from feed_rows import delivery, feed_path, feed_record
+    from posledger.operators.deliveries import file_control_totals, redelivery_changes
+    from posledger.operators.reports import duplicate_txns
+    from posledger.operators.settlement import settle
+    from posledger.sources.feed import feed_transactions
+
+    path = feed_path("STR001", "20260105")
+    sent_twice = feed_record(txn="TXN000001", amount="000100.00")
+    old = delivery(path, 1, dt.datetime(2026, 1, 6, 1), [sent_twice, sent_twice, feed_record(txn="TXN000002"),
+                                                         feed_record(txn="TXN000003", status="FAILED")])
+    new = delivery(path, 2, dt.datetime(2026, 1, 9, 1), [sent_twice, sent_twice,
+                                                         feed_record(txn="TXN000002", amount="000001.00"), ""])
+    stored_twice = new[2]
+    lines = feed(spark, [old, new, [stored_twice]])
+
+    dups = [(r["txn_id"], r["occurrences"], r["distinct_amounts"])
+            for r in duplicate_txns(settle(feed_transactions(lines))).collect()]
+    assert dups == [("TXN000001", 2, 1)]
+
+    changes = sorted((r["line_no"], r["change"], r["old_delivery_id"], r["new_delivery_id"])
+                     for r in redelivery_changes(lines).collect())
+    assert changes == [(3, "changed", 1, 2), (4, "changed", 1, 2)]
+
+    totals = {r["delivery_id"]: (r["lines"], r["blank_lines"], r["invalid_lines"], r["valid_lines"],
+                                 r["total_amount"], r["failed_lines"], r["is_latest"])
+              for r in file_control_totals(lines).collect()}
+    assert totals == {1: (4, 0, 0, 4, Decimal("2200.00"), 1, False),
+                      2: (4, 1, 1, 3, Decimal("201.00"), 0, True)}
