@@ -174,6 +174,26 @@ def _earlier_seen(spark: SparkSession, path: str, batch_id: int, days: list) ->
     return seen.where(day_filter)
 
 
+def arrival_marks(arrivals: DataFrame, prior) -> DataFrame:
+    """For each arrival time, M: the greatest ``max_ts`` of strictly earlier
+    arrivals in this batch, or ``prior`` (the latest of earlier batches).
+
+    ``arrivals`` has one row per ``arrived_at``. The running maximum is taken
+    within each arrival day and combined with the maximum of all earlier days
+    (a table of one row per calendar day), so no step orders every arrival of a
+    batch in one task.
+    """
+    day = F.to_date("arrived_at")
+    dated = arrivals.withColumn("arrival_day", day)
+    within = dated.withColumn("within_day", F.max("max_ts").over(
+        Window.partitionBy("arrival_day").orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)))
+    days = dated.groupBy("arrival_day").agg(F.max("max_ts").alias("day_max"))
+    before_day = days.select("arrival_day", F.max("day_max").over(
+        Window.orderBy("arrival_day").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_days"))
+    return within.join(before_day, "arrival_day").select(
+        "arrived_at", F.greatest("within_day", "earlier_days", prior).alias("m"))
+
+
 def hour_start(ts):
     """The start of the hour a wall-clock timestamp falls in (no time zone involved)."""
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
@@ -215,9 +235,7 @@ def start_hourly_sales(spark: SparkSession, landing_dir: str, state_dir: str, ch
         before = _earlier(spark, arrival_path, ARRIVAL_SCHEMA, batch_id).agg(F.max("max_ts").alias("m")).collect()
         prior = F.lit(before[0]["m"]).cast("timestamp_ntz")
         arrivals = valid.groupBy("arrived_at").agg(F.max("ts").alias("max_ts"))
-        # Arrival times within one batch are few; the window orders them in one task.
-        running = F.max("max_ts").over(Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1))
-        marks = arrivals.select("arrived_at", F.greatest(running, prior).alias("m"))
+        marks = arrival_marks(arrivals, prior)
         window_start = hour_start(F.col("ts"))
         judged = valid.join(marks, "arrived_at").withColumn("window_start", window_start).withColumn(
             "late", F.coalesce(
