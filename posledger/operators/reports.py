@@ -22,6 +22,7 @@ from posledger.functions.dates import month_start, week_start
 from posledger.functions.paths import date_in_name, parent_folder
 from posledger.operators.enrich import NON_CASH_MODES, STAFFED_TERMINALS
 from posledger.operators.settlement import routed_condition, settle
+from posledger.session import shared_dir
 from posledger.sources.feed import parse_fields
 
 # The walk-in customer code: sales where no customer card was shown.
@@ -400,8 +401,13 @@ def payment_anomalies(tx: DataFrame, threshold: float = 3.5, min_txns: int = 20,
     merges bounded sketches across tasks, so a large group costs no more than a
     small one; each pass joins a small per-group table back to the rows.
     """
-    keyed = tx.withColumn("hour", F.hour("txn_timestamp")).withColumn("amount", F.col("amount_paid").cast("double"))
     keys = ["store_id", "terminal_id", "hour"]
+    # The rows feed two aggregations and two joins; checkpointing the few columns
+    # they need (to the session's shared folder) computes the feed pipeline -- scan,
+    # de-duplication, parsing -- once instead of once per branch.
+    shared_dir(tx.sparkSession)
+    keyed = tx.select("file_path", "line_no", "store_id", "terminal_id", F.hour("txn_timestamp").alias("hour"),
+                      "amount_paid", F.col("amount_paid").cast("double").alias("amount")).checkpoint(eager=True)
     centre = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("group_txns"),
                                       F.percentile_approx("amount", 0.5, accuracy).alias("group_median"))
     dev = keyed.join(centre, keys).withColumn("abs_dev", F.abs(F.col("amount") - F.col("group_median")))

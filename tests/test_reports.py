@@ -120,3 +120,17 @@ def test_duplicates_redelivery_changes_and_control_totals(spark):
               for r in file_control_totals(lines).collect()}
     assert totals == {1: (4, 0, 0, 4, Decimal("2200.00"), 1, False),
                       2: (4, 1, 1, 3, Decimal("201.00"), 0, True)}
+
+
+def test_an_injected_outlier_is_the_one_anomaly(spark):
+    from posledger.operators.reports import payment_anomalies
+
+    # Made-up sales of one terminal in one hour, with one implausibly large amount.
+    amounts = [100 + (i % 7) for i in range(30)] + [5000]
+    rows = [("pos/STR001/POS_TXN_20260105.DAT", i + 1, "STR001", "T01", dt.datetime(2026, 1, 5, 10, i % 60),
+             Decimal(a)) for i, a in enumerate(amounts)]
+    df = spark.createDataFrame(rows, "file_path STRING, line_no BIGINT, store_id STRING, terminal_id STRING, "
+                                     "txn_timestamp TIMESTAMP_NTZ, amount_paid DECIMAL(9,2)")
+    got = payment_anomalies(df).collect()
+    assert [(r["line_no"], r["amount_paid"]) for r in got] == [(31, Decimal("5000.00"))]
+    assert got[0]["group_txns"] == 31 and got[0]["robust_z"] > 3.5

@@ -69,7 +69,11 @@ def test_audit_sample_is_reproducible_and_within_stratum_bounds(spark, small, tx
 
 
 def test_payment_anomalies_match_a_brute_force_robust_z(spark, small, tx_pdf):
-    got = fr.payment_anomalies(spark, small).toPandas()
+    # Feed amounts are spread evenly, so nothing passes the default 3.5; a lower
+    # threshold gives both sides rows to compare.
+    threshold = 1.2
+    got = rp.payment_anomalies(settled_transactions(spark, small), threshold=threshold).toPandas()
+    assert len(got) > 0
     pdf = tx_pdf.assign(hour=tx_pdf["txn_timestamp"].dt.hour)
     keys = ["store_id", "terminal_id", "hour"]
 
@@ -86,7 +90,7 @@ def test_payment_anomalies_match_a_brute_force_robust_z(spark, small, tx_pdf):
         if mad <= 0:
             continue
         z = 0.6745 * (group["amount"] - median) / mad
-        flagged |= set(map(tuple, group.loc[z.abs() > 3.5, ["file_path", "line_no"]].values))
+        flagged |= set(map(tuple, group.loc[z.abs() > threshold, ["file_path", "line_no"]].values))
     assert set(map(tuple, got[["file_path", "line_no"]].values)) == flagged
 
 
