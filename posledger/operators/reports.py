@@ -158,7 +158,10 @@ def store_running_totals(tx: DataFrame) -> DataFrame:
 
 def store_day_over_day(tx: DataFrame) -> DataFrame:
     """Each store day's amount against the same weekday one week earlier."""
-    daily = store_daily_amount(tx)
+    # The per-day table (one row per store and day) is read twice; checkpointing it
+    # keeps the feed pipeline from running once per side of the join.
+    shared_dir(tx.sparkSession)
+    daily = store_daily_amount(tx).checkpoint(eager=True)
     prior = daily.select(
         F.col("store_id").alias("p_store"),
         F.date_add("txn_date", 7).alias("p_date"),
@@ -371,7 +374,10 @@ def store_sales_forecast(tx: DataFrame, horizon: int = 14, weeks: int = 8) -> Da
     per-store-day table; each store's future days are generated from its own
     row.
     """
-    daily = store_daily_amount(tx).where(F.col("txn_date").isNotNull())
+    # The per-day table feeds every branch below; checkpointing it (one row per store
+    # and day) runs the feed pipeline once instead of once per branch.
+    shared_dir(tx.sparkSession)
+    daily = store_daily_amount(tx).where(F.col("txn_date").isNotNull()).checkpoint(eager=True)
     last = daily.groupBy("store_id").agg(F.max("txn_date").alias("last_day"))
     span = (daily.join(last, "store_id")
             .where(F.col("txn_date") > F.date_sub("last_day", 7 * weeks)))
