@@ -187,12 +187,19 @@ def double_send_exposure(lines: DataFrame) -> DataFrame:
     before it in the same delivery -- with the amount and charges settled for
     the second copy.
 
-    The previous line is found with a semi-join on (delivery_id, line_no - 1,
-    record) instead of a window over each file, so no file goes to one task.
+    Each current line is stacked with a copy of itself shifted to the next line
+    number, then grouped by (delivery_id, line_no): a key holds at most its own
+    line and the one before it, so no file goes to one task, and both stacked
+    branches read the same de-duplicated lines.
     """
-    current = current_lines(lines)
-    previous = current.select("delivery_id", (F.col("line_no") + F.lit(1)).alias("line_no"), "record")
-    seconds = current.join(previous, ["delivery_id", "line_no", "record"], "left_semi")
+    current = current_lines(lines).select("delivery_id", "file_path", "line_no", "record")
+    stacked = current.withColumn("is_self", F.lit(True)).unionByName(
+        current.select("delivery_id", "file_path", (F.col("line_no") + F.lit(1)).alias("line_no"), "record",
+                       F.lit(False).alias("is_self")))
+    paired = stacked.groupBy("delivery_id", "file_path", "line_no").agg(
+        F.max(F.when(F.col("is_self"), F.col("record"))).alias("record"),
+        F.max(F.when(~F.col("is_self"), F.col("record"))).alias("previous"))
+    seconds = paired.where(F.col("record") == F.col("previous")).drop("previous")
     tx = settle(transactions_of(seconds.withColumn("reason", reject_reason(F.col("record")))))
     return tx.groupBy(F.col("file_store").alias("store_id"), F.trunc("run_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("double_sends"),
