@@ -66,3 +66,22 @@ def test_store_totals_replace_a_redelivered_file(spark, work_dir):
     assert [(r["store_id"], r["run_date"], r["txns"], r["total_amount"]) for r in rows] == [
         ("STR001", dt.date(2026, 1, 10), 1, Decimal("100.00"))]
     assert rows[0]["total_bank_payable"] == Decimal("102.50")
+
+
+def test_lateness_marks_use_strictly_earlier_arrivals_across_days(spark):
+    from pyspark.sql import functions as F
+
+    arrivals = spark.createDataFrame([
+        (dt.datetime(2026, 1, 2, 1), dt.datetime(2026, 1, 1, 20)),
+        (dt.datetime(2026, 1, 2, 9), dt.datetime(2026, 1, 1, 10)),
+        (dt.datetime(2026, 1, 3, 1), dt.datetime(2026, 1, 2, 23)),
+        (dt.datetime(2026, 1, 3, 2), dt.datetime(2026, 1, 2, 5)),
+    ], "arrived_at TIMESTAMP_NTZ, max_ts TIMESTAMP_NTZ")
+    prior = F.lit(dt.datetime(2025, 12, 31, 12)).cast("timestamp_ntz")
+    marks = {r["arrived_at"]: r["m"] for r in fs.arrival_marks(arrivals, prior).collect()}
+    assert marks == {
+        dt.datetime(2026, 1, 2, 1): dt.datetime(2025, 12, 31, 12),
+        dt.datetime(2026, 1, 2, 9): dt.datetime(2026, 1, 1, 20),
+        dt.datetime(2026, 1, 3, 1): dt.datetime(2026, 1, 1, 20),
+        dt.datetime(2026, 1, 3, 2): dt.datetime(2026, 1, 2, 23),
+    }
