@@ -44,7 +44,7 @@ class PieceTable:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         size = processor.vocab_size()
         pieces = [processor.id_to_piece(i) for i in range(size)]
-        self.size = size
+        self.size, self.end = size, processor.eos_id()
         self.byte_ids = np.zeros(256, np.int32)
         self.surfaces: list[bytes] = [b""] * size
         normal = {}

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posledger.llm import language, leaks, lines, links, near_copies, pieces, repeats, secrets
+from posledger.llm import language, leaks, lines, links, near_copies, pieces, repeats, scoring, secrets
 
 #: Hosts and paths whose pages are wanted or not; the longest fitting rule decides.
 URL_RULES = (
@@ -64,6 +64,11 @@ def piece_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     return pieces.round_trip_digests(_documents(spark, tables_dir), piece_model(tokenizer_dir))
 
 
+def document_scores(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How likely each document is under models of words and of pieces, learned from most documents."""
+    return scoring.score_report(_documents(spark, tables_dir), piece_model(tokenizer_dir))
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, learned from part of the labelled ones."""
     return language.predictions(_documents(spark, tables_dir))
