@@ -8,15 +8,15 @@ one key. Pairs with more differences mostly meet, too. All are confirmed on the
 sets of shingles.
 
 Equal sets are grouped first and join as one. Under a key, documents are linked through
-one of them, so thousands of copies cost as many pairs as documents; only where that
-leaves documents of one key unconnected are these paired with each other.
+one of them, so thousands of copies cost as many pairs as documents. Where that leaves
+documents of one key unconnected, those that can still overlap enough are paired.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,6 +94,32 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
             .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
 
 
+def _possible(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents of different groups under one key that can overlap enough.
+
+    Shingles that only one of all these documents has are in no overlap. With m others, a
+    document of n shingles only reaches documents of up to (100 + percent) / percent * m - n
+    shingles. Copies with many edits of their own thereby reach none of the thousands of
+    other copies, and are paired with none.
+    """
+    members = placed.select("id").distinct().join(sets, "id")
+    own = (members.select("id", F.explode("set").alias("shingle")).groupBy("shingle")
+           .agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1").groupBy("id").agg(F.count("*").alias("own")))
+    n = F.col("n")
+    reach = members.select("id", F.size("set").alias("n")).join(own, "id", "left").select(
+        "id", "n", F.ceil(n * percent / 100).alias("low"),
+        F.floor((100 + percent) * (n - F.coalesce("own", F.lit(0))) / percent - n).alias("high")).where("low <= high")
+
+    def step(size: Column) -> Column:
+        """Sizes in steps of a twentieth, to join only what is within reach."""
+        return F.floor(F.log(size.cast("double")) / F.log(F.lit(1.05)))
+    placed = placed.join(reach, "id")
+    other = placed.withColumn("step", F.explode(F.sequence(step(F.col("low")), step(F.col("high")))))
+    return placed.withColumn("step", step(n)).alias("x").join(other.alias("y"), ["key", "step"]).where(
+        "x.component <> y.component and x.n between y.low and y.high and y.n between x.low and x.high").select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents whose shingles of ``size`` words overlap by ``percent`` or more.
 
@@ -128,9 +154,7 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     # What is left: documents that share a key, but neither a link nor a group.
     placed = shared.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    placed = stored(placed.join(mixed, "key", "left_semi"), "near-mixed")
-    pairs = placed.alias("x").join(placed.alias("y"), "key").where("x.component < y.component").select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    pairs = _possible(stored(placed.join(mixed, "key", "left_semi"), "near-mixed"), sets, percent)
     checked = hubs.select(F.col("b").alias("a"), F.col("a").alias("b"))
     rest = candidates.confirmed(candidates.near(pairs.join(checked, ["a", "b"], "left_anti")))
     groups = components(links.union(stored(rest, "near-links")))
