@@ -6,14 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIME_SHAPE = r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+# Second 60 is refused here: making a timestamp would turn it into the next minute.
+TIME_SHAPE = r"^[0-9]{2}:[0-9]{2}:[0-5][0-9]$"
 
 
 def parse_timestamp(date_text: Column, time_text: Column) -> Column:
     """``yyyy-MM-dd`` and ``HH:mm:ss`` as a ``TIMESTAMP_NTZ``; NULL when not a real moment.
 
     The shape is checked first, then the calendar (2026-02-30 and 24:00:00 give
-    NULL). No session time zone is involved.
+    NULL, and so does second 60). No session time zone is involved.
     """
     ok_shape = date_text.rlike(DATE_SHAPE) & time_text.rlike(TIME_SHAPE)
     return F.when(

@@ -64,17 +64,19 @@ def parse_explicit_decimal(text: Column) -> Column:
     return F.when(text.rlike(r"^[0-9]{6}\.[0-9]{2}$"), text.cast("decimal(9,2)"))
 
 
-def implied_digits(value: Column, field: str, width: int = 9) -> Column:
+def implied_digits(value: Column, field: str | Column, width: int = 9) -> Column:
     """A ``DECIMAL`` as zero-padded cents without point or sign, for fixed-width output.
 
-    NULL, negative and too-wide values stop the job with an error naming the field.
+    NULL, negative and too-wide values stop the job with an error naming the field,
+    which a column can name row by row.
     """
+    name = F.lit(field) if isinstance(field, str) else field
     cents = (value * F.lit(100)).cast("decimal(20,0)").cast("string")
     return (
-        F.when(value.isNull(), F.raise_error(F.lit(f"NULL money in field {field}")))
-        .when(value < 0, F.raise_error(F.concat(F.lit(f"negative money in field {field}: "), value.cast("string"))))
+        F.when(value.isNull(), F.raise_error(F.concat(F.lit("NULL money in field "), name)))
+        .when(value < 0, F.raise_error(F.concat(F.lit("negative money in field "), name, F.lit(": "), value.cast("string"))))
         .when(F.length(cents) > width,
-              F.raise_error(F.concat(F.lit(f"money too wide for field {field} ({width}): "), value.cast("string"))))
+              F.raise_error(F.concat(F.lit("money too wide for field "), name, F.lit(f" ({width}): "), value.cast("string"))))
         .otherwise(F.lpad(cents, width, "0"))
     )
 

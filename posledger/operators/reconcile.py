@@ -26,27 +26,23 @@ def pair_sides(lake: DataFrame, bank: DataFrame, rate: float = BANK_RATE) -> Dat
     (bank, amount or payable differ), 'charge_differs' (only the bank's charge
     differs from the charge computed from the amount) or 'matched'.
     """
-    null_s, null_m = F.lit(None).cast("string"), F.lit(None).cast("decimal(9,2)")
-    left = lake.select(*KEY, F.lit(1).alias("on_lake"), F.lit(0).alias("on_bank"),
-                       F.col("partner_bank").alias("lake_bank"), null_s.alias("bank_bank"),
-                       F.col("amount_paid").alias("lake_amount"), null_m.alias("bank_amount"),
-                       F.col("bank_payable").alias("lake_bank_payable"), null_m.alias("bank_bank_payable"),
-                       null_m.alias("bank_charge"))
-    right = bank.select(*KEY, F.lit(0).alias("on_lake"), F.lit(1).alias("on_bank"),
-                        null_s.alias("lake_bank"), F.col("partner_bank").alias("bank_bank"),
-                        null_m.alias("lake_amount"), F.col("amount_paid").alias("bank_amount"),
-                        null_m.alias("lake_bank_payable"), F.col("bank_payable").alias("bank_bank_payable"),
-                        F.col("bank_charge").alias("bank_charge"))
-    paired = left.unionByName(right).groupBy(*KEY).agg(
-        F.max("on_lake").alias("on_lake"), F.max("on_bank").alias("on_bank"),
-        *[F.max(c).alias(c) for c in ("lake_bank", "bank_bank", "lake_amount", "bank_amount",
-                                      "lake_bank_payable", "bank_bank_payable", "bank_charge")])
+    # One struct per side keeps its values together, also where several rows share a key.
+    sides = {"lake": lake.select(*KEY, F.struct("partner_bank", "amount_paid", "bank_payable").alias("lake")),
+             "bank": bank.select(*KEY, F.struct("partner_bank", "amount_paid", "bank_payable", "bank_charge").alias("bank"))}
+    both = sides["lake"].unionByName(sides["bank"], allowMissingColumns=True).groupBy(*KEY).agg(
+        F.max("lake").alias("lake"), F.max("bank").alias("bank"))
+    paired = both.select(
+        *KEY, F.col("lake").isNotNull().alias("on_lake"), F.col("bank").isNotNull().alias("on_bank"),
+        F.col("lake.partner_bank").alias("lake_bank"), F.col("bank.partner_bank").alias("bank_bank"),
+        F.col("lake.amount_paid").alias("lake_amount"), F.col("bank.amount_paid").alias("bank_amount"),
+        F.col("lake.bank_payable").alias("lake_bank_payable"), F.col("bank.bank_payable").alias("bank_bank_payable"),
+        F.col("bank.bank_charge").alias("bank_charge"))
     expected_charge, _ = charge_columns(F.col("bank_amount"), rate)
     same = (F.col("lake_bank").eqNullSafe(F.col("bank_bank"))
             & F.col("lake_amount").eqNullSafe(F.col("bank_amount"))
             & F.col("lake_bank_payable").eqNullSafe(F.col("bank_bank_payable")))
-    status = (F.when(F.col("on_bank") == 0, F.lit("missing_at_bank"))
-              .when(F.col("on_lake") == 0, F.lit("unknown_to_lake"))
+    status = (F.when(~F.col("on_bank"), F.lit("missing_at_bank"))
+              .when(~F.col("on_lake"), F.lit("unknown_to_lake"))
               .when(~same, F.lit("bank_differs"))
               .when(~F.col("bank_charge").eqNullSafe(expected_charge), F.lit("charge_differs"))
               .otherwise(F.lit("matched")))

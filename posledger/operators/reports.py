@@ -14,6 +14,7 @@ row per task instead of all its rows.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -365,12 +366,12 @@ def store_days_missing(delivered: DataFrame, first_day: date, last_day: date) ->
     return calendar.join(seen, ["store_id", "run_date"], "left_anti")
 
 
-def store_sales_forecast(tx: DataFrame, horizon: int = 14, weeks: int = 8) -> DataFrame:
+def store_sales_forecast(tx: DataFrame, horizon: int = 14, half_life: int = 6) -> DataFrame:
     """Forecast each store's daily amount paid for the ``horizon`` days after its last sales day.
 
     The forecast for a day is the store's mean daily amount on the same weekday
-    over the last ``weeks`` weeks of its history (falling back to its mean over
-    all days of that span when a weekday has no sales). Everything runs on the
+    over its whole history, in which a day's weight halves every ``half_life`` weeks
+    (falling back to the mean over all days when a weekday has no sales). Everything runs on the
     per-store-day table; each store's future days are generated from its own
     row.
     """
@@ -379,11 +380,12 @@ def store_sales_forecast(tx: DataFrame, horizon: int = 14, weeks: int = 8) -> Da
     shared_dir(tx.sparkSession)
     daily = store_daily_amount(tx).where(F.col("txn_date").isNotNull()).checkpoint(eager=True)
     last = daily.groupBy("store_id").agg(F.max("txn_date").alias("last_day"))
-    span = (daily.join(last, "store_id")
-            .where(F.col("txn_date") > F.date_sub("last_day", 7 * weeks)))
+    span = daily.join(last, "store_id").withColumn(
+        "weight", F.pow(F.lit(0.5), F.datediff("last_day", "txn_date") / (7.0 * half_life)))
+    mean = F.sum(F.col("daily_amount").cast("double") * F.col("weight")) / F.sum("weight")
     by_weekday = span.groupBy("store_id", F.dayofweek("txn_date").alias("weekday")).agg(
-        F.avg("daily_amount").alias("weekday_mean"), F.count(F.lit(1)).alias("weekday_days"))
-    overall = span.groupBy("store_id").agg(F.avg("daily_amount").alias("store_mean"),
+        mean.alias("weekday_mean"), F.count(F.lit(1)).alias("weekday_days"))
+    overall = span.groupBy("store_id").agg(mean.alias("store_mean"),
                                            F.count(F.lit(1)).alias("history_days"))
     future = last.select("store_id", F.explode(F.sequence(F.date_add("last_day", 1),
                                                           F.date_add("last_day", horizon))).alias("forecast_date"))
@@ -401,29 +403,39 @@ def store_sales_forecast(tx: DataFrame, horizon: int = 14, weeks: int = 8) -> Da
 def payment_anomalies(tx: DataFrame, threshold: float = 3.5, min_txns: int = 20, accuracy: int = 10000) -> DataFrame:
     """Transactions whose amount is unusual for their store, terminal and hour of day.
 
-    Uses the robust z-score 0.6745 * (amount - median) / MAD of the group
-    (store, terminal, hour), flagged beyond ``threshold`` in groups of at least
-    ``min_txns`` transactions. Medians come from ``percentile_approx``, which
-    merges bounded sketches across tasks, so a large group costs no more than a
-    small one; each pass joins a small per-group table back to the rows.
+    Flags robust z-scores, (amount - median) / spread, beyond ``threshold``. The spread is the
+    median absolute deviation / 0.6745. A group (store, terminal, hour) with fewer than
+    ``min_txns`` transactions, or of which over half have one amount, says too little; its
+    transactions are scored against all of their store's. If those have no median deviation
+    either, their mean absolute deviation * 1.2533 is the spread. Blank terminals and stores are
+    groups like any other. Medians come from ``percentile_approx``, which merges bounded
+    sketches across tasks, so a large group costs no more than a small one.
     """
     keys = ["store_id", "terminal_id", "hour"]
-    # The rows feed two aggregations and two joins; checkpointing the few columns
+    # The rows feed several aggregations and joins; checkpointing the few columns
     # they need (to the session's shared folder) computes the feed pipeline -- scan,
     # de-duplication, parsing -- once instead of once per branch.
     shared_dir(tx.sparkSession)
-    keyed = tx.select("file_path", "line_no", "store_id", "terminal_id", F.hour("txn_timestamp").alias("hour"),
-                      "amount_paid", F.col("amount_paid").cast("double").alias("amount")).checkpoint(eager=True)
-    centre = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("group_txns"),
-                                      F.percentile_approx("amount", 0.5, accuracy).alias("group_median"))
-    dev = keyed.join(centre, keys).withColumn("abs_dev", F.abs(F.col("amount") - F.col("group_median")))
-    spread = dev.groupBy(*keys).agg(F.percentile_approx("abs_dev", 0.5, accuracy).alias("group_mad"))
-    scored = dev.join(spread, keys).withColumn(
-        "robust_z", F.when(F.col("group_mad") > 0,
-                           F.lit(0.6745) * (F.col("amount") - F.col("group_median")) / F.col("group_mad")))
-    flagged = scored.where((F.col("group_txns") >= min_txns) & (F.abs("robust_z") > threshold))
-    return flagged.select("file_path", "line_no", *keys, "amount_paid", "group_txns",
-                          F.col("group_median").alias("group_median"), "group_mad", "robust_z")
+    scored = tx.select("file_path", "line_no", "store_id", "terminal_id", F.hour("txn_timestamp").alias("hour"),
+                       "amount_paid", F.col("amount_paid").cast("double").alias("amount")).checkpoint(eager=True)
+
+    def joined(rows: DataFrame, groups: DataFrame, by: list[str]) -> DataFrame:
+        """``rows`` with the values of their group, NULL keys included."""
+        other = groups.withColumnsRenamed({k: f"of_{k}" for k in by})
+        return rows.join(other, reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"of_{k}")) for k in by])).drop(*[f"of_{k}" for k in by])
+
+    for level, by in (("group", keys), ("store", keys[:1])):
+        centre = scored.groupBy(*by).agg(_count().alias(f"{level}_txns"),
+                                         F.percentile_approx("amount", 0.5, accuracy).alias(f"{level}_median"))
+        scored = joined(scored, centre, by)
+        away = F.abs(F.col("amount") - F.col(f"{level}_median"))
+        spread = scored.groupBy(*by).agg(F.percentile_approx(away, 0.5, accuracy).alias(f"{level}_mad"), F.avg(away).alias(f"{level}_mean"))
+        scored = joined(scored, spread, by)
+    enough = (F.col("group_txns") >= min_txns) & (F.col("group_mad") > 0)
+    chosen = {c: F.when(enough, F.col(f"group_{c}")).otherwise(F.col(f"store_{c}")) for c in ("txns", "median", "mad", "mean")}
+    spread = F.when(chosen["mad"] > 0, chosen["mad"] / 0.6745).when(chosen["mean"] > 0, chosen["mean"] * 1.2533)
+    return scored.select("file_path", "line_no", *keys, "amount_paid", *[chosen[c].alias(f"group_{c}") for c in ("txns", "median", "mad")],
+                         ((F.col("amount") - chosen["median"]) / spread).alias("robust_z")).where(F.abs("robust_z") > threshold)
 
 
 def settlement_controls(checked: DataFrame) -> DataFrame:
@@ -509,7 +521,7 @@ def customer_store_switching(tx: DataFrame) -> DataFrame:
     """Per identified customer and month of the transaction date: stores visited,
     amount, the primary store (most amount paid, ties to the smaller store id),
     its share of the month's amount, and the previous month's primary store when
-    the customer switched (NULL otherwise, and in a customer's first month).
+    the customer switched (NULL otherwise, and without a visit in that month).
 
     Aggregated per (customer, month, store) first, so the walk-in code, which
     is excluded anyway, and busy customers reach the per-customer window as a
@@ -528,7 +540,8 @@ def customer_store_switching(tx: DataFrame) -> DataFrame:
         F.max(F.when(first, F.col("store_id"))).alias("primary_store"),
         F.max(F.when(first, F.col("amount"))).alias("primary_amount"),
     )
-    previous = F.lag("primary_store").over(Window.partitionBy("cust_id").orderBy("month"))
+    by_month = Window.partitionBy("cust_id").orderBy("month")
+    previous = F.when(F.lag("month").over(by_month) == F.add_months("month", -1), F.lag("primary_store").over(by_month))
     share = F.when(F.col("total_amount") != 0,
                    F.col("primary_amount").cast("double") / F.col("total_amount").cast("double"))
     return monthly.select(

@@ -355,7 +355,8 @@ m AS (
   SELECT cust_id, month, count(*) AS stores, CAST(sum(amount) AS DECIMAL(19,2)) AS total_amount,
     max(store_id) FILTER (WHERE rn = 1) AS primary_store, max(amount) FILTER (WHERE rn = 1) AS primary_amount
   FROM ranked GROUP BY cust_id, month),
-l AS (SELECT *, lag(primary_store) OVER (PARTITION BY cust_id ORDER BY month) AS prev FROM m)
+l AS (SELECT *, CASE WHEN lag(month) OVER (PARTITION BY cust_id ORDER BY month) = month - INTERVAL 1 MONTH
+     THEN lag(primary_store) OVER (PARTITION BY cust_id ORDER BY month) END AS prev FROM m)
 SELECT cust_id, month, stores, total_amount, primary_store,
   CASE WHEN total_amount <> 0 THEN CAST(primary_amount AS DOUBLE) / CAST(total_amount AS DOUBLE) END
     AS primary_share,

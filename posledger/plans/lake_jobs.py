@@ -305,7 +305,7 @@ def implied_decimal_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
                  .cast("decimal(9,2)").alias("value"))
         for f in money])).alias("m"))
     return stacked.select("file_path", "line_no", "m.field", "m.value",
-                          implied_digits(F.col("m.value"), "value").alias("encoded"))
+                          implied_digits(F.col("m.value"), F.col("m.field")).alias("encoded"))
 
 
 def lake_settlement_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,7 +88,7 @@ def merge_deliveries(spark: SparkSession, table_path: str, batch_lines: DataFram
         return 0
     fresh = settled_rows(batch_lines.join(winners.select("delivery_id"), "delivery_id", "left_semi"))
     touched = winners.select("run_date").distinct()
-    kept = (stored.join(touched, "run_date", "left_semi")
+    kept = (stored.join(touched, stored.run_date.eqNullSafe(touched.run_date), "left_semi")
             .join(winners.select("file_path"), "file_path", "left_anti"))
     new_days = kept.select(*SETTLED_COLUMNS).unionByName(fresh.select(*SETTLED_COLUMNS))
     # Materialise the new content of the touched days before their files are replaced.

@@ -129,7 +129,7 @@ def start_store_totals(spark: SparkSession, landing_dir: str, totals_path: str,
             F.coalesce("total_customer_payable", F.lit(0)).cast("decimal(19,2)").alias("total_customer_payable"),
             date_in_name(F.col("file_path"), "POS_TXN_", ".DAT").alias("run_date"))
         days = fresh.select("run_date").distinct()
-        kept = (stored.join(days, "run_date", "left_semi")
+        kept = (stored.join(days, stored.run_date.eqNullSafe(days.run_date), "left_semi")
                 .join(winners.select("file_path"), "file_path", "left_anti"))
         cols = [c.split(" ")[0] for c in TOTALS_SCHEMA.split(", ")]
         staged = kept.select(*cols).unionByName(fresh.select(*cols)).checkpoint(eager=True)

@@ -81,14 +81,15 @@ def test_payment_anomalies_match_a_brute_force_robust_z(spark, small, tx_pdf):
         ordered = sorted(values)
         return ordered[math.ceil(0.5 * len(ordered)) - 1]
 
+    def centre_and_spread(amounts):
+        median = lower_median(amounts)
+        return median, lower_median((amounts - median).abs())
+
     flagged = set()
-    for _, group in pdf.groupby(keys, dropna=False):
-        if len(group) < 20:
-            continue
-        median = lower_median(group["amount"])
-        mad = lower_median((group["amount"] - median).abs())
-        if mad <= 0:
-            continue
+    for (store, *_), group in pdf.groupby(keys, dropna=False):
+        median, mad = centre_and_spread(group["amount"])
+        if len(group) < 20 or mad <= 0:
+            median, mad = centre_and_spread(pdf.loc[pdf["store_id"] == store, "amount"])
         z = 0.6745 * (group["amount"] - median) / mad
         flagged |= set(map(tuple, group.loc[z.abs() > threshold, ["file_path", "line_no"]].values))
     assert set(map(tuple, got[["file_path", "line_no"]].values)) == flagged
