@@ -87,11 +87,12 @@ class Candidates:
         return both.where(100 * F.col("shared") >= self.percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs whose documents are not connected yet."""
-    one, other = (groups.select(F.col("id").alias(x), F.col("component").alias(f"of_{x}")) for x in ("a", "b"))
-    return (pairs.join(one, "a", "left").join(other, "b", "left")
-            .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+def _unconnected(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """``key``, ``id``, ``component`` and ``hub`` (its first document) of keys with several groups."""
+    placed = shared.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct("id", "component")).alias("hub"))
+             .where("low <> high").select("key", "hub"))
+    return stored(placed.join(mixed, "key"), "near-mixed")
 
 
 def _possible(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -102,6 +103,7 @@ def _possible(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     shingles. Copies with many edits of their own thereby reach none of the thousands of
     other copies, and are paired with none.
     """
+    placed = placed.drop("hub")
     members = placed.select("id").distinct().join(sets, "id")
     own = (members.select("id", F.explode("set").alias("shingle")).groupBy("shingle")
            .agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1").groupBy("id").agg(F.count("*").alias("own")))
@@ -145,19 +147,17 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
                   .select(F.col("doc_id").alias("id"), "set"), "near-sets")
     candidates = Candidates(signed, sets, percent)
 
-    # Each document with the nearest document that stands for one of its keys, then with the others.
-    hubs = stored(candidates.near(shared.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()), "near-hubs")
-    nearest = hubs.groupBy("a").agg(F.min(F.struct("differing", "b")).alias("best")).select("a", "best.b")
-    links = stored(candidates.confirmed(nearest), "near-links")
-    links = links.union(stored(candidates.confirmed(_apart(hubs, components(links))), "near-links"))
-    groups = components(links)
-    # What is left: documents that share a key, but neither a link nor a group.
-    placed = shared.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    pairs = _possible(stored(placed.join(mixed, "key", "left_semi"), "near-mixed"), sets, percent)
-    checked = hubs.select(F.col("b").alias("a"), F.col("a").alias("b"))
-    rest = candidates.confirmed(candidates.near(pairs.join(checked, ["a", "b"], "left_anti")))
-    groups = components(links.union(stored(rest, "near-links")))
+    # Each document with the one that stands for most of its keys, which is mostly the nearest.
+    most = (shared.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("n"))
+            .groupBy("id").agg(F.max(F.struct("n", (-F.col("hub")).alias("hub"))).alias("best")))
+    links = stored(candidates.confirmed(candidates.near(most.select(F.col("id").alias("a"), (-F.col("best.hub")).alias("b")))), "near-links")
+    # Where that leaves documents of one key unconnected, with the one that stands for the key.
+    rows = _unconnected(shared, components(links))
+    pairs = rows.where("component <> hub.component").select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
+    links = links.union(stored(candidates.confirmed(candidates.near(pairs)), "near-links"))
+    # Where it still does, with all others that can overlap enough.
+    pairs = _possible(_unconnected(shared, components(links)), sets, percent)
+    groups = components(links.union(stored(candidates.confirmed(candidates.near(pairs)), "near-links")))
 
     of_class = classes.join(groups, "id", "left").select("n_shingles", "set_key", F.coalesce("component", "id").alias("component"))
     return sketches.join(of_class, ["n_shingles", "set_key"], "left").select(
