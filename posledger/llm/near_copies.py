@@ -29,6 +29,8 @@ CHUNKS, LENGTH = 10, 6
 #: Symbols in which candidates may differ before they are compared in full: at a similarity of
 #: 0.8, twelve of sixty are expected, and more than thirty in one pair out of a hundred million.
 DIFFERING = 30
+#: Documents that a rare shingle has at most.
+RARE = 5
 SKETCH = [T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.BinaryType()),
           T.StructField("signature", T.BinaryType())]
 
@@ -87,39 +89,66 @@ class Candidates:
         return both.where(100 * F.col("shared") >= self.percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
 
 
+def _reach(sets: DataFrame, percent: int) -> DataFrame:
+    """``id``, ``n`` (its shingles), ``own`` (those no other document of ``sets`` has) and the sizes it can reach.
+
+    Shingles of its own are in no overlap. With m others, a document of n shingles only
+    reaches documents of ``low`` up to ``high`` = (100 + percent) / percent * m - n shingles.
+    Those that reach no size at all are near nothing and left out.
+    """
+    own = (sets.select("id", F.explode("set").alias("shingle")).groupBy("shingle")
+           .agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1").groupBy("id").agg(F.count("*").alias("own")))
+    n = F.col("n")
+    return sets.select("id", F.size("set").alias("n")).join(own, "id", "left").select(
+        "id", "n", F.coalesce("own", F.lit(0)).alias("own"), F.ceil(n * percent / 100).alias("low")).withColumn(
+        "high", F.floor((100 + percent) * (n - F.col("own")) / percent - n)).where("low <= high")
+
+
+def _within_reach(a: str, b: str) -> Column:
+    return F.expr(f"{a}n between {b}low and {b}high and {b}n between {a}low and {a}high")
+
+
 def _unconnected(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """``key``, ``id``, ``component`` and ``hub`` (its first document) of keys with several groups."""
-    placed = shared.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct("id", "component")).alias("hub"))
-             .where("low <> high").select("key", "hub"))
+    """``shared`` with ``component``, and ``hub`` with its own, for keys whose documents are in several groups."""
+    placed = shared.drop("hub").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                       F.min(F.struct("own", "id", "n", "low", "high", "component")).alias("hub"))
+             .where("least <> most").select("key", "hub"))
     return stored(placed.join(mixed, "key"), "near-mixed")
 
 
 def _possible(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents of different groups under one key that can overlap enough.
+    """Pairs of documents of different groups that can overlap enough.
 
-    Shingles that only one of all these documents has are in no overlap. With m others, a
-    document of n shingles only reaches documents of up to (100 + percent) / percent * m - n
-    shingles. Copies with many edits of their own thereby reach none of the thousands of
-    other copies, and are paired with none.
+    Shingles that only up to RARE of all these documents have are rare. Documents without a
+    common rare shingle overlap in the others at most; those under one key that are within
+    reach by them are paired. Pairs with common rare shingles are few: each is found by them,
+    and kept where their number and the other shingles suffice. So copies with many edits
+    are not paired with thousands of others.
     """
-    placed = placed.drop("hub")
-    members = placed.select("id").distinct().join(sets, "id")
-    own = (members.select("id", F.explode("set").alias("shingle")).groupBy("shingle")
-           .agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1").groupBy("id").agg(F.count("*").alias("own")))
-    n = F.col("n")
-    reach = members.select("id", F.size("set").alias("n")).join(own, "id", "left").select(
-        "id", "n", F.ceil(n * percent / 100).alias("low"),
-        F.floor((100 + percent) * (n - F.coalesce("own", F.lit(0))) / percent - n).alias("high")).where("low <= high")
+    members = placed.select("id", "component", "n").distinct()
+    shingles = members.select("id").join(sets, "id").select("id", F.explode("set").alias("shingle"))
+    few = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= RARE)
+    rare = stored(shingles.join(few, "shingle"), "near-rare")
+    members = members.join(rare.groupBy("id").agg(F.count("*").alias("rare")), "id", "left").withColumn(
+        "common", F.col("n") - F.coalesce("rare", F.lit(0))).drop("rare")
+
+    one, other = (members.select(*[F.col(c).alias(f"{c}_{x}") for c in members.columns]).withColumnRenamed(f"id_{x}", x) for x in "ab")
+    shared = rare.where("holders > 1").select("shingle", "id")
+    met = shared.toDF("shingle", "a").join(shared.toDF("shingle", "b"), "shingle").where("a < b").groupBy("a", "b").agg(F.count("*").alias("met"))
+    by_shingle = met.join(one, "a").join(other, "b").where("component_a <> component_b").where(
+        (100 + percent) * (F.least("common_a", "common_b") + F.col("met")) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
 
     def step(size: Column) -> Column:
         """Sizes in steps of a twentieth, to join only what is within reach."""
         return F.floor(F.log(size.cast("double")) / F.log(F.lit(1.05)))
-    placed = placed.join(reach, "id")
-    other = placed.withColumn("step", F.explode(F.sequence(step(F.col("low")), step(F.col("high")))))
-    return placed.withColumn("step", step(n)).alias("x").join(other.alias("y"), ["key", "step"]).where(
-        "x.component <> y.component and x.n between y.low and y.high and y.n between x.low and x.high").select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    reach = members.select("id", F.floor((100 + percent) * F.col("common") / percent - F.col("n")).alias("high"))
+    placed = placed.drop("hub", "high").join(reach, "id").where("low <= high")
+    far = placed.withColumn("step", F.explode(F.sequence(step(F.col("low")), step(F.col("high")))))
+    by_key = placed.withColumn("step", step(F.col("n"))).alias("x").join(far.alias("y"), ["key", "step"]).where(
+        F.expr("x.component <> y.component") & _within_reach("x.", "y.")).select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+    return by_key.union(by_shingle).distinct()
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -138,24 +167,30 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
                     .select(F.col("doc_id").alias("id"), "signature").dropDuplicates(["id"]), "near-signatures")
     keys = map_texts(signed, [T.StructField("keys", T.ArrayType(T.LongType()))], ["signature"], lambda: chunk_keys
                      ).select("id", F.explode("keys").alias("key"))
-    met = keys.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("hub")).where("n > 1").select("key", "hub")
-    shared = stored(keys.join(met, "key"), "near-keys")
+    met = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    met = stored(keys.join(met, "key"), "near-keys")
 
-    wanted = shared.select(F.col("id").alias("doc_id")).distinct()
+    wanted = met.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(map_texts(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]),
                             [T.StructField("set", T.ArrayType(T.LongType()))], ["text"], lambda: lambda t: shingle_sets(t, size))
                   .select(F.col("doc_id").alias("id"), "set"), "near-sets")
     candidates = Candidates(signed, sets, percent)
 
-    # Each document with the one that stands for most of its keys, which is mostly the nearest.
-    most = (shared.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("n"))
-            .groupBy("id").agg(F.max(F.struct("n", (-F.col("hub")).alias("hub"))).alias("best")))
+    shared = met.join(_reach(sets, percent), "id")
+    # A key's hub is its document with the fewest shingles of its own: the others were mostly edited from it.
+    hubs = shared.groupBy("key").agg(F.min(F.struct("own", "id", "n", "low", "high")).alias("hub"))
+    shared = stored(shared.join(hubs, "key"), "near-reach")
+
+    # Each document with the hub of most of its keys, which is mostly the nearest.
+    most = (shared.where(F.expr("id <> hub.id") & _within_reach("", "hub.")).groupBy("id", "hub.id").agg(F.count("*").alias("n"))
+            .toDF("id", "hub", "n").groupBy("id").agg(F.max(F.struct("n", (-F.col("hub")).alias("hub"))).alias("best")))
     links = stored(candidates.confirmed(candidates.near(most.select(F.col("id").alias("a"), (-F.col("best.hub")).alias("b")))), "near-links")
-    # Where that leaves documents of one key unconnected, with the one that stands for the key.
+    # Where that leaves documents of one key unconnected, with the hub of that key.
     rows = _unconnected(shared, components(links))
-    pairs = rows.where("component <> hub.component").select(F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
+    pairs = rows.where(F.expr("component <> hub.component") & _within_reach("", "hub.")).select(
+        F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
     links = links.union(stored(candidates.confirmed(candidates.near(pairs)), "near-links"))
-    # Where it still does, with all others that can overlap enough.
+    # Where it still does, with all others within reach.
     pairs = _possible(_unconnected(shared, components(links)), sets, percent)
     groups = components(links.union(stored(candidates.confirmed(candidates.near(pairs)), "near-links")))
 
