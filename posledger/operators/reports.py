@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from posledger.functions.dates import month_start, week_start
 from posledger.functions.paths import date_in_name, parent_folder
 from posledger.operators.enrich import NON_CASH_MODES, STAFFED_TERMINALS
+from posledger.operators.ordinal import with_ordinal
 from posledger.operators.settlement import routed_condition, settle
 from posledger.session import shared_dir
 from posledger.sources.feed import parse_fields
@@ -299,14 +300,16 @@ def approx_amount_quantiles(tx: DataFrame, accuracy: int = 10000) -> DataFrame:
 def audit_sample(tx: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A reproducible sample of transactions for manual audit, ``fraction`` of each stratum.
 
-    Each line is kept when a seeded hash of its file and line number falls below
-    ``fraction``: an independent draw per line, so every (store, bank) stratum
-    is sampled at the same rate, the same seed gives the same rows, and no
-    shuffle or per-stratum collection is needed.
+    The lines of each (store, bank) stratum are numbered in the order of a seeded hash
+    and taken at even steps, so a stratum of n lines gives ``fraction * n`` of them,
+    rounded, and the same seed gives the same lines. Strata are numbered in blocks
+    of hashes; none goes to one task.
     """
-    draw = F.abs(F.xxhash64(F.col("file_path"), F.col("line_no"), F.lit(seed))) % F.lit(1_000_000_000)
-    keep = draw < F.lit(int(round(fraction * 1_000_000_000)))
-    return tx.where(keep).select("file_path", "line_no", "store_id", "partner_bank", "amount_paid")
+    drawn = tx.select("file_path", "line_no", "store_id", "partner_bank", "amount_paid",
+                      F.xxhash64("file_path", "line_no", F.lit(seed)).alias("draw"))
+    numbered = with_ordinal(drawn, ["store_id", "partner_bank"], [F.shiftright("draw", 52)], ["draw", "file_path", "line_no"])
+    taken = F.floor((F.col("ordinal") + 1) * fraction + 0.5) > F.floor(F.col("ordinal") * fraction + 0.5)
+    return numbered.where(taken).drop("draw", "ordinal")
 
 
 def status_summary(tx: DataFrame) -> DataFrame:

@@ -61,7 +61,6 @@ from posledger.sources.feed import (
     rejects_of,
     scan_feed,
     transactions_of,
-    valid_current_lines,
     with_reject_reason,
 )
 
@@ -164,8 +163,8 @@ def run_settlement(spark: SparkSession, lines: DataFrame, dst: str, run_date: da
             manifest.drop("run_date").write.mode("overwrite").parquet(f"{dst}/manifest{suffix}")
             rejects.drop("run_date").write.mode("overwrite").parquet(f"{dst}/quarantine{suffix}")
         else:
-            write_days(manifest, f"{dst}/manifest")
-            write_days(rejects, f"{dst}/quarantine")
+            write_days(manifest, f"{dst}/manifest", replace_all=True)
+            write_days(rejects, f"{dst}/quarantine", replace_all=True)
     finally:
         extract.unpersist()
         checked.unpersist()
@@ -385,7 +384,3 @@ def export_field_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         checks.append(F.struct(F.lit(name).alias("field"), problem.alias("problem")))
     found = lines.select("file_path", "line_no", F.explode(F.array(*checks)).alias("c"))
     return found.where(F.col("c.problem").isNotNull()).select("file_path", "line_no", "c.field", "c.problem")
-
-
-def valid_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_current_lines(feed_lines(spark, tables_dir))

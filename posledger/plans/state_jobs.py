@@ -4,6 +4,7 @@ and merging one run date into the published store-day sales.
 
 from __future__ import annotations
 
+import zlib
 from datetime import date, timedelta
 
 from pyspark import StorageLevel
@@ -82,7 +83,8 @@ def run_daily_close(spark: SparkSession, lines: DataFrame, copybook_rows: DataFr
     is resolved and checked first, every extract line is checked before the
     extracts are written, and the day's silver rows (with their strict
     timestamp check) are computed before bronze or silver is written. Each
-    layer replaces only the day's partition.
+    layer replaces only the day's partition. Every ``out_dir`` has gold tables in
+    a database of its own, unless ``database`` names one.
     """
     day = _day(run_date)
     layout = lake_layout_from(copybook_rows)
@@ -104,7 +106,7 @@ def run_daily_close(spark: SparkSession, lines: DataFrame, copybook_rows: DataFr
         silver.unpersist()
         bronze.unpersist()
     all_silver = spark.read.schema(SILVER_SCHEMA).parquet(f"{out_dir}/silver")
-    run_gold(spark, all_silver, database)
+    run_gold(spark, all_silver, database or f"posledger_gold_{zlib.crc32(out_dir.encode()):08x}")
     day_silver = all_silver.where(F.col("run_date") == day)
     return gold.as_rows(gold.summaries(day_silver))
 

@@ -16,9 +16,11 @@ from posledger.session import new_work_dir
 
 
 def write_days(df: DataFrame, path: str, fmt: str = "parquet", partition: str = "run_date",
-               options: dict[str, str] | None = None) -> None:
+               options: dict[str, str] | None = None, replace_all: bool = False) -> None:
     """Write a day-partitioned table, replacing only the days present in ``df``.
 
+    With ``replace_all`` the days that ``df`` lacks are replaced, too: nothing of them stays.
+
     The ``rebalance`` hint hash-partitions rows by the day and lets adaptive
     execution split a day larger than the advisory partition size over several
     tasks (and merge small days), from the sizes it measures while shuffling:
@@ -28,7 +30,7 @@ def write_days(df: DataFrame, path: str, fmt: str = "parquet", partition: str =
     (df.hint("rebalance", partition)
        .write.format(fmt)
        .options(**(options or {}))
-       .option("partitionOverwriteMode", "dynamic")
+       .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
        .mode("overwrite")
        .partitionBy(partition)
        .save(path))

@@ -102,9 +102,5 @@ def settled_table(spark: SparkSession, table_path: str) -> DataFrame:
     return read_settled(spark, table_path).select(*PUBLISHED_COLUMNS)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    return shared_dir(spark)
-
-
 __all__ = ["merge_deliveries", "read_settled", "settled_table", "newest_per_file", "settled_rows",
-           "parent_folder", "ensure_checkpoint_dir"]
+           "parent_folder"]

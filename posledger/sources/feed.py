@@ -163,10 +163,6 @@ def feed_transactions(lines: DataFrame) -> DataFrame:
     return transactions_of(with_reject_reason(current_lines(lines)))
 
 
-def with_run_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("run_date", date_in_name(F.col("file_path"), "POS_TXN_", ".DAT"))
-
-
 __all__ = [
     "FEED_FIELDS", "FEED_WIDTH", "current_lines", "latest_deliveries", "reject_reason",
     "parse_fields", "scan_feed", "feed_rejects", "feed_transactions", "valid_current_lines",

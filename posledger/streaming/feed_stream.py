@@ -140,8 +140,8 @@ def start_store_totals(spark: SparkSession, landing_dir: str, totals_path: str,
 
 
 def store_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    """Per store and run date: transactions and the three sums."""
-    t = spark.read.schema(TOTALS_SCHEMA).parquet(totals_path)
+    """Per store and run date with any transaction: transactions and the three sums."""
+    t = spark.read.schema(TOTALS_SCHEMA).parquet(totals_path).where(F.col("txns") > 0)
     return t.groupBy("store_id", "run_date").agg(
         F.sum("txns").cast("bigint").alias("txns"),
         F.sum("total_amount").cast("decimal(19,2)").alias("total_amount"),
@@ -231,11 +231,14 @@ def start_hourly_sales(spark: SparkSession, landing_dir: str, state_dir: str, ch
             "arrived_at", parent_folder(F.col("file_path")).alias("store_id"),
             timestamp_of(record).alias("ts"),
             parse_explicit_decimal(field(record, "amount_paid")).alias("amount_paid"))
-        # The latest event time of all earlier batches: one value.
-        before = _earlier(spark, arrival_path, ARRIVAL_SCHEMA, batch_id).agg(F.max("max_ts").alias("m")).collect()
-        prior = F.lit(before[0]["m"]).cast("timestamp_ntz")
         arrivals = valid.groupBy("arrived_at").agg(F.max("ts").alias("max_ts"))
-        marks = arrival_marks(arrivals, prior)
+        # Earlier batches count by their arrival times as well: one value for all that arrived
+        # before this batch did, and one row per arrival time since.
+        first_arrival = F.lit(arrivals.agg(F.min("arrived_at")).first()[0]).cast("timestamp_ntz")
+        earlier = _earlier(spark, arrival_path, ARRIVAL_SCHEMA, batch_id)
+        prior = F.lit(earlier.where(F.col("arrived_at") < first_arrival).agg(F.max("max_ts")).first()[0]).cast("timestamp_ntz")
+        since = earlier.where(F.col("arrived_at") >= first_arrival).select("arrived_at", "max_ts").union(arrivals)
+        marks = arrival_marks(since.groupBy("arrived_at").agg(F.max("max_ts").alias("max_ts")), prior)
         window_start = hour_start(F.col("ts"))
         judged = valid.join(marks, "arrived_at").withColumn("window_start", window_start).withColumn(
             "late", F.coalesce(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from posledger.functions.dates import parse_timestamp
 from posledger.operators.reconcile import pair_sides
-from posledger.operators.reports import customer_store_switching, payment_anomalies, store_sales_forecast
+from posledger.operators.reports import audit_sample, customer_store_switching, payment_anomalies, store_sales_forecast
 
 TX = ("file_path string, line_no long, store_id string, terminal_id string, cust_id string, "
       "txn_timestamp timestamp_ntz, amount_paid decimal(9,2)")
@@ -59,3 +59,12 @@ def test_reconciliation_keeps_the_values_of_one_row_together(spark):
     bank = spark.createDataFrame([], columns + ", bank_charge decimal(9,2)")
     row = pair_sides(lake, bank).first()
     assert (row.status, row.lake_bank, row.lake_amount) == ("missing_at_bank", "SBI", Decimal(100))
+
+
+def test_every_stratum_gives_its_share_of_the_audit_sample(spark):
+    sizes = {"S1": 1000, "S2": 151, "S3": 49}
+    rows = spark.createDataFrame([("f", i, s, None, Decimal(1)) for s, n in sizes.items() for i in range(n)],
+                                 "file_path string, line_no long, store_id string, partner_bank string, amount_paid decimal(9,2)")
+    for seed in (4, 17):
+        got = {r.store_id: r["count"] for r in audit_sample(rows, seed=seed).groupBy("store_id").count().collect()}
+        assert got == {"S1": 10, "S2": 2}
