@@ -8,15 +8,16 @@ one key. Pairs with more differences mostly meet, too. All are confirmed on the
 sets of shingles.
 
 Equal sets are grouped first and join as one. Under a key, documents are linked through
-one of them, so thousands of copies cost as many pairs as documents. Where that leaves
-documents of one key unconnected, those that can still overlap enough are paired.
+one of them, its hub, so thousands of copies cost as many pairs as documents. Where that
+leaves documents of one key unconnected, they are compared by what sets each apart from the
+hub: two of them can only be near copies when they share enough of these differences.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,8 +30,6 @@ CHUNKS, LENGTH = 10, 6
 #: Symbols in which candidates may differ before they are compared in full: at a similarity of
 #: 0.8, twelve of sixty are expected, and more than thirty in one pair out of a hundred million.
 DIFFERING = 30
-#: Documents that a rare shingle has at most.
-RARE = 5
 SKETCH = [T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.BinaryType()),
           T.StructField("signature", T.BinaryType())]
 
@@ -68,87 +67,64 @@ def alike(a: list[bytes], b: list[bytes]) -> list:
     return [pa.array((one != other).sum(axis=1).astype(np.int32))]
 
 
-class Candidates:
-    """Confirms pairs (``a``, ``b``) of documents, by signature first and then on the full sets."""
+def _signed_alike(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs (``id``, ``hub``) whose signatures differ in DIFFERING symbols at most."""
+    one = signed.select("id", F.col("signature").alias("one"))
+    other = signed.select(F.col("id").alias("hub"), F.col("signature").alias("other"))
+    return map_texts(pairs.join(one, "id").join(other, "hub"), [T.StructField("differing", T.IntegerType())],
+                     ["one", "other"], lambda: alike).where(F.col("differing") <= DIFFERING).select("id", "hub")
 
-    def __init__(self, signed: DataFrame, sets: DataFrame, percent: int):
-        self.signed, self.sets, self.percent = signed, sets, percent
 
-    def near(self, pairs: DataFrame) -> DataFrame:
-        """The pairs whose signatures differ in DIFFERING symbols at most, with ``differing``."""
-        one = self.signed.select(F.col("id").alias("a"), F.col("signature").alias("one"))
-        other = self.signed.select(F.col("id").alias("b"), F.col("signature").alias("other"))
-        return map_texts(pairs.join(one, "a").join(other, "b"), [T.StructField("differing", T.IntegerType())],
-                         ["one", "other"], lambda: alike).where(F.col("differing") <= DIFFERING).select("a", "b", "differing")
+def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Per pair (``id``, ``hub``): ``apart``, the shingles that only one of both has, ``weight`` and ``room``.
 
-    def confirmed(self, pairs: DataFrame) -> DataFrame:
-        one = self.sets.select(F.col("id").alias("a"), F.col("set").alias("one"))
-        other = self.sets.select(F.col("id").alias("b"), F.col("set").alias("other"))
-        both = pairs.select("a", "b").join(one, "a").join(other, "b").select(
-            "a", "b", F.size(F.array_intersect("one", "other")).alias("shared"), (F.size("one") + F.size("other")).alias("sizes"))
-        return both.where(100 * F.col("shared") >= self.percent * (F.col("sizes") - F.col("shared"))).select("a", "b")
-
-
-def _reach(sets: DataFrame, percent: int) -> DataFrame:
-    """``id``, ``n`` (its shingles), ``own`` (those no other document of ``sets`` has) and the sizes it can reach.
-
-    Shingles of its own are in no overlap. With m others, a document of n shingles only
-    reaches documents of ``low`` up to ``high`` = (100 + percent) / percent * m - n shingles.
-    Those that reach no size at all are near nothing and left out.
+    With d shingles of the hub missing and a added, weight is 100 d + percent a. The two are near
+    copies when it is no more than room, which is (100 - percent) times the size of the hub's set.
     """
-    own = (sets.select("id", F.explode("set").alias("shingle")).groupBy("shingle")
-           .agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1").groupBy("id").agg(F.count("*").alias("own")))
-    n = F.col("n")
-    return sets.select("id", F.size("set").alias("n")).join(own, "id", "left").select(
-        "id", "n", F.coalesce("own", F.lit(0)).alias("own"), F.ceil(n * percent / 100).alias("low")).withColumn(
-        "high", F.floor((100 + percent) * (n - F.col("own")) / percent - n)).where("low <= high")
+    of_hubs = sets.join(pairs.select(F.col("hub").alias("id")).distinct(), "id", "left_semi").select(
+        F.col("id").alias("hub"), F.col("set").alias("hub_set"))
+    return pairs.join(sets, "id").join(of_hubs, "hub").select(
+        "id", "hub", F.array_except("hub_set", "set").alias("missing"), F.array_except("set", "hub_set").alias("added"),
+        (F.size("hub_set") * (100 - percent)).alias("room")).select(
+        "id", "hub", F.concat("missing", "added").alias("apart"),
+        (100 * F.size("missing") + percent * F.size("added")).alias("weight"), "room")
 
 
-def _within_reach(a: str, b: str) -> Column:
-    return F.expr(f"{a}n between {b}low and {b}high and {b}n between {a}low and {a}high")
+def _near_hub(differences: DataFrame) -> DataFrame:
+    return differences.where("weight <= room").select(F.col("id").alias("a"), F.col("hub").alias("b"))
 
 
-def _unconnected(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """``shared`` with ``component``, and ``hub`` with its own, for keys whose documents are in several groups."""
-    placed = shared.drop("hub").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                       F.min(F.struct("own", "id", "n", "low", "high", "component")).alias("hub"))
-             .where("least <> most").select("key", "hub"))
-    return stored(placed.join(mixed, "key"), "near-mixed")
+def _beside_hubs(differences: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links between documents of one hub that are still in different groups.
 
-
-def _possible(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents of different groups that can overlap enough.
-
-    Shingles that only up to RARE of all these documents have are rare. Documents without a
-    common rare shingle overlap in the others at most; those under one key that are within
-    reach by them are paired. Pairs with common rare shingles are few: each is found by them,
-    and kept where their number and the other shingles suffice. So copies with many edits
-    are not paired with thousands of others.
+    Two documents that share s of their differences from the hub are near copies when
+    (100 + percent) s >= weight + weight - room. One of the two is not near the hub, as both would
+    be in its group otherwise, so each document has a least s for any such partner. Only
+    differences that several groups have can be shared. With the rarest first, two documents that
+    share s of them have a common one that is followed by s - 1 or more in both: only there are they
+    paired. The largest group of a difference is joined with the others, never with itself.
     """
-    members = placed.select("id", "component", "n").distinct()
-    shingles = members.select("id").join(sets, "id").select("id", F.explode("set").alias("shingle"))
-    few = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= RARE)
-    rare = stored(shingles.join(few, "shingle"), "near-rare")
-    members = members.join(rare.groupBy("id").agg(F.count("*").alias("rare")), "id", "left").withColumn(
-        "common", F.col("n") - F.coalesce("rare", F.lit(0))).drop("rare")
-
-    one, other = (members.select(*[F.col(c).alias(f"{c}_{x}") for c in members.columns]).withColumnRenamed(f"id_{x}", x) for x in "ab")
-    shared = rare.where("holders > 1").select("shingle", "id")
-    met = shared.toDF("shingle", "a").join(shared.toDF("shingle", "b"), "shingle").where("a < b").groupBy("a", "b").agg(F.count("*").alias("met"))
-    by_shingle = met.join(one, "a").join(other, "b").where("component_a <> component_b").where(
-        (100 + percent) * (F.least("common_a", "common_b") + F.col("met")) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
-
-    def step(size: Column) -> Column:
-        """Sizes in steps of a twentieth, to join only what is within reach."""
-        return F.floor(F.log(size.cast("double")) / F.log(F.lit(1.05)))
-    reach = members.select("id", F.floor((100 + percent) * F.col("common") / percent - F.col("n")).alias("high"))
-    placed = placed.drop("hub", "high").join(reach, "id").where("low <= high")
-    far = placed.withColumn("step", F.explode(F.sequence(step(F.col("low")), step(F.col("high")))))
-    by_key = placed.withColumn("step", step(F.col("n"))).alias("x").join(far.alias("y"), ["key", "step"]).where(
-        F.expr("x.component <> y.component") & _within_reach("x.", "y.")).select(
-        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-    return by_key.union(by_shingle).distinct()
+    placed = differences.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    least = F.expr(f"if(weight <= room, floor(weight / {100 + percent}) + 1, ceil((weight - room) / {100 + percent}))")
+    apart = placed.select("hub", "id", "component", "weight", "room", least.alias("least"), F.explode("apart").alias("shingle"))
+    several = (apart.groupBy("hub", "shingle", "component").agg(F.count("*").alias("n"))
+               .groupBy("hub", "shingle").agg(F.sum("n").alias("holders"), F.count("*").alias("components"),
+                                              F.max(F.struct("n", "component")).alias("largest"))
+               .where("components > 1").select("hub", "shingle", "holders", F.col("largest.component").alias("largest")))
+    own = Window.partitionBy("hub", "id")
+    first = stored(apart.join(several, ["hub", "shingle"])
+                   .withColumn("place", F.row_number().over(own.orderBy("holders", "shingle")))
+                   .withColumn("left", F.count("*").over(own) - F.col("place") + 1)
+                   .where("left >= least").drop("least", "holders", "place"), "near-differences")
+    pairs = first.where("component <> largest").alias("x").join(first.alias("y"), ["hub", "shingle"]).where(
+        F.expr(f"x.component <> y.component and {100 + percent} * least(x.left, y.left) >= x.weight + y.weight - x.room")).select(
+        "hub", F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+    one, other = (differences.select("hub", F.col("id").alias(x), F.col("apart").alias(f"apart_{x}"),
+                                     F.col("weight").alias(f"weight_{x}"), "room").drop(*["room"] * (x == "b")) for x in "ab")
+    shared = F.size(F.array_intersect("apart_a", "apart_b"))
+    return pairs.join(one, ["hub", "a"]).join(other, ["hub", "b"]).where(
+        (100 + percent) * shared >= F.col("weight_a") + F.col("weight_b") - F.col("room")).select("a", "b")
 
 
 def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -167,32 +143,32 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
                     .select(F.col("doc_id").alias("id"), "signature").dropDuplicates(["id"]), "near-signatures")
     keys = map_texts(signed, [T.StructField("keys", T.ArrayType(T.LongType()))], ["signature"], lambda: chunk_keys
                      ).select("id", F.explode("keys").alias("key"))
-    met = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    met = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     met = stored(keys.join(met, "key"), "near-keys")
+    # A key's hub is its document that meets most others: these were mostly edited from it.
+    meetings = met.groupBy("id").agg(F.sum("n").alias("meetings"))
+    hubs = met.join(meetings, "id").groupBy("key").agg(F.max(F.struct("meetings", (-F.col("id")).alias("hub"))).alias("most")).select(
+        "key", (-F.col("most.hub")).alias("hub"))
+    shared = stored(met.select("id", "key").join(hubs, "key"), "near-hubs")
 
     wanted = met.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(map_texts(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]),
                             [T.StructField("set", T.ArrayType(T.LongType()))], ["text"], lambda: lambda t: shingle_sets(t, size))
                   .select(F.col("doc_id").alias("id"), "set"), "near-sets")
-    candidates = Candidates(signed, sets, percent)
-
-    shared = met.join(_reach(sets, percent), "id")
-    # A key's hub is its document with the fewest shingles of its own: the others were mostly edited from it.
-    hubs = shared.groupBy("key").agg(F.min(F.struct("own", "id", "n", "low", "high")).alias("hub"))
-    shared = stored(shared.join(hubs, "key"), "near-reach")
 
     # Each document with the hub of most of its keys, which is mostly the nearest.
-    most = (shared.where(F.expr("id <> hub.id") & _within_reach("", "hub.")).groupBy("id", "hub.id").agg(F.count("*").alias("n"))
-            .toDF("id", "hub", "n").groupBy("id").agg(F.max(F.struct("n", (-F.col("hub")).alias("hub"))).alias("best")))
-    links = stored(candidates.confirmed(candidates.near(most.select(F.col("id").alias("a"), (-F.col("best.hub")).alias("b")))), "near-links")
-    # Where that leaves documents of one key unconnected, with the hub of that key.
-    rows = _unconnected(shared, components(links))
-    pairs = rows.where(F.expr("component <> hub.component") & _within_reach("", "hub.")).select(
-        F.col("id").alias("a"), F.col("hub.id").alias("b")).distinct()
-    links = links.union(stored(candidates.confirmed(candidates.near(pairs)), "near-links"))
-    # Where it still does, with all others within reach.
-    pairs = _possible(_unconnected(shared, components(links)), sets, percent)
-    groups = components(links.union(stored(candidates.confirmed(candidates.near(pairs)), "near-links")))
+    best = (shared.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("n"))
+            .groupBy("id").agg(F.max(F.struct("n", (-F.col("hub")).alias("hub"))).alias("best"))
+            .select("id", (-F.col("best.hub")).alias("hub")))
+    links = stored(_near_hub(_differences(_signed_alike(best, signed), sets, percent)), "near-links")
+
+    # Where that leaves documents of one key unconnected, with the hub of that key and by their differences from it.
+    placed = shared.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    apart = stored(_differences(shared.join(mixed.select("key"), "key", "left_semi").select("id", "hub").distinct(), sets, percent),
+                   "near-apart")
+    links = links.union(_near_hub(apart))
+    groups = components(links.union(stored(_beside_hubs(apart, components(links), percent), "near-links")))
 
     of_class = classes.join(groups, "id", "left").select("n_shingles", "set_key", F.coalesce("component", "id").alias("component"))
     return sketches.join(of_class, ["n_shingles", "set_key"], "left").select(
