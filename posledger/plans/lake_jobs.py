@@ -7,6 +7,9 @@ a layer -- write below a fresh folder of the session's shared folder (or the
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,12 +73,18 @@ def bronze_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 LAKE_QUARANTINE_SCHEMA = "file_path STRING, line_no BIGINT, reason STRING, record STRING, run_date DATE"
 
 
+def days_named(lines: DataFrame) -> set[date | None]:
+    """The run dates in the names of the lake files that ``lines`` come from."""
+    named = date_in_name(F.col("file_path"), "RAW_POS_DATALAKE_", ".TXT")
+    return {r[0] for r in lines.select(named).distinct().collect()}
+
+
 def write_lake_quarantine(lines: DataFrame, layout: list[cb.LayoutField], path: str) -> None:
     """Write the lake lines the bronze load rejects, with file, line and reason,
-    per run date (from the file name), replacing only the days present."""
+    per run date (from the file name), replacing only the days of these files."""
     rejects = lake_rejects(lines, layout).withColumn(
         "run_date", date_in_name(F.col("file_path"), "RAW_POS_DATALAKE_", ".TXT"))
-    write_days(rejects, path)
+    write_days(rejects, path, days=days_named(lines))
 
 
 def lake_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -88,9 +97,9 @@ def lake_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def run_bronze(spark: SparkSession, lines: DataFrame, layout: list[cb.LayoutField], out_dir: str) -> DataFrame:
     """Load lake lines into bronze and quarantine, per run date, replacing only those days.
 
-    Returns the bronze table as written.
+    A day whose files have no valid line any more ends up empty. Returns the bronze table as written.
     """
-    write_days(bronze_rows(lines, layout), f"{out_dir}/bronze")
+    write_days(bronze_rows(lines, layout), f"{out_dir}/bronze", days=days_named(lines))
     write_lake_quarantine(lines, layout, f"{out_dir}/lake_quarantine")
     return spark.read.schema(BRONZE_SCHEMA).parquet(f"{out_dir}/bronze")
 
@@ -122,16 +131,20 @@ def trim_text(spark: SparkSession, tables_dir: str) -> DataFrame:
         "txn_status")
 
 
-def run_silver(spark: SparkSession, bronze: DataFrame, out_dir: str) -> DataFrame:
-    """Write silver per run date, keeping all other days; return silver as written."""
-    write_days(silver_rows(bronze), f"{out_dir}/silver")
+def run_silver(spark: SparkSession, bronze: DataFrame, out_dir: str,
+               days: Collection[date | None] = ()) -> DataFrame:
+    """Write silver per run date, keeping all other days; return silver as written.
+
+    Days of ``days`` that ``bronze`` lacks end up empty.
+    """
+    write_days(silver_rows(bronze), f"{out_dir}/silver", days=days)
     return spark.read.schema(SILVER_SCHEMA).parquet(f"{out_dir}/silver")
 
 
 def silver_transform(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean and enrich every bronze row into the silver table."""
     out_dir = out_dir or new_work_dir(spark, "silver")
-    return run_silver(spark, bronze_table(spark, tables_dir), out_dir).select(
+    return run_silver(spark, bronze_table(spark, tables_dir), out_dir, days_named(lake_lines(spark, tables_dir))).select(
         *[f.split(" ")[0] for f in SILVER_SCHEMA.split(", ")])
 
 

@@ -17,7 +17,7 @@ from posledger.operators.settlement import settle
 from posledger.plans.common import copybooks, feed_lines
 from posledger.plans.lake_jobs import SILVER_SCHEMA, run_gold
 from posledger.plans.settlement_jobs import _day, lines_of_day, run_settlement
-from posledger.session import new_work_dir, path_exists, shared_dir
+from posledger.session import new_work_dir
 from posledger.sinks.extracts import read_extract
 from posledger.sinks.layers import write_days
 from posledger.sinks.settled_table import merge_deliveries, settled_table
@@ -100,8 +100,8 @@ def run_daily_close(spark: SparkSession, lines: DataFrame, copybook_rows: DataFr
     silver = silver_rows(bronze).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         silver.count()
-        write_days(bronze, f"{out_dir}/bronze")
-        write_days(silver, f"{out_dir}/silver")
+        write_days(bronze, f"{out_dir}/bronze", days=[day])
+        write_days(silver, f"{out_dir}/silver", days=[day])
     finally:
         silver.unpersist()
         bronze.unpersist()
@@ -124,63 +124,40 @@ def daily_close(spark: SparkSession, tables_dir: str, run_date: date | str = CLO
 
 # --- merging one day into store-day sales -------------------------------------
 
-STORE_DAY_SCHEMA = ("store_id STRING, txns BIGINT, total_amount DECIMAL(19,2), total_bank_payable DECIMAL(19,2), "
-                    "total_customer_payable DECIMAL(19,2), runs ARRAY<DATE>, txn_date DATE")
+STORE_DAY_SCHEMA = ("txn_date DATE, store_id STRING, txns BIGINT, total_amount DECIMAL(19,2), "
+                    "total_bank_payable DECIMAL(19,2), total_customer_payable DECIMAL(19,2), run_date DATE")
+STORE_DAY_SUMS = ["total_amount", "total_bank_payable", "total_customer_payable"]
 
 
 def store_day_contributions(tx: DataFrame) -> DataFrame:
-    """Store-day totals of settled transactions with the run dates they came from."""
-    return tx.groupBy(F.to_date("txn_timestamp").alias("txn_date"), "store_id").agg(
+    """What each run date adds to the sales of each transaction date and store."""
+    return tx.groupBy(F.to_date("txn_timestamp").alias("txn_date"), "store_id", "run_date").agg(
         F.count(F.lit(1)).alias("txns"),
         F.sum("amount_paid").cast("decimal(19,2)").alias("total_amount"),
         F.sum("bank_payable").cast("decimal(19,2)").alias("total_bank_payable"),
-        F.sum("customer_payable").cast("decimal(19,2)").alias("total_customer_payable"),
-        F.array_sort(F.collect_set("run_date")).alias("runs"),
-    )
+        F.sum("customer_payable").cast("decimal(19,2)").alias("total_customer_payable"))
 
 
 def build_store_day_sales(tx: DataFrame, path: str) -> None:
-    """Write the store-day sales table (partitioned by txn_date) from scratch."""
-    write_days(store_day_contributions(tx), path, partition="txn_date")
+    """Write the store-day sales table (one partition per run date) from scratch."""
+    write_days(store_day_contributions(tx), path, replace_all=True)
 
 
-def merge_run_into_store_days(spark: SparkSession, path: str, run_tx: DataFrame, run_date: date) -> None:
-    """Add one run date's transactions into the stored store-day table.
+def merge_run_into_store_days(path: str, run_tx: DataFrame, run_date: date) -> None:
+    """Merge one run date's transactions into the stored store-day table.
 
-    Matching (txn_date, store_id) rows are increased and new ones inserted;
-    only the txn_date partitions the run touches are rewritten. Each row keeps
-    the run dates merged into it, so merging the same run date again changes
-    nothing.
+    Only what this run date adds is written, in place of what it added before: merging
+    it again changes nothing, and merging it after a correction leaves the corrected sales.
     """
-    shared_dir(spark)
-    add = store_day_contributions(run_tx.where(F.col("run_date") == F.lit(run_date))).checkpoint(eager=True)
-    # The transaction dates one run date carries: its own and the late days before it.
-    days = [r["txn_date"] for r in add.select("txn_date").distinct().collect() if r["txn_date"] is not None]
-    stored = spark.read.schema(STORE_DAY_SCHEMA).parquet(path) if path_exists(spark, path) else \
-        spark.createDataFrame([], STORE_DAY_SCHEMA)
-    touched = stored.where(F.col("txn_date").isin(days)).alias("s")
-    add = add.alias("a")
-    joined = touched.join(add, (F.col("s.txn_date") == F.col("a.txn_date"))
-                          & F.col("s.store_id").eqNullSafe(F.col("a.store_id")), "full_outer")
-    applied = F.coalesce(F.array_contains(F.col("s.runs"), F.lit(run_date)), F.lit(False))
-    take = F.col("a.txn_date").isNotNull() & ~applied
-
-    def plus(c: str, zero=F.lit(0)):
-        return F.coalesce(F.col(f"s.{c}"), zero) + F.when(take, F.coalesce(F.col(f"a.{c}"), zero)).otherwise(zero)
-
-    merged = joined.select(
-        F.coalesce(F.col("s.store_id"), F.col("a.store_id")).alias("store_id"),
-        plus("txns").cast("bigint").alias("txns"),
-        plus("total_amount").cast("decimal(19,2)").alias("total_amount"),
-        plus("total_bank_payable").cast("decimal(19,2)").alias("total_bank_payable"),
-        plus("total_customer_payable").cast("decimal(19,2)").alias("total_customer_payable"),
-        F.when(take, F.array_sort(F.array_union(F.coalesce(F.col("s.runs"), F.array().cast("array<date>")),
-                                                F.array(F.lit(run_date)))))
-         .otherwise(F.col("s.runs")).alias("runs"),
-        F.coalesce(F.col("s.txn_date"), F.col("a.txn_date")).alias("txn_date"),
-    )
-    staged = merged.checkpoint(eager=True)
-    write_days(staged, path, partition="txn_date")
+    add = store_day_contributions(run_tx.where(F.col("run_date") == F.lit(run_date)))
+    write_days(add, path, days=[run_date])
+
+
+def store_day_sales(spark: SparkSession, path: str) -> DataFrame:
+    """Sales per transaction date and store, over all run dates merged so far."""
+    return spark.read.schema(STORE_DAY_SCHEMA).parquet(path).groupBy("txn_date", "store_id").agg(
+        F.sum("txns").cast("bigint").alias("txns"),
+        *[F.sum(c).cast("decimal(19,2)").alias(c) for c in STORE_DAY_SUMS])
 
 
 def daily_sales_merge(spark: SparkSession, tables_dir: str, run_date: date | str = MERGE_DAY,
@@ -190,9 +167,8 @@ def daily_sales_merge(spark: SparkSession, tables_dir: str, run_date: date | str
     path = table_path or f"{new_work_dir(spark, 'store-days')}/store_day_sales"
     tx = settle(feed_transactions(feed_lines(spark, tables_dir)))
     build_store_day_sales(tx.where(F.col("run_date") != F.lit(day)), path)
-    merge_run_into_store_days(spark, path, tx, day)
-    return spark.read.schema(STORE_DAY_SCHEMA).parquet(path).select(
-        "txn_date", "store_id", "txns", "total_amount", "total_bank_payable", "total_customer_payable")
+    merge_run_into_store_days(path, tx, day)
+    return store_day_sales(spark, path)
 
 
 __all__ = ["feed_redelivery_upsert", "daily_close", "daily_sales_merge", "run_redelivery_upsert",

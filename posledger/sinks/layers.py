@@ -7,19 +7,22 @@ leaves every other day as it was.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posledger.session import new_work_dir
+from posledger.session import new_work_dir, path_exists
 
 
 def write_days(df: DataFrame, path: str, fmt: str = "parquet", partition: str = "run_date",
-               options: dict[str, str] | None = None, replace_all: bool = False) -> None:
-    """Write a day-partitioned table, replacing only the days present in ``df``.
+               options: dict[str, str] | None = None, replace_all: bool = False,
+               days: Collection[date | None] = ()) -> None:
+    """Write a day-partitioned table, replacing only the days present in ``df`` and those of ``days``.
 
-    With ``replace_all`` the days that ``df`` lacks are replaced, too: nothing of them stays.
+    Stored days of ``days`` for which ``df`` has no rows end up empty. With ``replace_all``
+    every day that ``df`` lacks is replaced: nothing of them stays.
 
     The ``rebalance`` hint hash-partitions rows by the day and lets adaptive
     execution split a day larger than the advisory partition size over several
@@ -27,6 +30,9 @@ def write_days(df: DataFrame, path: str, fmt: str = "parquet", partition: str =
     no day goes to one task, and unlike range partitioning no extra sampling
     pass over the input is needed.
     """
+    emptied = _stored_days(df.sparkSession, path, fmt, partition) & set(days) if days else set()
+    if emptied:
+        emptied -= _days_of(df, partition)
     (df.hint("rebalance", partition)
        .write.format(fmt)
        .options(**(options or {}))
@@ -34,6 +40,21 @@ def write_days(df: DataFrame, path: str, fmt: str = "parquet", partition: str =
        .mode("overwrite")
        .partitionBy(partition)
        .save(path))
+    for day in emptied:
+        folder = "__HIVE_DEFAULT_PARTITION__" if day is None else f"{day:%Y-%m-%d}"
+        df.drop(partition).limit(0).write.format(fmt).options(**(options or {})).mode("overwrite").save(
+            f"{path}/{partition}={folder}")
+
+
+def _days_of(df: DataFrame, partition: str) -> set[date | None]:
+    """The calendar days of a table."""
+    return {r[0] for r in df.select(F.col(partition).cast("date")).distinct().collect()}
+
+
+def _stored_days(spark: SparkSession, path: str, fmt: str, partition: str) -> set[date | None]:
+    if not path_exists(spark, path):
+        return set()
+    return _days_of(spark.read.schema(f"{partition} DATE").format(fmt).load(path), partition)
 
 
 # CSV options that keep text padding exactly as it is.

@@ -1,5 +1,8 @@
 """The settled-transactions table: one row per valid line of each file's latest delivery.
 
+Each file also has a row of its own, without a line or an amount, that names its latest
+delivery: a delivery without valid lines empties the file, and no older one can return.
+
 The table is Parquet partitioned by ``run_date``. :func:`merge_deliveries`
 merges a batch of feed deliveries into it as an upsert by (store, run date,
 line): a delivery newer than the one stored for its file replaces that file's
@@ -81,7 +84,7 @@ def merge_deliveries(spark: SparkSession, table_path: str, batch_lines: DataFram
              .where(F.col("s.delivery_id").isNull()
                     | (F.struct("i.arrived_at", "i.delivery_id") > F.struct("s.arrived_at", "s.delivery_id")))
              .select(F.col("i.file_path").alias("file_path"), F.col("i.delivery_id").alias("delivery_id"),
-                     F.col("i.run_date").alias("run_date")))
+                     F.col("i.arrived_at").alias("arrived_at"), F.col("i.run_date").alias("run_date")))
     winners = newer.checkpoint(eager=True)
     replaced = winners.count()
     if replaced == 0:
@@ -90,7 +93,9 @@ def merge_deliveries(spark: SparkSession, table_path: str, batch_lines: DataFram
     touched = winners.select("run_date").distinct()
     kept = (stored.join(touched, stored.run_date.eqNullSafe(touched.run_date), "left_semi")
             .join(winners.select("file_path"), "file_path", "left_anti"))
-    new_days = kept.select(*SETTLED_COLUMNS).unionByName(fresh.select(*SETTLED_COLUMNS))
+    files = winners.withColumn("store_id", parent_folder(F.col("file_path")))
+    new_days = (kept.select(*SETTLED_COLUMNS).unionByName(fresh.select(*SETTLED_COLUMNS))
+                .unionByName(files, allowMissingColumns=True))
     # Materialise the new content of the touched days before their files are replaced.
     staged = new_days.checkpoint(eager=True)
     write_days(staged, table_path)
@@ -99,7 +104,7 @@ def merge_deliveries(spark: SparkSession, table_path: str, batch_lines: DataFram
 
 def settled_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The stored table in its published columns."""
-    return read_settled(spark, table_path).select(*PUBLISHED_COLUMNS)
+    return read_settled(spark, table_path).where("amount_paid IS NOT NULL").select(*PUBLISHED_COLUMNS)
 
 
 __all__ = ["merge_deliveries", "read_settled", "settled_table", "newest_per_file", "settled_rows",

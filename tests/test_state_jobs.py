@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feed_rows import FEED_SCHEMA, delivery, feed_path, feed_record
 from posledger.operators.settlement import settle
 from posledger.plans.common import feed_lines
-from posledger.plans.state_jobs import build_store_day_sales, merge_run_into_store_days, STORE_DAY_SCHEMA
+from posledger.plans.state_jobs import build_store_day_sales, merge_run_into_store_days, run_daily_close, store_day_sales
 from posledger.sinks.settled_table import merge_deliveries, settled_table
 from posledger.sources.feed import feed_transactions
 
@@ -25,15 +25,14 @@ def test_merging_the_same_run_date_twice_does_not_double_it(spark, tiny, work_di
     tx = settle(feed_transactions(feed_lines(spark, tiny)))
     path = f"{work_dir}/store_days"
     build_store_day_sales(tx.where(F.col("run_date") != F.lit(day)), path)
-    merge_run_into_store_days(spark, path, tx, day)
-    cols = ["txn_date", "store_id", "txns", "total_amount", "total_bank_payable", "total_customer_payable"]
-    once = rows_of(spark.read.schema(STORE_DAY_SCHEMA).parquet(path).select(*cols))
-    merge_run_into_store_days(spark, path, tx, day)
-    twice = rows_of(spark.read.schema(STORE_DAY_SCHEMA).parquet(path).select(*cols))
+    merge_run_into_store_days(path, tx, day)
+    once = rows_of(store_day_sales(spark, path))
+    merge_run_into_store_days(path, tx, day)
+    twice = rows_of(store_day_sales(spark, path))
     assert once == twice
     full = f"{work_dir}/store_days_full"
     build_store_day_sales(tx, full)
-    assert once == rows_of(spark.read.schema(STORE_DAY_SCHEMA).parquet(full).select(*cols))
+    assert once == rows_of(store_day_sales(spark, full))
 
 
 def test_reapplying_or_replaying_an_older_delivery_changes_nothing(spark, work_dir):
@@ -56,7 +55,6 @@ def test_daily_close_with_a_bad_lake_layout_fails_before_writing(spark, tiny, wo
 
     import pytest
     from posledger.plans.common import copybooks
-    from posledger.plans.state_jobs import run_daily_close
 
     # The lake layout with one field made a character wider than the records.
     bad = copybooks(spark, tiny).withColumn(
@@ -99,3 +97,33 @@ def test_a_file_without_a_date_in_its_name_is_still_replaced(spark, work_dir):
         delivery(path, 2, T0 + dt.timedelta(days=1), [feed_record(txn="TXN000003")]), FEED_SCHEMA))
     rows = settled_table(spark, table).collect()
     assert [(r["run_date"], r["delivery_id"], r["txn_id"]) for r in rows] == [(None, 2, "TXN000003")]
+
+
+def test_merging_a_corrected_run_date_replaces_what_it_added(spark, work_dir):
+    path, day = feed_path("STR001", "20260105"), dt.date(2026, 1, 5)
+    for amount in ("000100.00", "000900.00"):
+        lines = delivery(path, 1, T0, [feed_record(txn="TXN000001", amount=amount)])
+        merge_run_into_store_days(f"{work_dir}/sales", settle(feed_transactions(spark.createDataFrame(lines, FEED_SCHEMA))), day)
+    assert [(r.txns, str(r.total_amount)) for r in store_day_sales(spark, f"{work_dir}/sales").collect()] == [(1, "900.00")]
+
+
+def test_a_delivery_without_valid_lines_empties_its_file_for_good(spark, work_dir):
+    path, table = feed_path("STR001", "20260105"), f"{work_dir}/settled"
+    other = delivery(feed_path("STR002", "20260105"), 9, T0, [feed_record(txn="TXN000009")])
+    first = delivery(path, 1, T0, [feed_record(txn="TXN000001")])
+    late = delivery(path, 2, T0 + dt.timedelta(days=1), [feed_record(txn="TXN000002")])
+    blank = delivery(path, 3, T0 + dt.timedelta(days=2), [" " * 120])
+    for lines, replaced in ((other, 1), (first, 1), (blank, 1), (late, 0)):
+        assert merge_deliveries(spark, table, spark.createDataFrame(lines, FEED_SCHEMA)) == replaced
+    assert [r.txn_id for r in settled_table(spark, table).collect()] == ["TXN000009"]
+
+
+def test_closing_a_day_again_without_valid_lines_leaves_nothing_of_it(spark, tiny, work_dir):
+    from posledger.plans.common import copybooks
+
+    path = feed_path("STR001", "20260105")
+    good = delivery(path, 1, T0, [feed_record(txn="TXN000001")])
+    blank = delivery(path, 2, T0 + dt.timedelta(days=1), [" " * 120])
+    counts = [run_daily_close(spark, spark.createDataFrame(lines, FEED_SCHEMA), copybooks(spark, tiny), f"{work_dir}/close",
+                              "2026-01-05").count() for lines in (good, good + blank)]
+    assert counts[0] > 0 and counts[1] == 0
