@@ -6,10 +6,13 @@ half of all pages costs no more than any other. Where the estimate comes near th
 threshold, within the sketch's error, the line's sites are counted exactly.
 
 Lines are compared without the white space around them. Lines under ``LEAST_CHARS``
-characters are never boilerplate, as they recur by chance. A NULL source is a site of its own. Documents whose text consists mostly
-of such lines are copies rather than pages with boilerplate, and stay as they are:
-removing lines there would wipe out every copy, and choosing one of them is the work of
-near-duplicate removal. NULL and empty texts come back as they were.
+characters are never boilerplate, as they recur by chance. A NULL source is a site of its own.
+
+Documents that consist mostly of such lines are copies, or short pages between a header and
+a footer. They lose the lines that spread over as many sites without such documents. What
+spreads by copies alone stays: removing it would wipe out every copy, and choosing one of
+them is the work of near-duplicate removal. A text of which nothing would be left stays whole for the same
+reason. NULL and empty texts come back as they were.
 """
 
 from __future__ import annotations
@@ -17,22 +20,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from posledger.llm.storage import stored
+
 #: Distinct sites from which on a line is boilerplate.
 SITES = 8
 LEAST_CHARS = 20
 #: Sketches have 2**LG_K registers; estimates within NEAR of the threshold are counted exactly.
 LG_K, NEAR = 10, 0.25
-#: Share of a document's characters that boilerplate may take; above it the document is a copy.
+#: Share of a document's characters that boilerplate may take; above it the document may be a copy.
 MOST = 0.5
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that is long enough: its document, position, length, site and hash."""
+    """Every line that is long enough: its document and that one's length, position, length, site and hash."""
     return (docs.where("length(text) > 0")
-            .select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce(F.xxhash64("source"), F.lit(0)).alias("site"),
+            .select("doc_id", F.xxhash64("text").alias("text_key"), F.length("text").alias("size"),
+                    F.coalesce(F.xxhash64("source"), F.lit(0)).alias("site"),
                     F.posexplode(F.split("text", "\n")).alias("at", "line"))
             .where(F.length(F.trim("line")) >= LEAST_CHARS)
-            .select("doc_id", "text_key", "site", "at", F.length("line").alias("chars"),
+            .select("doc_id", "text_key", "size", "site", "at", F.length("line").alias("chars"),
                     F.xxhash64(F.trim("line")).alias("line_key")))
 
 
@@ -50,19 +56,37 @@ def boilerplate(docs: DataFrame, sites: int = SITES) -> DataFrame:
     return spread.where(F.col("estimate") > high).select("line_key").union(exact)
 
 
+def _cuts(docs: DataFrame, sites: int, most: float) -> DataFrame:
+    """Per document (``doc_id``, ``text_key``) the positions ``cut`` of the lines to remove, and whether it is ``mostly`` boilerplate."""
+    found = (_lines(docs).join(boilerplate(docs, sites), "line_key", "left_semi")
+             .groupBy("doc_id", "text_key", "size").agg(F.collect_set(F.struct("at", "chars", "line_key")).alias("found"),
+                                                            F.collect_set("site").alias("sites")))
+    places = F.array_distinct(F.transform("found", lambda f: F.struct(f["at"], f["chars"])))
+    chars = F.aggregate(places, F.lit(0), lambda total, p: total + p["chars"])
+    found = stored(found.select("doc_id", "text_key", "found", "sites", (chars > most * F.col("size")).alias("mostly")), "boilerplate")
+    on_pages = (found.where("not mostly").select("found", F.explode("sites").alias("site"))
+                .select("site", F.explode("found.line_key").alias("line_key")).distinct()
+                .groupBy("line_key").count().where(F.col("count") >= sites).select("line_key"))
+    shared = (found.where("mostly").select("doc_id", "text_key", F.inline("found")).join(on_pages, "line_key", "left_semi")
+              .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set("at")).alias("cut")))
+    return found.where("not mostly").select("doc_id", "text_key", F.array_sort(F.array_distinct("found.at")).alias("cut"), "mostly").union(
+        shared.select("*", F.lit(True)))
+
+
 def remove_boilerplate(docs: DataFrame, sites: int = SITES, most: float = MOST) -> DataFrame:
     """``docs`` (``doc_id``, ``text``, ``source`` and any others) without boilerplate lines.
 
     ``text`` loses the lines and the column ``removed_lines`` (long) counts them.
     Repeated rows get the same result each.
     """
-    found = (_lines(docs).join(boilerplate(docs, sites), "line_key", "left_semi")
-             .groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("at", "chars"))).alias("cut")))
+    found = _cuts(docs, sites, most)
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"))
     joined = rows.join(found, F.col("id").eqNullSafe(found.doc_id) & (F.col("key") == found.text_key), "left")
-    chars = F.aggregate("cut", F.lit(0), lambda total, c: total + c.chars)
-    cut = F.when(chars <= most * F.length("row.text"), F.col("cut.at"))
-    joined = joined.select("row", cut.alias("cut"), F.split("row.text", "\n").alias("lines"))
+    lines = F.split("row.text", "\n")
+    # Lines with text that would be left.
+    left = F.size(F.filter(lines, lambda line, at: (F.length(F.trim(line)) > 0) & ~F.array_contains("cut", at)))
+    cut = F.when(~F.col("mostly") | (left > 0), F.col("cut"))
+    joined = joined.select("row", cut.alias("cut"), lines.alias("lines"))
     # The lines between one cut and the next, from before the first to behind the last.
     between = F.expr("""flatten(transform(sequence(0, size(cut)), i ->
         slice(lines, if(i = 0, 0, cut[i - 1] + 1) + 1,
