@@ -5,8 +5,10 @@ it. A HyperLogLog sketch per line estimates it; sketches merge map-side, so a li
 half of all pages costs no more than any other. Where the estimate comes near the
 threshold, within the sketch's error, the line's sites are counted exactly.
 
-Lines are compared without the white space around them. Lines under ``LEAST_CHARS``
-characters are never boilerplate, as they recur by chance. A NULL source is a site of its own.
+Lines are compared without the white space around them; those of white space alone are no
+lines here. Lines under ``LEAST_CHARS`` characters recur by chance, so they are counted
+together with the line before or behind them, or with the start or end of the text. A NULL
+source is a site of its own.
 
 Documents that consist mostly of such lines are copies, or short pages between a header and
 a footer. They lose the lines that spread over as many sites without such documents. What
@@ -17,13 +19,14 @@ reason. NULL and empty texts come back as they were.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from posledger.llm.storage import stored
 
 #: Distinct sites from which on a line is boilerplate.
 SITES = 8
+#: Characters from which on a line is counted by itself.
 LEAST_CHARS = 20
 #: Sketches have 2**LG_K registers; estimates within NEAR of the threshold are counted exactly.
 LG_K, NEAR = 10, 0.25
@@ -31,19 +34,34 @@ LG_K, NEAR = 10, 0.25
 MOST = 0.5
 
 
+def _trimmed(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\r\f\v"))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that is long enough: its document and that one's length, position, length, site and hash."""
+    """Every line with text: its document and that one's length, position, length, site and hash.
+
+    Short lines have two rows, one hash with each neighbour.
+    """
+    split = F.transform(F.split("text", "\n"), lambda line, at: F.struct(
+        at.alias("at"), F.length(line).alias("chars"), F.length(_trimmed(line)).alias("filled"), F.xxhash64(_trimmed(line)).alias("key")))
+    edge = F.array(F.lit(0).cast("long"))
+    keys = F.when(F.col("line.filled") >= LEAST_CHARS, F.array("line.key")).otherwise(F.array(
+        F.xxhash64(F.lit("behind"), "before", "line.key"), F.xxhash64(F.lit("before"), "line.key", "behind")))
     return (docs.where("length(text) > 0")
             .select("doc_id", F.xxhash64("text").alias("text_key"), F.length("text").alias("size"),
                     F.coalesce(F.xxhash64("source"), F.lit(0)).alias("site"),
-                    F.posexplode(F.split("text", "\n")).alias("at", "line"))
-            .where(F.length(F.trim("line")) >= LEAST_CHARS)
-            .select("doc_id", "text_key", "size", "site", "at", F.length("line").alias("chars"),
-                    F.xxhash64(F.trim("line")).alias("line_key")))
+                    F.filter(split, lambda line: line["filled"] > 0).alias("lines"))
+            .select("doc_id", "text_key", "size", "site", F.explode(F.arrays_zip(
+                F.col("lines").alias("line"), F.concat(edge, F.slice("lines.key", 1, F.greatest(F.size("lines") - 1, F.lit(0)))).alias("before"),
+                F.concat(F.slice("lines.key", 2, F.size("lines")), edge).alias("behind"))).alias("near"))
+            .where("near.line is not null")
+            .select("doc_id", "text_key", "size", "site", "near.*")
+            .select("doc_id", "text_key", "size", "site", "line.at", "line.chars", F.explode(keys).alias("line_key")))
 
 
 def boilerplate(docs: DataFrame, sites: int = SITES) -> DataFrame:
-    """``line_key``, a hash, of each line found on at least ``sites`` distinct sites."""
+    """``line_key``, a hash, of each line, or short line and neighbour, found on at least ``sites`` distinct sites."""
     lines = _lines(docs).select("line_key", "site")
     # A line can't be on more sites than it has occurrences; most lines end here.
     frequent = lines.groupBy("line_key").count().where(F.col("count") >= sites).select("line_key")
@@ -84,7 +102,7 @@ def remove_boilerplate(docs: DataFrame, sites: int = SITES, most: float = MOST)
     joined = rows.join(found, F.col("id").eqNullSafe(found.doc_id) & (F.col("key") == found.text_key), "left")
     lines = F.split("row.text", "\n")
     # Lines with text that would be left.
-    left = F.size(F.filter(lines, lambda line, at: (F.length(F.trim(line)) > 0) & ~F.array_contains("cut", at)))
+    left = F.size(F.filter(lines, lambda line, at: (F.length(_trimmed(line)) > 0) & ~F.array_contains("cut", at)))
     cut = F.when(~F.col("mostly") | (left > 0), F.col("cut"))
     joined = joined.select("row", cut.alias("cut"), lines.alias("lines"))
     # The lines between one cut and the next, from before the first to behind the last.
