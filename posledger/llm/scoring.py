@@ -2,9 +2,11 @@
 
 Texts are taken in lower case (A-Z) as words and one end each. The base score comes from
 exact word counts over all training documents, with one added to every count. The
-attention model reads the same words as subword ids: its piece counts cover all training
-documents, too, while its few thousand weights are fitted to a bounded sample of them
-(SAMPLE texts, SAMPLE_CHARS of each).
+attention model reads the same words as subword ids. Its piece counts cover all training
+documents, and its few thousand weights are fitted to the whole text of each: the texts
+are dealt into shards of about SHARD pieces and over ROUNDS rounds. In a round, every shard
+fits a model of its own to its texts, starting from the average of the round before. Texts
+are dealt by hashes and averages are exact sums, so scores do not depend on the cluster.
 
 Words with at least one in SHARE of all occurrences, of which there can be SHARE at most,
 are looked up within each task. The others are joined with the table of counts, where
@@ -25,13 +27,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from posledger.llm.attention import Attention, classes_of, in_blocks, train
-from posledger.llm.batches import map_texts
+from posledger.llm.attention import Attention, Blocks, classes_of, in_blocks, in_parts, train
+from posledger.llm.batches import map_texts, slices
 from posledger.llm.pieces import Encoder
 from posledger.llm.storage import stored
 
 SHARE, LONGEST = 300_000, 64
-SAMPLE, SAMPLE_CHARS = 500, 4000
+SHARD, ROUNDS, RATE = 2_000_000, 4, 0.01
+#: Pieces a model is fitted to at least; a smaller corpus is gone through several times.
+LEAST = 1_200_000
+#: Parameters are added up as whole numbers of 1 / UNIT.
+UNIT = 2**24
 #: Distinct words a task counts before it passes them on.
 COUNTED = 500_000
 #: Blocks scored at once, so that they stay in the processor's cache.
@@ -79,85 +85,120 @@ def count_pieces(words: DataFrame, model: bytes) -> np.ndarray:
     return counts
 
 
-class PieceModel(NamedTuple):
-    """The attention model with the classes of pieces and their shares of them."""
-    attention: Attention
+class Classes(NamedTuple):
+    """The class of each piece, the log10 of its share of it, the piece that ends texts, and how many pieces were counted."""
     classes: np.ndarray
     shares: np.ndarray
     end: int
+    total: int
 
-    def log10(self, texts: list[np.ndarray]) -> np.ndarray:
-        """log10 probability of each text, given as piece ids, with its end."""
-        blocks = in_blocks(texts, self.end)
-        scores = np.zeros(len(texts))
-        for start in range(0, len(blocks.first), PART):
-            before = max(0, start - 1)  # the first block looks back at the one before it
-            part = slice(before, start + PART)
-            found = self.attention.log10(self.classes[blocks.before[part]], self.classes[blocks.piece[part]], blocks.first[part])
-            found = (found + self.shares[blocks.piece[part]]) * blocks.counts[part]
-            scores += np.bincount(blocks.text[start:start + PART], found.sum(axis=1)[start - before:], len(texts))
-        return scores
-
-
-def learn(docs: DataFrame, words: DataFrame, model: bytes) -> PieceModel:
-    """A piece model from the training documents and their word counts."""
-    encoder = Encoder(model)
-    end = encoder.table.end
+
+def learn_classes(words: DataFrame, model: bytes) -> Classes:
+    """Classes of pieces from the word counts of the training documents."""
+    table = Encoder(model).table
     counts = count_pieces(words, model)
-    counts[end] += (words.where(F.length("word") == 0).agg(F.sum("n")).first()[0] or 0)
-    classes, shares = classes_of(counts, np.array([s[:1] == b" " for s in encoder.table.surfaces]))
-    drawn = [r.doc_id for r in docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).collect()]
-    texts = docs.where(F.col("doc_id").isin(drawn)).select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect()
-    ids = encode_words(encoder, [words_of(r.text) for r in sorted(texts, key=str)])
-    return PieceModel(train(in_blocks(ids, end), classes) if ids else Attention(), classes, shares, end)
+    counts[table.end] += (words.where(F.length("word") == 0).agg(F.sum("n")).first()[0] or 0)
+    return Classes(*classes_of(counts, np.array([s[:1] == b" " for s in table.surfaces])), table.end, int(counts.sum()))
+
+
+def blocks_of(texts: list[bytes], end: int) -> Blocks:
+    """Blocks of texts given as one byte per piece, its class; ``end`` is that of their end."""
+    return in_blocks([np.frombuffer(t, np.uint8) for t in texts], end)
+
+
+def fit(texts: DataFrame, total: int, end: int) -> Attention:
+    """The attention model of all ``texts`` (``doc_id``, ``classes``), which have ``total`` pieces."""
+    attention = Attention()
+    shards, passes = total // SHARD + 1, -(-LEAST // max(1, total))
+    texts = texts.select("classes", F.xxhash64("doc_id", "classes").alias("place"))
+    for turn in range(ROUNDS):
+        start, rate = attention.flat(), RATE * min(1.0, 2 * (1 - turn / ROUNDS))
+
+        def run(batches: Iterator[pa.RecordBatch], start: np.ndarray = start, rate: float = rate) -> Iterator[pa.RecordBatch]:
+            own = Attention()
+            own.take(start)
+            parts = (part for batch in batches for texts in [batch.column(0).to_pylist()]
+                     for a, b in slices([len(t) for t in texts]) for part in in_parts(blocks_of(texts[a:b], end)))
+            n = train(own, list(parts) * passes if passes > 1 else parts, rate)
+            if n:
+                sums = np.rint(np.r_[own.flat(), 1.0].astype(float) * n * UNIT).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums), dtype=np.int32)), pa.array(sums)], names=["at", "total"])
+
+        dealt = texts.where(F.pmod("place", F.lit(ROUNDS)) == turn).repartition(shards, "place").sortWithinPartitions("place")
+        rows = dealt.select("classes").mapInArrow(run, "at int, total long").groupBy("at").agg(F.sum("total")).collect()
+        if rows:
+            sums = np.array([r[1] for r in sorted(rows)], float)
+            attention.take(sums[:-1] / sums[-1])
+    return attention
+
+
+def log10(attention: Attention, texts: list[bytes], end: int) -> np.ndarray:
+    """log10 probability of the classes of each text, with its end."""
+    blocks = blocks_of(texts, end)
+    scores = np.zeros(len(texts))
+    for start in range(0, len(blocks.first), PART):
+        before = max(0, start - 1)  # the first block looks back at the one before it
+        part = slice(before, start + PART)
+        found = attention.log10(blocks.before[part], blocks.piece[part], blocks.first[part]) * blocks.counts[part]
+        scores += np.bincount(blocks.text[start:start + PART], found.sum(axis=1, dtype=float)[start - before:], len(texts))
+    return scores
 
 
 def encode_words(encoder: Encoder, texts: list[list[bytes]]) -> list[np.ndarray]:
     return [np.frombuffer(b, "<i4") for b in encoder.encode_all([b" ".join(w).decode("utf-8", "replace") for w in texts])]
 
 
-def score(docs: DataFrame, words: DataFrame, pieces: PieceModel, model: bytes) -> DataFrame:
+def score(docs: DataFrame, words: DataFrame, model: bytes) -> DataFrame:
     """``docs`` without ``text``, with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
-    Both scores are log10 probabilities of the whole text.
+    Both scores are log10 probabilities of the whole text. The attention model is fitted to
+    the documents that are not ``held_out``, those that ``words`` counts.
     """
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = words.where((F.col("n") * SHARE >= total) & (F.length("word") <= LONGEST)).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast((dict(zip(
+    pieces = learn_classes(words, model)
+    end = int(pieces.classes[pieces.end])
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast((dict(zip(
         frequent.column("word").to_pylist(), np.log10(frequent.column("n").to_numpy() + 1.0).tolist(), strict=True)), pieces))
 
     def task():
-        known, piece_model = shared.value
+        known, (classes, shares, last, _) = shared.value
+        classes = classes.astype(np.uint8)
         encoder = Encoder(model)
 
         def run(texts: list[str | None]) -> list:
             tokens = [words_of(t) for t in texts]
-            scores = piece_model.log10(encode_words(encoder, tokens))
+            ids = encode_words(encoder, tokens)
             tokens = [[*t, END] for t in tokens]
             logs = [[x for x in map(known.get, t) if x is not None] for t in tokens]
             rare = [[w for w in t if w not in known] for t in tokens]
-            return [list(map(len, tokens)), list(map(len, logs)), list(map(sum, logs)), rare, scores.tolist()]
+            return [list(map(len, tokens)), list(map(len, logs)), list(map(sum, logs)), rare,
+                    [classes[i].tobytes() for i in ids], [float(shares[i].sum() + shares[last]) for i in ids]]
         return run
 
     marked = map_texts(docs, [T.StructField("n_tokens", T.LongType()), T.StructField("n_frequent", T.LongType()),
                               T.StructField("logs", T.DoubleType()), T.StructField("rare", T.ArrayType(T.BinaryType())),
-                              T.StructField("score", T.DoubleType())], ["text"], task).drop("text")
+                              T.StructField("classes", T.BinaryType()), T.StructField("shares", T.DoubleType())], ["text"], task).drop("text")
     marked = stored(marked.withColumn("row", F.monotonically_increasing_id()), "scores")
+    fitted = context.broadcast(fit(marked.where("not held_out"), pieces.total, end))
     met = (marked.select("row", F.explode("rare").alias("word")).join(words, "word")
            .groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1.0)).alias("rare_logs")))
     n_tokens = F.col("n_tokens")
-    return (marked.drop("rare").join(met, "row", "left")
+    scored = map_texts(marked.drop("rare"), [T.StructField("score", T.DoubleType())], ["classes"],
+                       lambda: lambda texts: [log10(fitted.value, texts, end).tolist()])
+    return (scored.join(met, "row", "left")
+            .withColumn("score", F.col("score") + F.col("shares"))
             .withColumn("n_known", F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)))
             .withColumn("train_tokens", F.lit(total).cast("long"))
             .withColumn("base_score", F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - n_tokens * F.log10(F.lit(float(total + distinct + 1))))
-            .drop("row", "n_frequent", "logs", "n_rare", "rare_logs"))
+            .drop("row", "n_frequent", "logs", "n_rare", "rare_logs", "classes", "shares"))
 
 
 def score_report(docs: DataFrame, model: bytes) -> DataFrame:
     """Scores of every document, learned from those not held out: a seventh, by the CRC-32 of the id."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
-    training = docs.where("not held_out")
-    words = stored(count_words(training), "word-counts")
-    return score(docs, words, learn(training, words, model), model).select(
+    words = stored(count_words(docs.where("not held_out")), "word-counts")
+    return score(docs, words, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
