@@ -5,11 +5,15 @@ as four hexadecimal digits, per universal hash function. Equal texts have equal
 fingerprints; the share of equal symbols estimates the Jaccard similarity of the shingles.
 
 To find copies, fingerprints are cut into bands. Documents that share a band are compared,
-on their full sets of shingles, with the first document of that band.
+on their full sets of shingles, with the first document of that band. Those that are no copy
+of any first document are compared with the others of their bands by what sets each apart
+from the first.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +21,8 @@ from pyspark.sql import types as T
 
 from posledger.llm.batches import map_texts
 from posledger.llm.minhash import permutations, shingles, signatures
+from posledger.llm.near_copies import beside_hubs, differences, shingle_sets
+from posledger.llm.storage import stored
 
 SHINGLE, SYMBOLS = 5, 64
 #: Symbols per band: 16 bands of 4 miss a pair at a similarity of 0.8 once in 5,000 times.
@@ -60,12 +66,21 @@ def jaccard(one: list[str | None], other: list[str | None]) -> list[list[float]]
     return [result]
 
 
+def _compared(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """The pairs (``doc_id``, ``copy_of``) that are near copies, with their ``similarity``."""
+    both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("copy_of"), F.col("text").alias("other")), "copy_of")
+    return map_texts(both, [T.StructField("similarity", T.DoubleType())], ["text", "other"], lambda: jaccard).select(
+        "doc_id", "copy_of", "similarity").where(F.col("similarity") >= least)
+
+
 def copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
     """Documents with an earlier near copy: ``doc_id``, ``copy_of`` and ``similarity``.
 
     Each document is compared with the document of the smallest ``doc_id`` in each of its
-    bands, so a band shared by thousands costs thousands of comparisons, not their square.
-    ``copy_of`` is the most similar of them. Texts without words are copies of nothing.
+    bands, so a band shared by thousands of copies costs thousands of comparisons, not their
+    square. Where that finds no copy, as among pages of one template, documents of a band are
+    paired when they share enough of their differences from its first document.
+    ``copy_of`` is the most similar of those compared. Texts without words are copies of nothing.
     """
     marked = with_fingerprints(docs.select("doc_id", "text"), fingerprint="text").where("fingerprint not rlike '^f+$'")
     size = BAND * DIGITS
@@ -73,10 +88,21 @@ def copies(docs: DataFrame, least: float = 0.8) -> DataFrame:
         F.sequence(F.lit(0), F.lit(SYMBOLS // BAND - 1)),
         lambda i: F.xxhash64(i, F.substr("fingerprint", i * size + 1, F.lit(size))))).alias("band"))
     first = bands.groupBy("band").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = bands.join(first, "band").where("doc_id <> copy_of").select("doc_id", "copy_of").distinct()
+    pairs = stored(bands.join(first, "band").where("doc_id <> copy_of").select("doc_id", "copy_of").distinct(), "copy-pairs")
     texts = docs.select("doc_id", "text")
-    both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("copy_of"), F.col("text").alias("other")), "copy_of")
-    compared = map_texts(both, [T.StructField("similarity", T.DoubleType())], ["text", "other"], lambda: jaccard)
+    found = stored(_compared(pairs, texts, least), "copies")
+
+    # Only first documents with a document that is still no copy matter; all copies count as one group, never paired in itself.
+    single = pairs.join(found, "doc_id", "left_anti").select("copy_of").distinct()
+    apart = pairs.join(single, "copy_of", "left_semi").select(F.col("doc_id").alias("id"), F.col("copy_of").alias("hub"))
+    wanted = apart.select(F.explode(F.array("id", "hub")).alias("doc_id")).distinct()
+    sets = stored(map_texts(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]),
+                            [T.StructField("set", T.ArrayType(T.LongType()))], ["text"], lambda: lambda t: shingle_sets(t, SHINGLE, lower=False))
+                  .select(F.col("doc_id").alias("id"), "set"), "copy-sets")
+    percent = math.floor(100 * least)
+    group = found.agg(F.min("doc_id").alias("component")).where("component is not null")
+    linked = found.select(F.col("doc_id").alias("id")).distinct().crossJoin(F.broadcast(group))
+    others = beside_hubs(stored(differences(apart, sets, percent), "copy-differences"), linked, percent)
+    found = found.union(_compared(others.select(F.col("b").alias("doc_id"), F.col("a").alias("copy_of")).distinct(), texts, least))
     best = F.max(F.struct("similarity", (-F.col("copy_of")).alias("copy_of"))).alias("best")
-    return (compared.where(F.col("similarity") >= least).groupBy("doc_id").agg(best)
-            .select("doc_id", (-F.col("best.copy_of")).alias("copy_of"), "best.similarity"))
+    return found.groupBy("doc_id").agg(best).select("doc_id", (-F.col("best.copy_of")).alias("copy_of"), "best.similarity")

@@ -56,8 +56,8 @@ def chunk_keys(rows: list[bytes]) -> list:
     return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.reshape(-1).view(np.int64)))]
 
 
-def shingle_sets(texts: list[str | None], size: int) -> list:
-    hashes, bounds = shingles(texts, size, lower=True)
+def shingle_sets(texts: list[str | None], size: int, lower: bool = True) -> list:
+    hashes, bounds = shingles(texts, size, lower)
     return [[np.unique(hashes[a:b]).view(np.int64) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]]
 
 
@@ -75,7 +75,7 @@ def _signed_alike(pairs: DataFrame, signed: DataFrame) -> DataFrame:
                      ["one", "other"], lambda: alike).where(F.col("differing") <= DIFFERING).select("id", "hub")
 
 
-def _differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Per pair (``id``, ``hub``): ``apart``, the shingles that only one of both has, ``weight`` and ``room``.
 
     With d shingles of the hub missing and a added, weight is 100 d + percent a. The two are near
@@ -94,7 +94,7 @@ def _near_hub(differences: DataFrame) -> DataFrame:
     return differences.where("weight <= room").select(F.col("id").alias("a"), F.col("hub").alias("b"))
 
 
-def _beside_hubs(differences: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def beside_hubs(differences: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links between documents of one hub that are still in different groups.
 
     Two documents that share s of their differences from the hub are near copies when
@@ -160,15 +160,15 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     best = (shared.where("id <> hub").groupBy("id", "hub").agg(F.count("*").alias("n"))
             .groupBy("id").agg(F.max(F.struct("n", (-F.col("hub")).alias("hub"))).alias("best"))
             .select("id", (-F.col("best.hub")).alias("hub")))
-    links = stored(_near_hub(_differences(_signed_alike(best, signed), sets, percent)), "near-links")
+    links = stored(_near_hub(differences(_signed_alike(best, signed), sets, percent)), "near-links")
 
     # Where that leaves documents of one key unconnected, with the hub of that key and by their differences from it.
     placed = shared.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    apart = stored(_differences(shared.join(mixed.select("key"), "key", "left_semi").select("id", "hub").distinct(), sets, percent),
+    apart = stored(differences(shared.join(mixed.select("key"), "key", "left_semi").select("id", "hub").distinct(), sets, percent),
                    "near-apart")
     links = links.union(_near_hub(apart))
-    groups = components(links.union(stored(_beside_hubs(apart, components(links), percent), "near-links")))
+    groups = components(links.union(stored(beside_hubs(apart, components(links), percent), "near-links")))
 
     of_class = classes.join(groups, "id", "left").select("n_shingles", "set_key", F.coalesce("component", "id").alias("component"))
     return sketches.join(of_class, ["n_shingles", "set_key"], "left").select(
