@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from posledger.llm import language, leaks, lines, links, near_copies, pieces, repeats, scoring, secrets
+from posledger.llm import language, leaks, lines, links, near_copies, neighbours, phrases, pieces, repeats, scoring, secrets
 
 #: Hosts and paths whose pages are wanted or not; the longest fitting rule decides.
 URL_RULES = (
@@ -72,3 +72,14 @@ def document_scores(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of each document, learned from part of the labelled ones."""
     return language.predictions(_documents(spark, tables_dir))
+
+
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_documents(spark, tables_dir))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return neighbours.nearest(vectors.where("vec_id % 50 = 0"), vectors, 5)
