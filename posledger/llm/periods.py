@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 
 from posledger.llm.batches import map_texts
 from posledger.llm.repeats import same_text, without_ranges
-from posledger.llm.storage import stored
 from posledger.llm.words import Words, lists, mix
 
 LEAST = 12
@@ -146,8 +145,8 @@ def collapse_runs(docs: DataFrame, tile: int = TILE) -> DataFrame:
     A word goes if any run contains it behind that run's first period; the others are joined by one space.
     """
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    found = stored(find_runs(docs, tile), "periodic-runs")
-    joined = same_text(rows, found, "left").select("doc_id", "text", F.coalesce("runs", F.array()).alias("runs"))
+    # Without the hint, a few runs would be sent to all tasks and many would not: costs would jump with the size.
+    joined = same_text(rows, find_runs(docs, tile).hint("merge"), "left").select("doc_id", "text", F.coalesce("runs", F.array()).alias("runs"))
     repeats = F.transform("runs", lambda r: F.struct((r["start"] + r["period"]).alias("start"), (r["start"] + r["length"]).alias("end")))
     return map_texts(joined.withColumn("repeats", repeats), [T.StructField("kept_text", T.StringType())], ["text", "repeats"],
                      lambda: lambda texts, ranges: without_ranges(texts, ranges)[:1]).select("doc_id", "runs", "kept_text")
