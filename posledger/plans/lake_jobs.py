@@ -79,12 +79,13 @@ def days_named(lines: DataFrame) -> set[date | None]:
     return {r[0] for r in lines.select(named).distinct().collect()}
 
 
-def write_lake_quarantine(lines: DataFrame, layout: list[cb.LayoutField], path: str) -> None:
+def write_lake_quarantine(lines: DataFrame, layout: list[cb.LayoutField], path: str,
+                          run_date: date | None = None) -> None:
     """Write the lake lines the bronze load rejects, with file, line and reason,
-    per run date (from the file name), replacing only the days of these files."""
+    per run date (from the file name), replacing only the days of these files, or ``run_date``."""
     rejects = lake_rejects(lines, layout).withColumn(
         "run_date", date_in_name(F.col("file_path"), "RAW_POS_DATALAKE_", ".TXT"))
-    write_days(rejects, path, days=days_named(lines))
+    write_days(rejects, path, days=[run_date] if run_date else days_named(lines))
 
 
 def lake_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,13 +95,23 @@ def lake_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.schema(LAKE_QUARANTINE_SCHEMA).parquet(path).select("file_path", "line_no", "reason", "record")
 
 
-def run_bronze(spark: SparkSession, lines: DataFrame, layout: list[cb.LayoutField], out_dir: str) -> DataFrame:
+def lake_lines_of_day(lines: DataFrame, run_date: date | None) -> DataFrame:
+    """Lake lines of the files named for ``run_date`` (all files when None)."""
+    if run_date is None:
+        return lines
+    return lines.where(F.col("file_path").endswith(f"RAW_POS_DATALAKE_{run_date:%Y%m%d}.TXT"))
+
+
+def run_bronze(spark: SparkSession, lines: DataFrame, layout: list[cb.LayoutField], out_dir: str,
+               run_date: date | None = None) -> DataFrame:
     """Load lake lines into bronze and quarantine, per run date, replacing only those days.
 
-    A day whose files have no valid line any more ends up empty. Returns the bronze table as written.
+    With a ``run_date``, exactly that day is loaded and replaced. A day whose files have no valid
+    line any more, or that has no files, ends up empty. Returns the bronze table as written.
     """
-    write_days(bronze_rows(lines, layout), f"{out_dir}/bronze", days=days_named(lines))
-    write_lake_quarantine(lines, layout, f"{out_dir}/lake_quarantine")
+    lines = lake_lines_of_day(lines, run_date)
+    write_days(bronze_rows(lines, layout), f"{out_dir}/bronze", days=[run_date] if run_date else days_named(lines))
+    write_lake_quarantine(lines, layout, f"{out_dir}/lake_quarantine", run_date)
     return spark.read.schema(BRONZE_SCHEMA).parquet(f"{out_dir}/bronze")
 
 
@@ -132,11 +143,14 @@ def trim_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_silver(spark: SparkSession, bronze: DataFrame, out_dir: str,
-               days: Collection[date | None] = ()) -> DataFrame:
+               days: Collection[date | None] = (), run_date: date | None = None) -> DataFrame:
     """Write silver per run date, keeping all other days; return silver as written.
 
-    Days of ``days`` that ``bronze`` lacks end up empty.
+    Days of ``days`` that ``bronze`` lacks end up empty. With a ``run_date``, exactly that
+    day is taken from ``bronze`` and replaced.
     """
+    if run_date:
+        bronze, days = bronze.where(F.col("run_date") == F.lit(run_date)), [run_date]
     write_days(silver_rows(bronze), f"{out_dir}/silver", days=days)
     return spark.read.schema(SILVER_SCHEMA).parquet(f"{out_dir}/silver")
 
@@ -148,6 +162,63 @@ def silver_transform(spark: SparkSession, tables_dir: str, out_dir: str | None =
         *[f.split(" ")[0] for f in SILVER_SCHEMA.split(", ")])
 
 
+LAYER_COLUMNS = ["source_file", "_row_id", "run_date", "txn_id", "amount_paid", "bank_payable", "customer_payable",
+                 "txn_status"]
+
+
+def load_lake_day(spark: SparkSession, lines: DataFrame, layout: list[cb.LayoutField], out_dir: str,
+                  run_date: date | None = None) -> None:
+    """Load lake files through bronze and silver: one run date, or every one that has files.
+
+    Rows and quarantined lines of that date are replaced, even by none; other dates keep theirs.
+    """
+    days = [run_date] if run_date else days_named(lines)
+    run_silver(spark, run_bronze(spark, lines, layout, out_dir, run_date), out_dir, days, run_date)
+
+
+def layer_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What bronze and silver hold, row by row, with the ``layer`` first."""
+    layers = [spark.read.schema(schema).parquet(f"{out_dir}/{layer}").select(F.lit(layer).alias("layer"), *LAYER_COLUMNS)
+              for layer, schema in (("bronze", BRONZE_SCHEMA), ("silver", SILVER_SCHEMA))]
+    return layers[0].union(layers[1])
+
+
+#: What a faulty settlement run left of a transaction's status: its fifth to seventh character, as the currency.
+STATUS_BY_CURRENCY = {"ESS": "SUCCESS", "ED": "FAILED"}
+REPAIRED_SCHEMA = f"{SILVER_SCHEMA}, repaired BOOLEAN"
+
+
+def with_status_restored(silver: DataFrame) -> DataFrame:
+    """Silver rows with a lost ``txn_status`` restored from the currency, and ``repaired`` where that was done, now or before."""
+    lost = F.col("txn_status").isNull() & F.coalesce(F.col("currency_code").isin(list(STATUS_BY_CURRENCY)), F.lit(False))
+    status = F.when(F.col("currency_code") == "ESS", F.lit(STATUS_BY_CURRENCY["ESS"])).otherwise(F.lit(STATUS_BY_CURRENCY["ED"]))
+    return silver.withColumns({"txn_status": F.when(lost, status).otherwise(F.col("txn_status")), "restored": lost,
+                               "repaired": F.coalesce("repaired", F.lit(False)) | lost})
+
+
+def repair_status(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Restore lost statuses in the silver table of ``out_dir`` and return it, with ``repaired``.
+
+    Only run dates with a row to restore are rewritten, from a checkpoint of their new
+    content; doing it again rewrites none.
+    """
+    shared_dir(spark)
+    silver = with_status_restored(spark.read.schema(REPAIRED_SCHEMA).parquet(f"{out_dir}/silver"))
+    days = [r[0] for r in silver.where("restored").select("run_date").distinct().collect()]
+    if days:
+        known = F.col("run_date").isin([d for d in days if d]) | (F.col("run_date").isNull() & F.lit(None in days))
+        write_days(silver.where(known).drop("restored").checkpoint(), f"{out_dir}/silver")
+    return spark.read.schema(REPAIRED_SCHEMA).parquet(f"{out_dir}/silver").withColumn("repaired", F.coalesce("repaired", F.lit(False)))
+
+
+def lake_status_repair(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Silver of every lake extract with the transaction statuses that a faulty run lost."""
+    out_dir = out_dir or new_work_dir(spark, "status-repair")
+    run_silver(spark, bronze_table(spark, tables_dir), out_dir)
+    return repair_status(spark, out_dir).select("source_file", "_row_id", "run_date", "store_id", "txn_id", "amount_paid", "bank_payable",
+                                                "customer_payable", "txn_status", "repaired")
+
+
 # --- gold --------------------------------------------------------------------
 
 def daily_store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,11 +299,12 @@ BRONZE_CSV_COLUMNS = ["_row_id", "txn_date", "txn_time", "store_id", "terminal_i
 BRONZE_CSV_HEADER = [""] + BRONZE_CSV_COLUMNS[1:]
 
 
-def write_bronze_csv(bronze: DataFrame, path: str) -> None:
+def write_bronze_csv(bronze: DataFrame, path: str, days: Collection[date | None] = ()) -> None:
     """One headed CSV per run date: an empty first header cell over the row ordinal,
-    then the bronze columns; padding kept; records in ``_row_id`` order.
+    then the bronze columns; padding kept; records in ``_row_id`` order. Days of ``days``
+    that ``bronze`` lacks end up empty.
     """
-    write_csv_days(bronze, path, BRONZE_CSV_COLUMNS, order=["_row_id", "source_file"], header=BRONZE_CSV_HEADER)
+    write_csv_days(bronze, path, BRONZE_CSV_COLUMNS, order=["_row_id", "source_file"], header=BRONZE_CSV_HEADER, days=days)
 
 
 def read_csv_records(spark: SparkSession, path: str, header: str) -> DataFrame:
@@ -250,7 +322,8 @@ def read_csv_records(spark: SparkSession, path: str, header: str) -> DataFrame:
 def bronze_csv_sink(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bronze written as one headed CSV per run date, read back as text records."""
     out_dir = out_dir or new_work_dir(spark, "bronze-csv")
-    write_bronze_csv(bronze_table(spark, tables_dir), f"{out_dir}/bronze_csv")
+    days = days_named(lake_lines(spark, tables_dir))
+    write_bronze_csv(bronze_table(spark, tables_dir), f"{out_dir}/bronze_csv", days)
     return read_csv_records(spark, f"{out_dir}/bronze_csv", csv_header_line(BRONZE_CSV_HEADER))
 
 
@@ -301,7 +374,10 @@ def csv_scan_inferred(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out_dir = out_dir or new_work_dir(spark, "silver-csv")
     write_csv(silver_table(spark, tables_dir), f"{out_dir}/silver_csv")
-    return spark.read.options(header="true", inferSchema="true").csv(f"{out_dir}/silver_csv")
+    # Timestamps are only what has a date: a bare time would become one of the day of the run.
+    return (spark.read.options(header="true", inferSchema="true", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSS",
+                               timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSS")
+            .csv(f"{out_dir}/silver_csv"))
 
 
 # --- audits ------------------------------------------------------------------

@@ -27,6 +27,7 @@ from posledger.functions.money import (
 from posledger.functions.paths import date_in_name, parent_folder
 from posledger.functions.text import cut, strip_ws
 from posledger.operators import reports as rp
+from posledger.operators.audits import missing_numbers, paid_again
 from posledger.operators.enrich import bank_present as bank_present_op
 from posledger.operators.enrich import with_cash_flag, with_kiosk_flag, with_txn_timestamp
 from posledger.operators.settlement import (
@@ -59,10 +60,13 @@ from posledger.sources.feed import (
     feed_transactions,
     parse_fields,
     rejects_of,
+    repaired_lines,
     scan_feed,
     transactions_of,
     with_reject_reason,
+    with_repairs,
 )
+from posledger.sources.tables import read_table
 
 KINDS = ("lake", "customer", "bank")
 
@@ -126,7 +130,7 @@ MANIFEST_SCHEMA = "source_line BIGINT, store_id STRING, partner_bank STRING, kin
 
 
 def run_settlement(spark: SparkSession, lines: DataFrame, dst: str, run_date: date | str | None = None,
-                   rounding: str = "float") -> SettlementOutput:
+                   rounding: str = "float", repair: bool = False) -> SettlementOutput:
     """Settle the feed and write its extracts below ``dst``.
 
     ``dst/lake``, ``dst/customer`` and ``dst/bank`` hold one folder per run
@@ -141,11 +145,17 @@ def run_settlement(spark: SparkSession, lines: DataFrame, dst: str, run_date: da
     were. With a ``run_date`` only that day's folders are replaced, removing
     extracts of stores or banks no longer present; without one, every day is
     replaced.
+
+    With ``repair``, rejected lines that still hold a whole transaction are settled too and leave
+    the quarantine; ``dst/recovered`` lists them. As days are replaced whole, doing it again
+    settles no line twice.
     """
     day = _day(run_date)
     feed = lines_of_day(lines, day)
     checked = with_reject_reason(current_lines(feed)).persist(StorageLevel.MEMORY_AND_DISK)
-    extract = settlement_lines(feed, rounding, checked).persist(StorageLevel.MEMORY_AND_DISK)
+    recovered = repaired_lines(checked) if repair else None
+    settled = with_repairs(checked, recovered) if repair else checked
+    extract = settlement_lines(feed, rounding, settled).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Forces every line expression, so width and sign checks fire here.
         n = extract.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("line")).alias("chars")).collect()[0]["n"]
@@ -158,13 +168,14 @@ def run_settlement(spark: SparkSession, lines: DataFrame, dst: str, run_date: da
             keys = parts + (["partner_bank"] if kind == "bank" else [])
             write_extract(rows, f"{dst}/{kind}{suffix}", keys, order_by=["source_line"])
         manifest = extract.select("source_line", "store_id", "partner_bank", "kind", "run_date")
-        rejects = rejects_of(checked)
-        if day:
-            manifest.drop("run_date").write.mode("overwrite").parquet(f"{dst}/manifest{suffix}")
-            rejects.drop("run_date").write.mode("overwrite").parquet(f"{dst}/quarantine{suffix}")
-        else:
-            write_days(manifest, f"{dst}/manifest", replace_all=True)
-            write_days(rejects, f"{dst}/quarantine", replace_all=True)
+        tables = {"manifest": manifest, "quarantine": rejects_of(settled)}
+        if repair:
+            tables["recovered"] = recovered.withColumn("run_date", date_in_name(F.col("file_path"), "POS_TXN_", ".DAT")).drop("reason")
+        for name, rows in tables.items():
+            if day:
+                rows.drop("run_date").write.mode("overwrite").parquet(f"{dst}/{name}{suffix}")
+            else:
+                write_days(rows, f"{dst}/{name}", replace_all=True)
     finally:
         extract.unpersist()
         checked.unpersist()
@@ -243,6 +254,34 @@ def feed_quarantine(spark: SparkSession, tables_dir: str, dst: str | None = None
             .select("file_path", "line_no", "run_date", "store_id", "reason", "record"))
 
 
+RECOVERED_SCHEMA = ("file_path STRING, delivery_id BIGINT, line_no BIGINT, delivered STRING, repair STRING, record STRING, "
+                    "run_date DATE")
+
+
+def quarantine_recovery(spark: SparkSession, tables_dir: str, dst: str | None = None) -> DataFrame:
+    """Settle the feed together with rejected lines that could be repaired; return those lines as settled."""
+    dst = dst or new_work_dir(spark, "recovery")
+    run_settlement(spark, feed_lines(spark, tables_dir), dst, repair=True)
+    recovered = spark.read.schema(RECOVERED_SCHEMA).parquet(f"{dst}/recovered").withColumn("reason", F.lit(None).cast("string"))
+    return settle(transactions_of(recovered)).select(
+        "file_path", "line_no", "repair", "run_date", F.col("file_store").alias("store_id"), "txn_id", "payment_mode", "partner_bank",
+        "txn_status", "amount_paid", "bank_payable", "customer_payable")
+
+
+def refund_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed payments of both feeds that the customer made again within an hour, and what was charged on them."""
+    columns = ["file_path", "delivery_id", "arrived_at", "line_no", "record"]
+    lines = feed_lines(spark, tables_dir).select(*columns).union(read_table(spark, tables_dir, "retry_feed_lines").select(*columns))
+    return settle(paid_again(feed_transactions(lines))).select(
+        "file_path", "line_no", F.col("file_store").alias("store_id"), F.to_date("txn_timestamp").alias("txn_date"), "txn_id", "cust_id",
+        "amount_paid", "bank_charge", "customer_charge", "paid_at")
+
+
+def missing_txn_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranges of transaction numbers missing from each feed file, with the file's rejected lines."""
+    return missing_numbers(with_reject_reason(current_lines(feed_lines(spark, tables_dir))))
+
+
 def settlement_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run date and store: lines read, settled, rejected by reason, routed, and
     the amount and charges settled -- the counts a run is signed off against.
@@ -337,9 +376,18 @@ def rounding_mode_compare(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       "r.exact_charge", "r.float_payable", "r.exact_payable")
 
 
+def exported_lines(rows: DataFrame) -> DataFrame:
+    """Transaction rows written back as 120-character feed lines.
+
+    The line comes out of a generator, which filters on it can't pass: they would otherwise be
+    checked on rows that a filter of ``rows`` removes, and a NULL amount there stops the job.
+    """
+    return rows.select("file_path", "line_no", F.explode(F.array(feed_line())).alias("line"))
+
+
 def pos_feed_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scanned transactions written back as 120-character feed lines."""
-    return pos_feed_scan(spark, tables_dir).select("file_path", "line_no", feed_line().alias("line"))
+    return exported_lines(pos_feed_scan(spark, tables_dir))
 
 
 def write_pos_feed(rows: DataFrame, path: str) -> None:

@@ -1,31 +1,22 @@
-"""Jobs that keep stored tables up to date: redelivery upserts, the daily close,
-and merging one run date into the published store-day sales.
+"""Jobs that keep stored tables up to date: redelivery upserts, and merging one run
+date into the published store-day sales.
 """
 
 from __future__ import annotations
 
-import zlib
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from posledger.operators import summaries as gold
-from posledger.operators.enrich import silver_rows
 from posledger.operators.settlement import settle
-from posledger.plans.common import copybooks, feed_lines
-from posledger.plans.lake_jobs import SILVER_SCHEMA, run_gold
-from posledger.plans.settlement_jobs import _day, lines_of_day, run_settlement
+from posledger.plans.common import feed_lines
+from posledger.plans.settlement_jobs import _day
 from posledger.session import new_work_dir
-from posledger.sinks.extracts import read_extract
 from posledger.sinks.layers import write_days
 from posledger.sinks.settled_table import merge_deliveries, settled_table
-from posledger.sources import copybook as cb
 from posledger.sources.feed import feed_transactions
-from posledger.sources.lake import LAKE_LAYOUT, bronze_rows, check_lake_layout
 
-CLOSE_DAY = date(2026, 2, 14)
 MERGE_DAY = date(2026, 3, 15)
 
 
@@ -68,60 +59,6 @@ def feed_redelivery_upsert(spark: SparkSession, tables_dir: str, table_path: str
     return run_redelivery_upsert(spark, feed_lines(spark, tables_dir), path)
 
 
-# --- daily close -------------------------------------------------------------
-
-def run_daily_close(spark: SparkSession, lines: DataFrame, copybook_rows: DataFrame, out_dir: str,
-                    run_date: date | str, database: str | None = None) -> DataFrame:
-    """One store day end to end.
-
-    Settle the day's feed files and write its extracts; read the lake lines
-    just written back through bronze and silver (replacing only that day);
-    republish the gold tables from all silver days; return the summaries of
-    that day's silver rows in row form.
-
-    Failures are made to happen before anything is replaced: the lake layout
-    is resolved and checked first, every extract line is checked before the
-    extracts are written, and the day's silver rows (with their strict
-    timestamp check) are computed before bronze or silver is written. Each
-    layer replaces only the day's partition. Every ``out_dir`` has gold tables in
-    a database of its own, unless ``database`` names one.
-    """
-    day = _day(run_date)
-    layout = lake_layout_from(copybook_rows)
-    check_lake_layout(layout)
-    out = run_settlement(spark, lines, f"{out_dir}/extracts", day)
-    written = read_extract(spark, f"{out.lake}/run_date={day:%Y-%m-%d}", "store_id STRING")
-    lake = written.select(
-        F.concat(F.lit("datalake/"), F.col("store_id"), F.lit(f"/RAW_POS_DATALAKE_{day:%Y%m%d}.TXT"))
-        .alias("file_path"),
-        F.col("position").alias("line_no"),
-        F.col("line").alias("record"))
-    bronze = bronze_rows(lake, layout).persist(StorageLevel.MEMORY_AND_DISK)
-    silver = silver_rows(bronze).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        silver.count()
-        write_days(bronze, f"{out_dir}/bronze", days=[day])
-        write_days(silver, f"{out_dir}/silver", days=[day])
-    finally:
-        silver.unpersist()
-        bronze.unpersist()
-    all_silver = spark.read.schema(SILVER_SCHEMA).parquet(f"{out_dir}/silver")
-    run_gold(spark, all_silver, database or f"posledger_gold_{zlib.crc32(out_dir.encode()):08x}")
-    day_silver = all_silver.where(F.col("run_date") == day)
-    return gold.as_rows(gold.summaries(day_silver))
-
-
-def lake_layout_from(copybook_rows: DataFrame):
-    return cb.layout_of(copybook_rows, LAKE_LAYOUT)
-
-
-def daily_close(spark: SparkSession, tables_dir: str, run_date: date | str = CLOSE_DAY,
-                out_dir: str | None = None) -> DataFrame:
-    """Close one run date: settlement, extracts, bronze, silver and refreshed gold."""
-    return run_daily_close(spark, feed_lines(spark, tables_dir), copybooks(spark, tables_dir),
-                           out_dir or new_work_dir(spark, "close"), run_date)
-
-
 # --- merging one day into store-day sales -------------------------------------
 
 STORE_DAY_SCHEMA = ("txn_date DATE, store_id STRING, txns BIGINT, total_amount DECIMAL(19,2), "
@@ -169,7 +106,3 @@ def daily_sales_merge(spark: SparkSession, tables_dir: str, run_date: date | str
     build_store_day_sales(tx.where(F.col("run_date") != F.lit(day)), path)
     merge_run_into_store_days(path, tx, day)
     return store_day_sales(spark, path)
-
-
-__all__ = ["feed_redelivery_upsert", "daily_close", "daily_sales_merge", "run_redelivery_upsert",
-           "run_daily_close", "merge_run_into_store_days", "lines_of_day", "timedelta"]

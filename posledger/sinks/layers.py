@@ -30,9 +30,7 @@ def write_days(df: DataFrame, path: str, fmt: str = "parquet", partition: str =
     no day goes to one task, and unlike range partitioning no extra sampling
     pass over the input is needed.
     """
-    emptied = _stored_days(df.sparkSession, path, fmt, partition) & set(days) if days else set()
-    if emptied:
-        emptied -= _days_of(df, partition)
+    emptied = _left_empty(df, path, fmt, partition, days)
     (df.hint("rebalance", partition)
        .write.format(fmt)
        .options(**(options or {}))
@@ -40,10 +38,21 @@ def write_days(df: DataFrame, path: str, fmt: str = "parquet", partition: str =
        .mode("overwrite")
        .partitionBy(partition)
        .save(path))
-    for day in emptied:
+    _empty_days(df.drop(partition), path, fmt, partition, emptied, options or {})
+
+
+def _left_empty(df: DataFrame, path: str, fmt: str, partition: str, days: Collection[date | None]) -> set[date | None]:
+    """The stored days among ``days`` for which ``df`` has no rows."""
+    stored = _stored_days(df.sparkSession, path, fmt, partition) & set(days) if days else set()
+    return stored - _days_of(df, partition) if stored else stored
+
+
+def _empty_days(df: DataFrame, path: str, fmt: str, partition: str, days: Collection[date | None],
+                options: dict[str, str]) -> None:
+    """Replace the folders of ``days`` by ones without rows, in the columns of ``df``."""
+    for day in days:
         folder = "__HIVE_DEFAULT_PARTITION__" if day is None else f"{day:%Y-%m-%d}"
-        df.drop(partition).limit(0).write.format(fmt).options(**(options or {})).mode("overwrite").save(
-            f"{path}/{partition}={folder}")
+        df.limit(0).write.format(fmt).options(**options).mode("overwrite").save(f"{path}/{partition}={folder}")
 
 
 def _days_of(df: DataFrame, partition: str) -> set[date | None]:
@@ -62,7 +71,8 @@ KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "
 
 
 def write_csv_days(df: DataFrame, path: str, columns: Sequence[str], order: Sequence[str],
-                   header: Sequence[str] | None = None, partition: str = "run_date") -> None:
+                   header: Sequence[str] | None = None, partition: str = "run_date",
+                   days: Collection[date | None] = ()) -> None:
     """One headed CSV per run date, records in ``order``; text padding kept.
 
     Rows are range-partitioned by (day, ``order``), so a large day is written
@@ -70,9 +80,11 @@ def write_csv_days(df: DataFrame, path: str, columns: Sequence[str], order: Sequ
     other; each part starts with the header line, which CSV readers with
     ``header`` set skip per file. ``header`` renames the columns in the header
     line (an empty name gives an empty cell). Only ``columns`` are written;
-    ``order`` may use any column of ``df``. Only the days present are replaced.
+    ``order`` may use any column of ``df``. Only the days present and those of ``days`` are
+    replaced; days of ``days`` without records end up empty.
     """
     cols = list(columns)
+    emptied = _left_empty(df, path, "csv", partition, days)
     keys = [partition, *order]
     out = (df.repartitionByRange(*[F.col(k) for k in keys])
              .sortWithinPartitions(*keys)
@@ -84,6 +96,7 @@ def write_csv_days(df: DataFrame, path: str, columns: Sequence[str], order: Sequ
         .mode("overwrite")
         .partitionBy(partition)
         .save(path))
+    _empty_days(out.drop(partition), path, "csv", partition, emptied, {**KEEP_SPACES, "header": "true"})
 
 
 def csv_header_line(names: Sequence[str]) -> str:
@@ -110,6 +123,17 @@ def gold_database(spark: SparkSession, name: str = "posledger_gold", location: s
     return name
 
 
+def point_tables(spark: SparkSession, database: str, folder: str, names: Sequence[str]) -> None:
+    """Let catalog tables show the Parquet folders ``<folder>/<name>``, without touching what they showed before."""
+    for name in names:
+        full, path = f"`{database}`.`{name}`", f"{folder}/{name}"
+        if spark.catalog.tableExists(f"{database}.{name}"):
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(full)
+        else:
+            spark.catalog.createTable(f"{database}.{name}", path, "parquet", spark.read.parquet(path).schema)
+
+
 def publish(tables: dict[str, DataFrame], database: str, fmt: str = "parquet") -> list[str]:
     """Overwrite one catalog table per DataFrame, each replaced whole."""
     names = []

@@ -144,6 +144,30 @@ def feed_rejects(lines: DataFrame) -> DataFrame:
     return rejects_of(with_reject_reason(current_lines(lines)))
 
 
+def repaired_lines(checked: DataFrame) -> DataFrame:
+    """Lines rejected for their length that still hold a whole transaction, repaired.
+
+    'comment' cuts what follows the 120th character; 'store_id' takes the seventh character out of the
+    store id, if what is left is the store in the file's path. Returns the columns of
+    ``checked`` with the repaired ``record`` and no reason, ``repair``, and ``delivered``, the line as it came.
+    """
+    record = F.col("record")
+    repairs = F.array(
+        F.struct(F.lit("comment").alias("repair"), cut(record, 0, FEED_WIDTH).alias("record")),
+        F.struct(F.lit("store_id").alias("repair"),
+                 F.when(F.length(record) == FEED_WIDTH + 1, F.concat(cut(record, 0, 26), F.substring(record, 28, FEED_WIDTH))).alias("record")))
+    long = checked.where((F.col("reason") == "length") & (F.length(record) > FEED_WIDTH))
+    tried = long.select("file_path", "delivery_id", "line_no", record.alias("delivered"), F.inline(repairs))
+    own_store = strip_ws(field(record, "store_id")) == parent_folder(F.col("file_path"))
+    return with_reject_reason(tried).where(F.col("reason").isNull() & ((F.col("repair") == "comment") | own_store))
+
+
+def with_repairs(checked: DataFrame, repaired: DataFrame) -> DataFrame:
+    """``checked`` with its repaired lines in place of the rejected ones."""
+    return checked.join(repaired.select("file_path", "line_no"), ["file_path", "line_no"], "left_anti").select(*checked.columns).union(
+        repaired.select(*checked.columns))
+
+
 def transactions_of(checked: DataFrame) -> DataFrame:
     """Valid lines among current lines that carry their ``reason``, as transactions:
     text stripped with blanks as NULL, run date from the file name, the file's

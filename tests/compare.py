@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-RAW_TABLES = ("pos_feed_lines", "lake_lines", "bank_lines", "copybooks")
+RAW_TABLES = ("pos_feed_lines", "retry_feed_lines", "lake_lines", "bank_lines", "copybooks")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feed_rows import FEED_SCHEMA, delivery, feed_path, feed_record
 from posledger.operators.settlement import settle
 from posledger.plans.common import feed_lines
-from posledger.plans.state_jobs import build_store_day_sales, merge_run_into_store_days, run_daily_close, store_day_sales
+from posledger.plans.state_jobs import build_store_day_sales, merge_run_into_store_days, store_day_sales
 from posledger.sinks.settled_table import merge_deliveries, settled_table
 from posledger.sources.feed import feed_transactions
 
@@ -50,22 +50,6 @@ def test_reapplying_or_replaying_an_older_delivery_changes_nothing(spark, work_d
     assert rows_of(settled_table(spark, table)) == after_new
 
 
-def test_daily_close_with_a_bad_lake_layout_fails_before_writing(spark, tiny, work_dir):
-    import os
-
-    import pytest
-    from posledger.plans.common import copybooks
-
-    # The lake layout with one field made a character wider than the records.
-    bad = copybooks(spark, tiny).withColumn(
-        "copybook", F.when(F.col("layout_name") == "raw_pos_datalake",
-                           F.regexp_replace("copybook", r"PIC X\(10\)", "PIC X(11)")).otherwise(F.col("copybook")))
-    out = f"{work_dir}/close"
-    with pytest.raises(ValueError, match="127"):
-        run_daily_close(spark, feed_lines(spark, tiny), bad, out, "2026-02-14")
-    assert not os.path.exists(out)
-
-
 def test_closed_day_drift_counts_late_lines_and_corrections(spark):
     from decimal import Decimal
 
@@ -116,14 +100,3 @@ def test_a_delivery_without_valid_lines_empties_its_file_for_good(spark, work_di
     for lines, replaced in ((other, 1), (first, 1), (blank, 1), (late, 0)):
         assert merge_deliveries(spark, table, spark.createDataFrame(lines, FEED_SCHEMA)) == replaced
     assert [r.txn_id for r in settled_table(spark, table).collect()] == ["TXN000009"]
-
-
-def test_closing_a_day_again_without_valid_lines_leaves_nothing_of_it(spark, tiny, work_dir):
-    from posledger.plans.common import copybooks
-
-    path = feed_path("STR001", "20260105")
-    good = delivery(path, 1, T0, [feed_record(txn="TXN000001")])
-    blank = delivery(path, 2, T0 + dt.timedelta(days=1), [" " * 120])
-    counts = [run_daily_close(spark, spark.createDataFrame(lines, FEED_SCHEMA), copybooks(spark, tiny), f"{work_dir}/close",
-                              "2026-01-05").count() for lines in (good, good + blank)]
-    assert counts[0] > 0 and counts[1] == 0
