@@ -7,19 +7,22 @@ per passage in diagonal bands of twice the edit budget that overlap by half; ban
 reach the bound are verified by an alignment that only looks at the band.
 
 Texts are compared in lower case with single spaces. An edit budget is EDITS of a passage's
-length. Passages under SHORTEST characters say too little to be told from prose and are left
-out, as are NULL ones. The index of Q-grams goes to every task, in blocks of at most
-BLOCK characters of passages; each block takes one pass over the documents.
+length. Passages under SHORTEST characters have too few Q-grams for edits; they count where
+they stand word for word, between blanks or the ends of the text. NULL and blank ones count nowhere. The index
+of Q-grams goes to every task, in blocks of about BLOCK characters of passages, one at a time;
+each block takes one pass over the documents.
 """
 
 from __future__ import annotations
 
+import ahocorasick
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from posledger.llm.batches import map_texts
+from posledger.llm.storage import stored
 
 Q = 14
 EDITS = 0.05
@@ -85,7 +88,14 @@ class Index:
     """Q-grams of a block of passages, sorted by hash, behind a bitmap of fixed size."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.items = [(i, _codes(t)) for i, t in ((i, normal(t)) for i, t in items) if len(t) >= SHORTEST]
+        items = [(i, normal(t)) for i, t in items]
+        self.items = [(i, _codes(t)) for i, t in items if len(t) >= SHORTEST]
+        self.short = ahocorasick.Automaton()
+        for i, t in items:
+            if 0 < len(t) < SHORTEST:
+                word = f" {t} "
+                self.short.add_word(word, [*self.short.get(word, []), (i, len(t))])
+        self.short.make_automaton()
         # With more edits the lemma's bound would be no bound.
         self.budget = np.array([min(int(EDITS * len(c)), (len(c) - Q) // Q) for _, c in self.items], np.int64)
         self.least = np.array([len(c) + 1 - Q for _, c in self.items], np.int64) - Q * self.budget
@@ -100,7 +110,12 @@ class Index:
 
     def find(self, texts: list[str | None]) -> list[list[dict]]:
         found: list[list[dict]] = [[] for _ in texts]
-        codes = [_codes(normal(t)) if t else np.zeros(0, np.uint32) for t in texts]
+        texts = [normal(t) if t else "" for t in texts]
+        if len(self.short):
+            for places, text in zip(found, texts, strict=True):
+                places += [{"item_id": item_id, "start": end - 1 - length, "end": end - 1, "edits": 0}
+                           for end, items in self.short.iter(f" {text} ") for item_id, length in items]
+        codes = [_codes(t) for t in texts]
         apart = np.full(1, 2**32 - 1, np.uint32)
         flat = np.concatenate([x for c in codes for x in (c, apart)])
         starts = np.cumsum([0, *[len(c) + 1 for c in codes]])
@@ -137,15 +152,17 @@ class Index:
         budget = int(self.budget[i])
         first = max(0, diagonal - budget)
         part = text[first:diagonal + len(passage) + 3 * budget + 2]
-        if any(f["item_id"] == item_id and f["start"] < first + len(passage) and first < f["end"] for f in found):
+        others = [f for f in found if f["item_id"] == item_id]
+        if any(abs(f["start"] - diagonal) <= 3 * max(1, budget) for f in others):
             return  # the neighbouring band has it
         at = part.tobytes().find(passage.tobytes())
         if at >= 0 and at % 4 == 0:
             edits, start, end = 0, at // 4, at // 4 + len(passage)
         else:
             edits, start, end = band_edits(passage, part, max(1, budget) * 2)
-        if edits <= budget:
-            found.append({"item_id": item_id, "start": first + start, "end": first + end, "edits": edits})
+        start, end = first + start, first + end
+        if edits <= budget and not any(f["start"] < end and start < f["end"] for f in others):
+            found.append({"item_id": item_id, "start": start, "end": end, "edits": edits})
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -154,7 +171,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Each leak has the item, its place in the text in lower case with single spaces, and the
     number of edits. NULL and empty texts have none.
     """
-    items = benchmark.where(F.length("text") >= SHORTEST).select("item_id", "text")
+    items = benchmark.where(F.length("text") > 0).select("item_id", "text")
     spread = items.select(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0] // BLOCK + 1
     blocks = [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(spread)) == b) for b in range(spread)]
     leaks = []
@@ -164,6 +181,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         docs = map_texts(docs, [T.StructField(f"leaks_{number}", LEAKS)], ["text"],
                          lambda shared=shared: (lambda index: lambda texts: [index.find(texts)])(Index(shared.value)))
         leaks.append(f"leaks_{number}")
+        if number + 1 < spread:
+            docs = stored(docs, "leaks")  # so no task holds two blocks
     return docs.withColumn("leaks", F.concat(*leaks)).drop(*leaks)
 
 

@@ -4,8 +4,9 @@ Rules name a host (with all its subdomains) and a path prefix; the longest fitti
 decides. Other URLs get the verdict of their host. Trust starts at hosts whose pages the
 rules allow and flows along links; distrust starts at hosts whose pages the rules block
 and flows against them, to the hosts that link there. Both are personalised PageRanks
-over the graph of hosts, computed together by joins. A host is blocked when its distrust
-reaches a threshold and exceeds its trust.
+over the graph of hosts, computed together by joins. Trust is divided among the hosts linked to. Distrust
+comes back as the share of a host's own links that lead there, so it doesn't shrink when many hosts do the
+same. A host is blocked when its distrust reaches a threshold and exceeds its trust.
 
 Everything uses built-in functions. Links are counted per pair of hosts before anything
 is shuffled, so a host with a third of all pages adds one row per neighbour and task.
@@ -25,7 +26,7 @@ HOST_AND_PATH = "(?s)^.*?://([^/?#]*)([^?#]*)"
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*([a-z][a-z0-9+.-]*://[^\s"'<>]+)"""
 #: Share of a rank that flows on, and the number of steps (what is left after them is below 1 %).
 DAMPING, STEPS = 0.6, 9
-#: Distrust from which on a host is blocked; a host that links nowhere and has only blocked pages has 1.
+#: Distrust from which on a host is blocked. One that has only blocked pages has 1 at least, and one that only links to such hosts DAMPING.
 DISTRUST = 0.55
 
 
@@ -78,10 +79,10 @@ def propagate(seeds: DataFrame, links: DataFrame, damping: float = DAMPING, step
     shared folder every few steps, so neither plans nor recomputation grow with the steps.
     """
     shared_dir(seeds.sparkSession)
-    both = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target", "links").union(
-        links.select(F.lit("distrust"), "target", "source", "links"))
-    total = both.groupBy("kind", "host").agg(F.sum("links").alias("total"))
-    edges = both.join(total, ["kind", "host"]).select("kind", "host", "target", (F.col("links") / F.col("total")).alias("share")).checkpoint()
+    total = links.groupBy("source").agg(F.sum("links").alias("total"))
+    shares = links.join(total, "source").select("source", "target", (F.col("links") / F.col("total")).alias("share"))
+    edges = shares.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target", "share").union(
+        shares.select(F.lit("distrust"), "target", "source", "share")).checkpoint()
     seeds = seeds.checkpoint()
     ranks = seeds.withColumnRenamed("seed", "rank")
     if edges.isEmpty():  # nothing flows anywhere

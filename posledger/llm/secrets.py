@@ -29,11 +29,15 @@ HEX = "(?<![0-9a-f])[0-9a-f]{32,}"
 #: Strings looked at for entropy.
 CANDIDATE = "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
+#: Matches whose positions are added up together.
+GROUP = 256
+#: Windows of a long string that are looked at together.
+PIECE = 400
 #: Bits per character that a window reaches in a secret, by character class.
 HEX_BITS, BASE64_BITS = 3.0, 3.7
 #: No secrets: placeholders, links, plain numbers, and words with hyphens, slashes or a number behind them.
 ALLOWED = ("(?i)example|sample|dummy|placeholder|changeme|x{6,}|0{8,}|1234567|^[0-9=_/+-]+$"
-           "|^[=_/+-]*[a-z]+([=_/+-]+[a-z]+)*[=_/+-]*[0-9]{0,4}$")
+           "|^[=_/+-]*+[a-z]++(?:[=_/+-]++[a-z]++)*+[=_/+-]*+[0-9]{0,4}$")
 SPAN = "struct<start:int,order:int,end:int,kind:string,value:string>"
 KINDS = ("assign", "access", "hex", "entropy")
 
@@ -42,10 +46,12 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
     """Array of SPAN of a pattern's matches, leftmost and non-overlapping.
 
     Splitting at the matches gives the text between them; the lengths of both add up to
-    the positions.
+    the positions. They are added up in groups, as each step copies the spans before it in its group.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(found.alias("value"), F.split(text, pattern, -1).alias("gap"))
+    # The text behind the last match has no partner; its value is NULL.
+    pairs = F.filter(pairs, lambda p: p["value"].isNotNull())
     none = F.array().cast(f"array<{SPAN}>")
 
     def step(state: Column, pair: Column) -> Column:
@@ -55,45 +61,47 @@ def matches(text: Column, pattern: str, kind: str) -> Column:
                         F.lit(kind).alias("kind"), pair["value"].alias("value"))
         return F.struct(end.alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
 
-    # The text behind the last match has no partner; its value is NULL.
-    spans = F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), none.alias("out")), step, lambda state: state["out"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    def group_step(state: Column, group: Column) -> Column:
+        length = F.aggregate(group, F.lit(0), lambda n, p: n + F.length(p["gap"]) + F.length(p["value"]))
+        return F.struct((state["at"] + length).alias("at"), F.concat(state["out"], F.array(F.struct(state["at"].alias("at"), group.alias("pairs")))).alias("out"))
+
+    def spans_of(group: Column) -> Column:
+        return F.aggregate(group["pairs"], F.struct(group["at"].alias("at"), none.alias("out")), step, lambda state: state["out"])
+
+    groups = F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(GROUP)), lambda i: F.slice(pairs, i, GROUP))
+    placed = F.aggregate(groups, F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<at:int,pairs:array<struct<value:string,gap:string>>>>").alias("out")),
+                         group_step, lambda state: state["out"])
+    return F.when(text.rlike(pattern), F.flatten(F.transform(placed, spans_of))).otherwise(none)
 
 
 def highest_entropy(value: Column) -> Column:
     """The highest Shannon entropy, in bits per character, of WINDOW characters in a row.
 
-    ``value`` is ASCII and at least WINDOW long. ``counts`` holds how often each character
-    is in the window and ``total`` the sum of count * log2(count).
+    ``value`` is ASCII and at least WINDOW long. ``total`` is the sum of count * log2(count) over the characters
+    of the window. When it moves on, only the counts of the character that enters and of the one that leaves change.
     """
-    codes = F.transform(F.split(value, ""), F.ascii)
-
-    def weight(n: Column) -> Column:
-        return F.when(n > 1, n * F.log2(n.cast("double"))).otherwise(F.lit(0.0))
-
-    def changed(state: Column, code: Column, by: int) -> Column:
-        count = F.element_at(state["counts"], code + 1)
-        return F.struct(F.transform(state["counts"], lambda n, i: F.when(i == code, n + by).otherwise(n)).alias("counts"),
-                        (state["total"] - weight(count) + weight(count + by)).alias("total"), state["least"].alias("least"))
-
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(1e9).alias("least"))
-    first = F.aggregate(F.slice(codes, 1, WINDOW), start, lambda s, c: changed(s, c, 1))
-    moves = F.arrays_zip(F.slice(codes, WINDOW + 1, F.length(value)).alias("enters"), codes.alias("leaves"))
+    def added(middle: Column, char: Column) -> Column:
+        """What one more ``char`` adds to the total of a window that so far is ``middle``."""
+        n = (F.length(middle) - F.length(F.replace(middle, char, F.lit("")))).cast("double")
+        return F.when(n > 0, (n + 1) * F.log2(n + 1) - n * F.log2(n)).otherwise(F.lit(0.0))
 
-    def slide(state: Column, move: Column) -> Column:
-        now = changed(changed(state, move["enters"], 1), move["leaves"], -1)
-        return F.struct(now["counts"].alias("counts"), now["total"].alias("total"),
-                        F.least(now["total"], state["least"]).alias("least"))
+    def moved(state: Column, at: Column) -> Column:
+        start = F.greatest(at - WINDOW + 1, F.lit(1))
+        middle = F.substring(value, start, at - start)
+        leaves = F.when(at > WINDOW, added(middle, F.substring(value, at - WINDOW, F.lit(1)))).otherwise(F.lit(0.0))
+        total = state["total"] + added(middle, F.substring(value, at, F.lit(1))) - leaves
+        return F.struct(total.alias("total"), F.when(at >= WINDOW, F.least(total, state["least"])).otherwise(state["least"]).alias("least"))
 
-    least = F.aggregate(F.filter(moves, lambda m: m["enters"].isNotNull()), first, slide,
-                        lambda s: F.least(s["least"], s["total"]))
-    return F.log2(F.lit(float(WINDOW))) - F.least(least, first["total"]) / WINDOW
+    start = F.struct(F.lit(0.0).alias("total"), F.lit(1e9).alias("least"))
+    return F.log2(F.lit(float(WINDOW))) - F.aggregate(F.sequence(F.lit(1), F.length(value)), start, moved, lambda s: s["least"]) / WINDOW
 
 
 def is_secret(value: Column) -> Column:
+    """Whether any window of ``value`` reaches the entropy of a secret. Long strings are looked at piece by piece, up to the first such window."""
     bits = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(BASE64_BITS)
-    return ~value.rlike(ALLOWED) & (highest_entropy(value) >= bits)
+    pieces = F.transform(F.sequence(F.lit(1), F.greatest(F.length(value) - WINDOW + 1, F.lit(1)), F.lit(PIECE)),
+                         lambda start: F.substring(value, start, F.lit(PIECE + WINDOW - 1)))
+    return ~value.rlike(ALLOWED) & F.exists(pieces, lambda piece: highest_entropy(piece) >= bits)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
