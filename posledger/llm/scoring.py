@@ -9,14 +9,16 @@ fits a model of its own to its texts, starting from the average of the round bef
 are dealt by hashes and averages are exact sums, so scores do not depend on the cluster.
 
 Words with at least one in SHARE of all occurrences, of which there can be SHARE at most,
-are looked up within each task. The others are joined with the table of counts, where
-none of them is frequent enough to slow one task down.
+are looked up within each task, by their hash. The others are joined with the table of counts, where
+none of them is frequent enough to slow one task down. A task looks up and encodes each distinct
+word of a slice of texts once.
 
 NULL text counts as empty; it has only its end. No document is left out or cut.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -31,8 +33,11 @@ from posledger.llm.attention import Attention, Blocks, classes_of, in_blocks, in
 from posledger.llm.batches import map_texts, slices
 from posledger.llm.pieces import Encoder
 from posledger.llm.storage import stored
+from posledger.llm.words import Words
 
-SHARE, LONGEST = 300_000, 64
+SHARE = 3_000_000
+#: Bytes of words whose pieces a task remembers.
+REMEMBERED = 8_000_000
 SHARD, ROUNDS, RATE = 2_000_000, 4, 0.01
 #: Pieces a model is fitted to at least; a smaller corpus is gone through several times.
 LEAST = 1_200_000
@@ -144,8 +149,60 @@ def log10(attention: Attention, texts: list[bytes], end: int) -> np.ndarray:
     return scores
 
 
-def encode_words(encoder: Encoder, texts: list[list[bytes]]) -> list[np.ndarray]:
-    return [np.frombuffer(b, "<i4") for b in encoder.encode_all([b" ".join(w).decode("utf-8", "replace") for w in texts])]
+class Reader:
+    """Turns texts into the classes of their pieces and the known part of their word scores."""
+
+    def __init__(self, frequent: tuple[np.ndarray, np.ndarray], pieces: Classes, model: bytes):
+        (self.hashes, self.logs), self.pieces, self.encoder = frequent, pieces, Encoder(model)
+        self.classes = pieces.classes.astype(np.uint8)
+        self.memory: dict[bytes, tuple[bytes, float]] = {}
+        self.remembered = 0
+
+    def encoded(self, words: list[bytes]) -> list[tuple[bytes, float]]:
+        """The classes of each word's pieces, and the log10 of their shares of them."""
+        if self.remembered > REMEMBERED:
+            self.memory.clear()
+            self.remembered = 0
+        new = [w for w in words if w not in self.memory]
+        ids = [np.frombuffer(b, "<i4") for b in self.encoder.encode_all([w.decode("utf-8", "replace") for w in new])]
+        flat = np.concatenate([*ids, np.zeros(0, np.int32)])
+        classes, bounds = self.classes[flat].tobytes(), np.cumsum([0, *map(len, ids)])
+        shares = np.bincount(np.repeat(np.arange(len(ids)), np.diff(bounds)), self.pieces.shares[flat], len(ids))
+        bounds = bounds.tolist()
+        self.memory.update(zip(new, zip([classes[a:b] for a, b in zip(bounds, bounds[1:])], shares.tolist(), strict=True), strict=True))
+        self.remembered += sum(map(len, new))
+        return [self.memory[w] for w in words]
+
+    def read(self, texts: list[str | None]) -> list:
+        """Per text: tokens, frequent ones among them, the sum of their logs, the other words, classes, and the sum of the shares."""
+        words, n = Words(texts, lower=True), len(texts)
+        text = np.repeat(np.arange(n), np.diff(words.first))
+        hashes, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        data = words.data.tobytes()
+        distinct = [data[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
+        place = np.minimum(np.searchsorted(self.hashes, hashes), max(0, len(self.hashes) - 1))
+        frequent = self.hashes[place] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
+        logs = np.where(frequent, self.logs[place], 0) if len(self.hashes) else np.zeros(len(hashes))
+        classes, shares = zip(*self.encoded(distinct), strict=True) if distinct else ((), ())
+        sizes = np.array(list(map(len, classes)), np.int64)
+        starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(classes), np.uint8)
+        length = sizes[which]
+        flat = flat[np.repeat(starts[which] - np.cumsum(length) + length, length) + np.arange(length.sum())]
+        ends = np.r_[0, np.cumsum(np.bincount(text, length, n))].astype(np.int32)
+        rare = np.flatnonzero(~frequent[which])
+        lists = np.r_[0, np.cumsum(np.bincount(text[rare], minlength=n))].astype(np.int32)
+        return [np.diff(words.first) + 1, np.bincount(text[frequent[which]], minlength=n), np.bincount(text, logs[which], n),
+                pa.ListArray.from_arrays(pa.array(lists), pa.array(distinct, pa.binary()).take(pa.array(which[rare]))),
+                pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(flat)]),
+                np.bincount(text, np.array(shares)[which], n) + self.pieces.shares[self.pieces.end]]
+
+
+def frequent_words(words: DataFrame, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes, in order, of the words with one in SHARE occurrences at least, and the log10 of their counts plus one."""
+    rows = words.where((F.col("n") * SHARE >= total) & (F.length("word") > 0)).toArrow()
+    found = Words([b.decode("utf-8", "replace") for b in rows["word"].to_pylist()]).hashes()
+    order = np.argsort(found)
+    return found[order], np.log10(rows["n"].to_numpy()[order] + 1.0)
 
 
 def score(docs: DataFrame, words: DataFrame, model: bytes) -> DataFrame:
@@ -155,31 +212,15 @@ def score(docs: DataFrame, words: DataFrame, model: bytes) -> DataFrame:
     the documents that are not ``held_out``, those that ``words`` counts.
     """
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = words.where((F.col("n") * SHARE >= total) & (F.length("word") <= LONGEST)).toArrow()
+    ends = words.where(F.length("word") == 0).agg(F.sum("n")).first()[0] or 0
     pieces = learn_classes(words, model)
     end = int(pieces.classes[pieces.end])
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((dict(zip(
-        frequent.column("word").to_pylist(), np.log10(frequent.column("n").to_numpy() + 1.0).tolist(), strict=True)), pieces))
-
-    def task():
-        known, (classes, shares, last, _) = shared.value
-        classes = classes.astype(np.uint8)
-        encoder = Encoder(model)
-
-        def run(texts: list[str | None]) -> list:
-            tokens = [words_of(t) for t in texts]
-            ids = encode_words(encoder, tokens)
-            tokens = [[*t, END] for t in tokens]
-            logs = [[x for x in map(known.get, t) if x is not None] for t in tokens]
-            rare = [[w for w in t if w not in known] for t in tokens]
-            return [list(map(len, tokens)), list(map(len, logs)), list(map(sum, logs)), rare,
-                    [classes[i].tobytes() for i in ids], [float(shares[i].sum() + shares[last]) for i in ids]]
-        return run
-
+    shared = context.broadcast((frequent_words(words, total), pieces))
     marked = map_texts(docs, [T.StructField("n_tokens", T.LongType()), T.StructField("n_frequent", T.LongType()),
                               T.StructField("logs", T.DoubleType()), T.StructField("rare", T.ArrayType(T.BinaryType())),
-                              T.StructField("classes", T.BinaryType()), T.StructField("shares", T.DoubleType())], ["text"], task).drop("text")
+                              T.StructField("classes", T.BinaryType()), T.StructField("shares", T.DoubleType())], ["text"],
+                       lambda: Reader(*shared.value, model).read).drop("text")
     marked = stored(marked.withColumn("row", F.monotonically_increasing_id()), "scores")
     fitted = context.broadcast(fit(marked.where("not held_out"), pieces.total, end))
     met = (marked.select("row", F.explode("rare").alias("word")).join(words, "word")
@@ -189,9 +230,9 @@ def score(docs: DataFrame, words: DataFrame, model: bytes) -> DataFrame:
                        lambda: lambda texts: [log10(fitted.value, texts, end).tolist()])
     return (scored.join(met, "row", "left")
             .withColumn("score", F.col("score") + F.col("shares"))
-            .withColumn("n_known", F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)))
+            .withColumn("n_known", F.col("n_frequent") + F.coalesce("n_rare", F.lit(0)) + int(ends > 0))
             .withColumn("train_tokens", F.lit(total).cast("long"))
-            .withColumn("base_score", F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - n_tokens * F.log10(F.lit(float(total + distinct + 1))))
+            .withColumn("base_score", F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + math.log10(ends + 1) - n_tokens * F.log10(F.lit(float(total + distinct + 1))))
             .drop("row", "n_frequent", "logs", "n_rare", "rare_logs", "classes", "shares"))
 
 
