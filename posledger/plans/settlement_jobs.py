@@ -9,9 +9,11 @@ folder when they need its output, and return what was written, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -90,8 +92,9 @@ def lines_of_day(lines: DataFrame, run_date: date | str | None) -> DataFrame:
     return lines.where(F.col("file_path").endswith(f"POS_TXN_{d:%Y%m%d}.DAT"))
 
 
-def settlement_lines(lines: DataFrame, rounding: str = "float", checked: DataFrame | None = None) -> DataFrame:
-    """All extract lines of the valid current feed lines.
+def settlement_lines(lines: DataFrame, rounding: str = "float", checked: DataFrame | None = None,
+                     kinds: Sequence[str] = KINDS) -> DataFrame:
+    """The extract lines of the valid current feed lines, of all ``kinds`` unless some are named.
 
     Columns: kind ('lake', 'customer', 'bank'), run_date, store_id (the
     file's store), source_line (the feed line number), partner_bank (bank lines
@@ -101,15 +104,14 @@ def settlement_lines(lines: DataFrame, rounding: str = "float", checked: DataFra
     tx = settle(transactions_of(checked) if checked is not None else feed_transactions(lines), rounding=rounding)
     routed = routed_condition(F.col("payment_mode"), F.col("partner_bank"))
     base = [F.col("run_date"), F.col("file_store").alias("store_id"), F.col("line_no").alias("source_line")]
-    per_kind = F.array(
-        F.struct(F.lit("lake").alias("kind"), F.lit(None).cast("string").alias("partner_bank"),
-                 lake_line().alias("line")),
-        F.struct(F.lit("customer").alias("kind"), F.lit(None).cast("string").alias("partner_bank"),
-                 customer_line().alias("line")),
-        F.when(routed, F.struct(F.lit("bank").alias("kind"),
-                                F.coalesce(F.col("partner_bank"), F.lit("")).alias("partner_bank"),
-                                bank_line().alias("line"))),
-    )
+    nobody = F.lit(None).cast("string").alias("partner_bank")
+    made = {
+        "lake": F.struct(F.lit("lake").alias("kind"), nobody, lake_line().alias("line")),
+        "customer": F.struct(F.lit("customer").alias("kind"), nobody, customer_line().alias("line")),
+        "bank": F.when(routed, F.struct(F.lit("bank").alias("kind"), F.coalesce(F.col("partner_bank"), F.lit("")).alias("partner_bank"),
+                                        bank_line().alias("line"))),
+    }
+    per_kind = F.array(*[made[kind] for kind in kinds])
     out = tx.select(*base, F.explode(F.array_compact(per_kind)).alias("x"))
     return out.select("x.kind", "run_date", "store_id", "source_line", "x.partner_bank", "x.line")
 
@@ -130,7 +132,7 @@ MANIFEST_SCHEMA = "source_line BIGINT, store_id STRING, partner_bank STRING, kin
 
 
 def run_settlement(spark: SparkSession, lines: DataFrame, dst: str, run_date: date | str | None = None,
-                   rounding: str = "float", repair: bool = False) -> SettlementOutput:
+                   rounding: str = "float", repair: bool = False, kinds: Sequence[str] = KINDS) -> SettlementOutput:
     """Settle the feed and write its extracts below ``dst``.
 
     ``dst/lake``, ``dst/customer`` and ``dst/bank`` hold one folder per run
@@ -146,7 +148,7 @@ def run_settlement(spark: SparkSession, lines: DataFrame, dst: str, run_date: da
     extracts of stores or banks no longer present; without one, every day is
     replaced.
 
-    With ``repair``, rejected lines that still hold a whole transaction are settled too and leave
+    ``kinds`` names the extracts to write, all three by default. With ``repair``, rejected lines that still hold a whole transaction are settled too and leave
     the quarantine; ``dst/recovered`` lists them. As days are replaced whole, doing it again
     settles no line twice.
     """
@@ -155,7 +157,7 @@ def run_settlement(spark: SparkSession, lines: DataFrame, dst: str, run_date: da
     checked = with_reject_reason(current_lines(feed)).persist(StorageLevel.MEMORY_AND_DISK)
     recovered = repaired_lines(checked) if repair else None
     settled = with_repairs(checked, recovered) if repair else checked
-    extract = settlement_lines(feed, rounding, settled).persist(StorageLevel.MEMORY_AND_DISK)
+    extract = settlement_lines(feed, rounding, settled, kinds).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # Forces every line expression, so width and sign checks fire here.
         n = extract.agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("line")).alias("chars")).collect()[0]["n"]
@@ -163,7 +165,7 @@ def run_settlement(spark: SparkSession, lines: DataFrame, dst: str, run_date: da
         parts = ["store_id"] if day else ["run_date", "store_id"]
         out = SettlementOutput(dst, f"{dst}/lake", f"{dst}/customer", f"{dst}/bank", f"{dst}/quarantine",
                                f"{dst}/manifest", int(n))
-        for kind in KINDS:
+        for kind in kinds:
             rows = extract.where(F.col("kind") == kind)
             keys = parts + (["partner_bank"] if kind == "bank" else [])
             write_extract(rows, f"{dst}/{kind}{suffix}", keys, order_by=["source_line"])
@@ -189,8 +191,8 @@ EXTRACT_KEYS = {
 }
 
 
-def read_settlement(spark: SparkSession, out: SettlementOutput) -> DataFrame:
-    """The written extracts read back in the settlement row form.
+def read_settlement(spark: SparkSession, out: SettlementOutput, kinds: Sequence[str] = KINDS) -> DataFrame:
+    """The written extracts of ``kinds`` read back in the settlement row form.
 
     Each line's position in its folder, counted from the files themselves, is
     looked up in the manifest to give back its ``source_line``; a line written
@@ -198,7 +200,7 @@ def read_settlement(spark: SparkSession, out: SettlementOutput) -> DataFrame:
     """
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(out.manifest)
     parts = []
-    for kind in KINDS:
+    for kind in kinds:
         keys = [k.split(" ")[0] for k in EXTRACT_KEYS[kind].split(", ")]
         written = read_extract(spark, getattr(out, kind), EXTRACT_KEYS[kind])
         if kind == "bank":
@@ -213,7 +215,7 @@ def read_settlement(spark: SparkSession, out: SettlementOutput) -> DataFrame:
             (F.col("w.partner_bank") if kind == "bank" else F.lit(None).cast("string")).alias("partner_bank"),
             F.col("w.line").alias("line"))
         parts.append(matched)
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return reduce(DataFrame.unionByName, parts)
 
 
 def settlement(spark: SparkSession, tables_dir: str, dst: str | None = None) -> DataFrame:
@@ -225,7 +227,8 @@ def settlement(spark: SparkSession, tables_dir: str, dst: str | None = None) ->
 
 
 def _extract_query(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
-    settled = settlement(spark, tables_dir).where(F.col("kind") == kind)
+    out = run_settlement(spark, feed_lines(spark, tables_dir), new_work_dir(spark, f"{kind}-extract"), kinds=[kind])
+    settled = read_settlement(spark, out, [kind])
     cols = ["run_date", "store_id", "source_line", "line"]
     return settled.select("partner_bank", *cols) if kind == "bank" else settled.select(*cols)
 
