@@ -7,7 +7,7 @@ start from the dictionary alone, so a long text's own repetitions never drown th
 dictionary's share. A prediction with too narrow a margin over the runner-up is rejected.
 
 Dictionaries are learned from a bounded sample of labelled rows (``SAMPLES`` texts per
-language, ``SAMPLE_CHARS`` of each); every text is judged whole.
+language, ``SAMPLE_CHARS`` of each, from anywhere in it); every text is judged whole.
 """
 
 from __future__ import annotations
@@ -42,13 +42,15 @@ def learn(labelled: DataFrame) -> dict[str, bytes]:
 
     Rows without a text or a language are left out. One text is drawn from each of
     ``SAMPLES`` hash buckets per language, so the driver gets a bounded sample whatever
-    the number of rows, and the same one in any row order.
+    the number of rows, and the same one in any row order. The hash also says where in a
+    text its characters are taken.
     """
     rows = (labelled.where("length(text) > 0 and lang is not null")
             .select("lang", "text", F.xxhash64(F.col("doc_id").cast("string")).alias("mixed")))
     drawn = rows.groupBy("lang", F.pmod("mixed", F.lit(SAMPLES)).alias("bucket")).agg(F.min("mixed").alias("mixed"))
+    start = F.pmod(F.xxhash64("mixed"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
     sample = (rows.join(F.broadcast(drawn.select("lang", "mixed")), ["lang", "mixed"], "left_semi")
-              .select("lang", "mixed", F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct())
+              .select("lang", "mixed", F.substring("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")).distinct())
     texts: dict[str, list[str]] = {}
     for row in sorted(sample.collect()):
         texts.setdefault(row.lang, []).append(row.text)
