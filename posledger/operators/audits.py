@@ -33,6 +33,34 @@ def paid_again(tx: DataFrame) -> DataFrame:
     return failed.join(next_hour, key, "left").withColumn("paid_at", F.coalesce("paid_at", near)).where("paid_at is not null")
 
 
+def purchases_per_day(tx: DataFrame) -> DataFrame:
+    """Per store and day, how many purchases were paid at once, recovered by another attempt or lost.
+
+    Attempts of one customer at one store over one amount form a purchase as long as each comes within an
+    hour of the one before. Those of one clock hour always do, so they are added up first: what is then put in
+    order is one row per hour, however many attempts a customer makes. A line sent twice changes nothing.
+    """
+    key = ["file_store", "cust_id", "amount_paid"]
+    status = F.col("txn_status")
+    hours = (tx.where((F.col("cust_id") != WALK_IN) & status.isin("FAILED", "SUCCESS"))
+             .groupBy(*key, F.date_trunc("hour", "txn_timestamp").alias("hour"))
+             .agg(F.min("txn_timestamp").alias("first_at"), F.max("txn_timestamp").alias("last_at"),
+                  F.bool_or(status == "FAILED").alias("failed"), F.bool_or(status == "SUCCESS").alias("paid")))
+    in_order = Window.partitionBy(*key).orderBy("hour")
+    apart = F.col("first_at") > F.lag("last_at").over(in_order) + F.expr("interval 1 hour")
+    purchases = (hours.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int"))
+                 .withColumn("purchase", F.sum("apart").over(in_order))
+                 .groupBy(*key, "purchase")
+                 .agg(F.to_date(F.min("first_at")).alias("start_date"), F.bool_or("failed").alias("failed"), F.bool_or("paid").alias("paid")))
+    recovered, lost = F.col("failed") & F.col("paid"), ~F.col("paid")
+
+    def amount(which):
+        return F.sum(F.when(which, F.col("amount_paid")).otherwise(0)).cast("decimal(19,2)")
+    return purchases.groupBy(F.col("file_store").alias("store_id"), "start_date").agg(
+        F.count(F.lit(1)).alias("purchases"), F.count_if(~F.col("failed")).alias("paid"), F.count_if(recovered).alias("recovered"),
+        F.count_if(lost).alias("lost"), amount(recovered).alias("recovered_amount"), amount(lost).alias("lost_amount"))
+
+
 def missing_numbers(checked: DataFrame) -> DataFrame:
     """Unbroken ranges of transaction numbers that no valid line of a file has, up to its greatest one.
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from posledger.functions.money import parse_explicit_decimal
 from posledger.functions.paths import date_in_name, parent_folder
 from posledger.functions.text import strip_ws
-from posledger.operators.settlement import settle
+from posledger.operators.settlement import bank_routed, settle
+from posledger.sinks.extracts import bank_line
 from posledger.sources.feed import (
-    LINE_COLUMNS, current_lines, field, latest_deliveries, reject_reason, transactions_of,
+    LINE_COLUMNS, current_lines, field, latest_deliveries, reject_reason, transactions_of, with_reject_reason,
 )
 
 MONEY_SUM = "decimal(19,2)"
@@ -104,6 +105,28 @@ def redelivery_changes(lines: DataFrame) -> DataFrame:
                     "old_record", "new_record"))
 
 
+def bank_corrections(lines: DataFrame) -> DataFrame:
+    """What each bank must change in the extract it got for a file's first delivery, to match the latest one.
+
+    Only files delivered again are read in full. The two versions of a bank line meet in one
+    aggregation, so no deliveries are joined with each other.
+    """
+    ends = ranked_deliveries(lines).where("file_deliveries > 1 and (recency = 1 or recency = file_deliveries)").select(
+        "delivery_id", (F.col("recency") == 1).alias("latest"))
+    delivered = lines.select(*LINE_COLUMNS).join(ends, "delivery_id").distinct()
+    routed = bank_routed(settle(transactions_of(with_reject_reason(delivered))))
+    version = F.struct(bank_line().alias("line"), F.col("bank_payable").alias("payable"))
+    both = routed.groupBy("file_path", "line_no", "partner_bank", "file_store", "run_date").agg(
+        F.max(F.when(~F.col("latest"), version)).alias("old"), F.max(F.when(F.col("latest"), version)).alias("new"))
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "withdrawn")
+              .when(F.col("old.line") != F.col("new.line"), "altered"))
+    old, new = F.col("old.payable"), F.col("new.payable")
+    return both.withColumn("change", change).where("change is not null").select(
+        "partner_bank", F.col("file_store").alias("store_id"), "run_date", "file_path", "line_no", "change",
+        old.alias("old_payable"), new.alias("new_payable"),
+        (F.coalesce(new, F.lit(0)) - F.coalesce(old, F.lit(0))).cast("decimal(9,2)").alias("difference"))
+
+
 def delivery_lag_summary(lines: DataFrame) -> DataFrame:
     """Per store: files, deliveries, redelivered files and how late deliveries land.
 

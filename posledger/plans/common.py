@@ -13,6 +13,12 @@ def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "pos_feed_lines")
 
 
+def both_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of the regular feed and of the retry feed as one feed."""
+    columns = ["file_path", "delivery_id", "arrived_at", "line_no", "record"]
+    return feed_lines(spark, tables_dir).select(*columns).union(read_table(spark, tables_dir, "retry_feed_lines").select(*columns))
+
+
 def lake_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lake_lines")
 

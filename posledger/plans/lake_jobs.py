@@ -20,6 +20,7 @@ from posledger.operators import reconcile as rc
 from posledger.operators import summaries as gold
 from posledger.operators.enrich import silver_rows, trim_text as trim_text_op
 from posledger.operators.ordinal import line_block, with_ordinal
+from posledger.operators.profile import profile_columns
 from posledger.operators.settlement import BANK_RATE, CUSTOMER_RATE, charge_columns, routed_condition
 from posledger.plans.common import bank_lines, copybooks, lake_lines
 from posledger.session import new_work_dir, shared_dir
@@ -162,6 +163,12 @@ def silver_transform(spark: SparkSession, tables_dir: str, out_dir: str | None =
         *[f.split(" ")[0] for f in SILVER_SCHEMA.split(", ")])
 
 
+def silver_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of silver profiled per month of the run date."""
+    fields = [f.split(" ")[0] for f in BRONZE_SCHEMA.split(", ")][3:]
+    return profile_columns(silver_table(spark, tables_dir), fields, F.trunc("run_date", "month")).withColumnRenamed("part", "month")
+
+
 LAYER_COLUMNS = ["source_file", "_row_id", "run_date", "txn_id", "amount_paid", "bank_payable", "customer_payable",
                  "txn_status"]
 

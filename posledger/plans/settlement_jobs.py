@@ -29,7 +29,7 @@ from posledger.functions.money import (
 from posledger.functions.paths import date_in_name, parent_folder
 from posledger.functions.text import cut, strip_ws
 from posledger.operators import reports as rp
-from posledger.operators.audits import missing_numbers, paid_again
+from posledger.operators.audits import missing_numbers, paid_again, purchases_per_day
 from posledger.operators.enrich import bank_present as bank_present_op
 from posledger.operators.enrich import with_cash_flag, with_kiosk_flag, with_txn_timestamp
 from posledger.operators.settlement import (
@@ -40,7 +40,7 @@ from posledger.operators.settlement import (
     with_bank_charges,
     with_customer_charges,
 )
-from posledger.plans.common import feed_lines
+from posledger.plans.common import both_feeds, feed_lines
 from posledger.session import new_work_dir
 from posledger.sinks.extracts import (
     LAKE_TAIL,
@@ -68,7 +68,6 @@ from posledger.sources.feed import (
     with_reject_reason,
     with_repairs,
 )
-from posledger.sources.tables import read_table
 
 KINDS = ("lake", "customer", "bank")
 
@@ -273,13 +272,16 @@ def quarantine_recovery(spark: SparkSession, tables_dir: str, dst: str | None =
 
 def refund_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed payments of both feeds that the customer made again within an hour, and what was charged on them."""
-    columns = ["file_path", "delivery_id", "arrived_at", "line_no", "record"]
-    lines = feed_lines(spark, tables_dir).select(*columns).union(read_table(spark, tables_dir, "retry_feed_lines").select(*columns))
-    return settle(paid_again(feed_transactions(lines))).select(
+    return settle(paid_again(feed_transactions(both_feeds(spark, tables_dir)))).select(
         "file_path", "line_no", F.col("file_store").alias("store_id"), F.to_date("txn_timestamp").alias("txn_date"), "txn_id", "cust_id",
         "amount_paid", "bank_charge", "customer_charge", "paid_at")
 
 
+def purchase_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and day, purchases of both feeds paid at once, recovered by another attempt or lost."""
+    return purchases_per_day(feed_transactions(both_feeds(spark, tables_dir)))
+
+
 def missing_txn_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranges of transaction numbers missing from each feed file, with the file's rejected lines."""
     return missing_numbers(with_reject_reason(current_lines(feed_lines(spark, tables_dir))))

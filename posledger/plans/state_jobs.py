@@ -14,6 +14,7 @@ from posledger.plans.common import feed_lines
 from posledger.plans.settlement_jobs import _day
 from posledger.session import new_work_dir
 from posledger.sinks.layers import write_days
+from posledger.sinks.line_history import add_deliveries, settled_versions
 from posledger.sinks.settled_table import merge_deliveries, settled_table
 from posledger.sources.feed import feed_transactions
 
@@ -59,6 +60,13 @@ def feed_redelivery_upsert(spark: SparkSession, tables_dir: str, table_path: str
     return run_redelivery_upsert(spark, feed_lines(spark, tables_dir), path)
 
 
+def settled_history(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Every version of each settled line with the time it held, stored from all feed deliveries."""
+    path = table_path or f"{new_work_dir(spark, 'history')}/history"
+    add_deliveries(spark, path, feed_lines(spark, tables_dir))
+    return settled_versions(spark, path)
+
+
 # --- merging one day into store-day sales -------------------------------------
 
 STORE_DAY_SCHEMA = ("txn_date DATE, store_id STRING, txns BIGINT, total_amount DECIMAL(19,2), "
