@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from posledger.llm.batches import map_texts
 from posledger.llm.components import components
 from posledger.llm.minhash import permutations, shingles, signatures
-from posledger.llm.storage import stored
+from posledger.llm.storage import joined, stored
 
 CHUNKS, LENGTH = 10, 6
 #: Symbols in which candidates may differ before they are compared in full: at a similarity of
@@ -71,7 +71,7 @@ def _signed_alike(pairs: DataFrame, signed: DataFrame) -> DataFrame:
     """The pairs (``id``, ``hub``) whose signatures differ in DIFFERING symbols at most."""
     one = signed.select("id", F.col("signature").alias("one"))
     other = signed.select(F.col("id").alias("hub"), F.col("signature").alias("other"))
-    return map_texts(pairs.join(one, "id").join(other, "hub"), [T.StructField("differing", T.IntegerType())],
+    return map_texts(joined(joined(pairs, one, "id"), other, "hub"), [T.StructField("differing", T.IntegerType())],
                      ["one", "other"], lambda: alike).where(F.col("differing") <= DIFFERING).select("id", "hub")
 
 
@@ -81,9 +81,9 @@ def differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     With d shingles of the hub missing and a added, weight is 100 d + percent a. The two are near
     copies when it is no more than room, which is (100 - percent) times the size of the hub's set.
     """
-    of_hubs = sets.join(pairs.select(F.col("hub").alias("id")).distinct(), "id", "left_semi").select(
+    of_hubs = joined(sets, pairs.select(F.col("hub").alias("id")).distinct(), "id", "left_semi").select(
         F.col("id").alias("hub"), F.col("set").alias("hub_set"))
-    return pairs.join(sets, "id").join(of_hubs, "hub").select(
+    return joined(joined(pairs, sets, "id"), of_hubs, "hub").select(
         "id", "hub", F.array_except("hub_set", "set").alias("missing"), F.array_except("set", "hub_set").alias("added"),
         (F.size("hub_set") * (100 - percent)).alias("room")).select(
         "id", "hub", F.concat("missing", "added").alias("apart"),
@@ -104,7 +104,7 @@ def beside_hubs(differences: DataFrame, groups: DataFrame, percent: int) -> Data
     share s of them have a common one that is followed by s - 1 or more in both: only there are they
     paired. The largest group of a difference is joined with the others, never with itself.
     """
-    placed = differences.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = joined(differences, groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     least = F.expr(f"if(weight <= room, floor(weight / {100 + percent}) + 1, ceil((weight - room) / {100 + percent}))")
     apart = placed.select("hub", "id", "component", "weight", "room", least.alias("least"), F.explode("apart").alias("shingle"))
     several = (apart.groupBy("hub", "shingle", "component").agg(F.count("*").alias("n"))
@@ -112,18 +112,18 @@ def beside_hubs(differences: DataFrame, groups: DataFrame, percent: int) -> Data
                                               F.max(F.struct("n", "component")).alias("largest"))
                .where("components > 1").select("hub", "shingle", "holders", F.col("largest.component").alias("largest")))
     own = Window.partitionBy("hub", "id")
-    first = stored(apart.join(several, ["hub", "shingle"])
+    first = stored(joined(apart, several, ["hub", "shingle"])
                    .withColumn("place", F.row_number().over(own.orderBy("holders", "shingle")))
                    .withColumn("left", F.count("*").over(own) - F.col("place") + 1)
                    .where("left >= least").drop("least", "holders", "place"), "near-differences")
-    pairs = first.where("component <> largest").alias("x").join(first.alias("y"), ["hub", "shingle"]).where(
+    pairs = joined(first.where("component <> largest").alias("x"), first.alias("y"), ["hub", "shingle"]).where(
         F.expr(f"x.component <> y.component and {100 + percent} * least(x.left, y.left) >= x.weight + y.weight - x.room")).select(
         "hub", F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
     one, other = (differences.select("hub", F.col("id").alias(x), F.col("apart").alias(f"apart_{x}"),
                                      F.col("weight").alias(f"weight_{x}"), "room").drop(*["room"] * (x == "b")) for x in "ab")
     shared = F.size(F.array_intersect("apart_a", "apart_b"))
-    return pairs.join(one, ["hub", "a"]).join(other, ["hub", "b"]).where(
+    return joined(joined(pairs, one, ["hub", "a"]), other, ["hub", "b"]).where(
         (100 + percent) * shared >= F.col("weight_a") + F.col("weight_b") - F.col("room")).select("a", "b")
 
 
@@ -139,20 +139,20 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     sketches = stored(map_texts(texts, SKETCH, ["text"], lambda: lambda t: sketch(t, size)).drop("text"), "near-sketches")
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("id"))
-    signed = stored(filled.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    signed = stored(joined(filled, classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
                     .select(F.col("doc_id").alias("id"), "signature").dropDuplicates(["id"]), "near-signatures")
     keys = map_texts(signed, [T.StructField("keys", T.ArrayType(T.LongType()))], ["signature"], lambda: chunk_keys
                      ).select("id", F.explode("keys").alias("key"))
     met = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    met = stored(keys.join(met, "key"), "near-keys")
+    met = stored(joined(keys, met, "key"), "near-keys")
     # A key's hub is its document that meets most others: these were mostly edited from it.
     meetings = met.groupBy("id").agg(F.sum("n").alias("meetings"))
-    hubs = met.join(meetings, "id").groupBy("key").agg(F.max(F.struct("meetings", (-F.col("id")).alias("hub"))).alias("most")).select(
+    hubs = joined(met, meetings, "id").groupBy("key").agg(F.max(F.struct("meetings", (-F.col("id")).alias("hub"))).alias("most")).select(
         "key", (-F.col("most.hub")).alias("hub"))
-    shared = stored(met.select("id", "key").join(hubs, "key"), "near-hubs")
+    shared = stored(joined(met.select("id", "key"), hubs, "key"), "near-hubs")
 
     wanted = met.select(F.col("id").alias("doc_id")).distinct()
-    sets = stored(map_texts(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]),
+    sets = stored(map_texts(joined(texts, wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]),
                             [T.StructField("set", T.ArrayType(T.LongType()))], ["text"], lambda: lambda t: shingle_sets(t, size))
                   .select(F.col("doc_id").alias("id"), "set"), "near-sets")
 
@@ -163,15 +163,15 @@ def near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     links = stored(_near_hub(differences(_signed_alike(best, signed), sets, percent)), "near-links")
 
     # Where that leaves documents of one key unconnected, with the hub of that key and by their differences from it.
-    placed = shared.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = joined(shared, components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    apart = stored(differences(shared.join(mixed.select("key"), "key", "left_semi").select("id", "hub").distinct(), sets, percent),
+    apart = stored(differences(joined(shared, mixed.select("key"), "key", "left_semi").select("id", "hub").distinct(), sets, percent),
                    "near-apart")
     links = links.union(_near_hub(apart))
     groups = components(links.union(stored(beside_hubs(apart, components(links), percent), "near-links")))
 
-    of_class = classes.join(groups, "id", "left").select("n_shingles", "set_key", F.coalesce("component", "id").alias("component"))
-    return sketches.join(of_class, ["n_shingles", "set_key"], "left").select(
+    of_class = joined(classes, groups, "id", "left").select("n_shingles", "set_key", F.coalesce("component", "id").alias("component"))
+    return joined(sketches, of_class, ["n_shingles", "set_key"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
 
 

@@ -16,3 +16,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def joined(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """A join of two tables that both grow with the corpus: always by sorting.
+
+    Spark takes a Parquet table for as large as its compressed files. Rows that take a hundred times
+    as much in memory would be collected on the driver and sent to every executor.
+    """
+    return left.join(right.hint("merge"), on, how)
