@@ -8,7 +8,7 @@ A line stored twice in one delivery counts once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from posledger.functions.dates import parse_timestamp
@@ -61,11 +61,14 @@ def current_lines(lines: DataFrame) -> DataFrame:
 
     The semi-join lets adaptive execution broadcast the per-file table when it
     proves small at runtime and fall back to a (skew-split) sort-merge join
-    otherwise. Copies are identical in every column, so a whole-row distinct
-    (hash aggregate, combined map-side) removes them.
+    otherwise. Copies are identical in every column. Lines are then dealt by their
+    number, too, so that a large file spreads over many tasks, and sorted, so that
+    copies follow each other and no task holds a hash table of all its lines.
     """
     latest = latest_deliveries(lines).select("delivery_id")
-    return lines.select(*LINE_COLUMNS).join(latest, "delivery_id", "left_semi").distinct()
+    current = lines.select(*LINE_COLUMNS).join(latest, "delivery_id", "left_semi").repartition("delivery_id", "line_no")
+    copies = Window.partitionBy("line_no", "delivery_id", "file_path", "record").orderBy("line_no")
+    return current.withColumn("copy", F.lag(F.lit(True)).over(copies)).where("copy is null").drop("copy")
 
 
 def field(record: Column, name: str) -> Column:

@@ -34,6 +34,25 @@ def test_customer_store_switching(spark):
     ]
 
 
+def test_the_lines_of_one_large_file_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from feed_rows import FEED_SCHEMA, delivery, feed_path, feed_record
+    from posledger.sources.feed import current_lines
+
+    rows = delivery(feed_path(), 1, dt.datetime(2026, 1, 6), [feed_record(txn=f"TXN{i:06d}") for i in range(400)])
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        tasks = current_lines(spark.createDataFrame(rows + rows[:50], FEED_SCHEMA)).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(r["count"] for r in tasks) == 400 and max(r["count"] for r in tasks) < 100
+
+
 def test_double_sends_are_consecutive_identical_lines_not_stored_copies(spark):
     from feed_rows import FEED_SCHEMA, delivery, feed_path, feed_record
     from posledger.operators.deliveries import double_send_exposure
