@@ -210,15 +210,14 @@ def double_send_exposure(lines: DataFrame) -> DataFrame:
     before it in the same delivery -- with the amount and charges settled for
     the second copy.
 
-    Each current line is stacked with a copy of itself shifted to the next line
-    number, then grouped by (delivery_id, line_no): a key holds at most its own
-    line and the one before it, so no file goes to one task, and both stacked
-    branches read the same de-duplicated lines.
+    Each current line stands under its own number and under the next one, then
+    lines are grouped by (delivery_id, line_no): a key holds at most its own
+    line and the one before it, so no file goes to one task.
     """
-    current = current_lines(lines).select("delivery_id", "file_path", "line_no", "record")
-    stacked = current.withColumn("is_self", F.lit(True)).unionByName(
-        current.select("delivery_id", "file_path", (F.col("line_no") + F.lit(1)).alias("line_no"), "record",
-                       F.lit(False).alias("is_self")))
+    places = F.inline(F.array(F.struct(F.col("line_no").alias("place"), F.lit(True).alias("is_self")),
+                              F.struct((F.col("line_no") + F.lit(1)).alias("place"), F.lit(False).alias("is_self"))))
+    stacked = current_lines(lines).select("delivery_id", "file_path", "record", places).withColumnRenamed(
+        "place", "line_no").repartition("delivery_id", "line_no")
     paired = stacked.groupBy("delivery_id", "file_path", "line_no").agg(
         F.max(F.when(F.col("is_self"), F.col("record"))).alias("record"),
         F.max(F.when(~F.col("is_self"), F.col("record"))).alias("previous"))
