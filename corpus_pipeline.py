@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from posledger.llm import language, leaks, lines, near_copies, pieces
 from posledger.llm.queries import piece_model
-from posledger.llm.storage import stored
+from posledger.llm.storage import joined, stored
 
 
 def _beside_text(docs: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest ``doc_id``."""
     copies = near_copies.near_copies(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return joined(docs, copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
