@@ -54,6 +54,8 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
 
 
 LINE_COLUMNS = ["file_path", "delivery_id", "line_no", "record"]
+#: Feed lines that one task sorts.
+TASK_LINES = 200_000
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
@@ -63,10 +65,12 @@ def current_lines(lines: DataFrame) -> DataFrame:
     proves small at runtime and fall back to a (skew-split) sort-merge join
     otherwise. Copies are identical in every column. Lines are then dealt by their
     number, too, so that a large file spreads over many tasks, and sorted, so that
-    copies follow each other and no task holds a hash table of all its lines.
+    copies follow each other and no task holds a hash table of all its lines. The
+    lines are counted first: a longer feed takes more tasks, not larger ones.
     """
     latest = latest_deliveries(lines).select("delivery_id")
-    current = lines.select(*LINE_COLUMNS).join(latest, "delivery_id", "left_semi").repartition("delivery_id", "line_no")
+    tasks = lines.sparkSession.sparkContext.defaultParallelism + lines.count() // TASK_LINES
+    current = lines.select(*LINE_COLUMNS).join(latest, "delivery_id", "left_semi").repartition(tasks, "delivery_id", "line_no")
     copies = Window.partitionBy("line_no", "delivery_id", "file_path", "record").orderBy("line_no")
     return current.withColumn("copy", F.lag(F.lit(True)).over(copies)).where("copy is null").drop("copy")
 

@@ -53,6 +53,18 @@ def test_the_lines_of_one_large_file_spread_over_tasks(spark):
     assert sum(r["count"] for r in tasks) == 400 and max(r["count"] for r in tasks) < 100
 
 
+def test_a_longer_feed_takes_more_tasks_not_larger_ones(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from feed_rows import FEED_SCHEMA, delivery, feed_path, feed_record
+    from posledger.sources import feed
+
+    monkeypatch.setattr(feed, "TASK_LINES", 50, raising=False)
+    rows = delivery(feed_path(), 1, dt.datetime(2026, 1, 6), [feed_record(txn=f"TXN{i:06d}") for i in range(4000)])
+    tasks = feed.current_lines(spark.createDataFrame(rows, FEED_SCHEMA)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 4000 and max(r["count"] for r in tasks) < 150
+
+
 def test_double_sends_are_consecutive_identical_lines_not_stored_copies(spark):
     from feed_rows import FEED_SCHEMA, delivery, feed_path, feed_record
     from posledger.operators.deliveries import double_send_exposure
