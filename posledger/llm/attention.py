@@ -1,8 +1,10 @@
 """A small causal self-attention model over subword ids, trained and run in numpy.
 
-The model predicts the class of the next piece from the classes of the pieces before it; a
-piece's share of its class comes from counts over the whole corpus. Classes hold equal
-shares of all occurrences, so frequent pieces have one of their own.
+The model reads the ids of the pieces before each piece and gives the probability of its id.
+Ids are numbered by frequency, and every one has an embedding of its own: the sum of one row
+for the high and one for the low digit of its number, so there are few parameters. The next id
+is found by a binary tree over all ids. Attention decides its first LEVELS branchings, which
+leave 1 in 2**LEVELS of all occurrences; from there on, counts over the whole corpus do.
 
 Texts are cut into blocks of BLOCK pieces. A block attends to itself, causally, and to the
 whole block before it, so windows overlap, every piece is scored once, and a text's score
@@ -19,14 +21,19 @@ from typing import NamedTuple
 
 import numpy as np
 
-BLOCK, WIDTH, CLASSES = 16, 16, 64
-FAR = np.float32(-1e9)
+BLOCK, WIDTH, LEVELS, DIGIT = 8, 16, 6, 256
+BRANCHES = 2**LEVELS
+MOST = np.float32(80)
 #: Distance of each context position, in both blocks, from each position of the block.
 DISTANCE = BLOCK + np.arange(BLOCK)[:, None] - np.arange(2 * BLOCK)[None, :]
+#: The branchings on the way to each branch, and which way it goes there.
+LEVEL = np.arange(LEVELS)
+NODES = (1 << LEVEL) + (np.arange(BRANCHES)[:, None] >> (LEVELS - LEVEL))
+TURNS = (np.arange(BRANCHES)[:, None] >> (LEVELS - 1 - LEVEL) & 1).astype(np.float32)
 
 
 class Blocks(NamedTuple):
-    """Classes of texts' pieces in blocks: what stands before each, the piece, whether it counts, and whether a text starts."""
+    """Texts' pieces in blocks: what stands before each, the piece, whether it counts, and whether a text starts."""
     before: np.ndarray
     piece: np.ndarray
     counts: np.ndarray
@@ -34,44 +41,53 @@ class Blocks(NamedTuple):
     text: np.ndarray
 
 
-def in_blocks(texts: list[np.ndarray], end: int) -> Blocks:
-    """Each text followed by ``end``, which also stands before its first piece."""
-    lengths = np.array([len(t) + 1 for t in texts], np.int64)
+def in_blocks(pieces: np.ndarray, sizes: np.ndarray, end: int) -> Blocks:
+    """Texts of ``sizes`` pieces each, followed by ``end``, which also stands before their first piece."""
+    lengths = sizes + 1
     blocks = -(-lengths // BLOCK)
     starts = np.cumsum([0, *blocks[:-1]]) * BLOCK
     total = int(blocks.sum()) * BLOCK
-    at = np.repeat(starts - np.cumsum([0, *lengths[:-1]]), lengths) + np.arange(lengths.sum())
     piece, before, counts = np.full(total, end, np.int32), np.full(total, end, np.int32), np.zeros(total, bool)
-    piece[at] = np.concatenate([x for t in texts for x in (t, [end])])
+    counts[np.repeat(starts - np.cumsum([0, *lengths[:-1]]), lengths) + np.arange(lengths.sum())] = True
+    ends = starts + sizes
+    counts[ends] = False
+    piece[counts] = pieces
+    counts[ends] = True
     before[1:] = piece[:-1]
     before[starts] = end
-    counts[at] = True
-    first = np.zeros(len(before) // BLOCK, bool)
+    first = np.zeros(total // BLOCK, bool)
     first[starts // BLOCK] = True
     shape = (-1, BLOCK)
-    return Blocks(before.reshape(shape), piece.reshape(shape), counts.reshape(shape), first, np.repeat(np.arange(len(texts)), blocks))
+    return Blocks(before.reshape(shape), piece.reshape(shape), counts.reshape(shape), first, np.repeat(np.arange(len(sizes)), blocks))
 
 
-def classes_of(counts: np.ndarray, starts_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Class of each piece and the log10 of its share of the class, from counts over the corpus.
+def branches_of(counts: np.ndarray, starts_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The branch of the tree that each piece is on, and the log10 of its share of it, from counts over the corpus.
 
-    Pieces that start a word and others have classes of their own. One is added to every count.
+    Branches hold equal shares of all occurrences. One is added to every count.
     """
     weight = counts + 1.0
     order = np.lexsort((-weight, starts_word))
     middle = np.cumsum(weight[order]) - weight[order] / 2
-    classes = np.empty(len(counts), np.int32)
-    classes[order] = np.minimum((middle / weight.sum() * CLASSES).astype(np.int32), CLASSES - 1)
-    return classes, np.log10(weight / np.bincount(classes, weight, CLASSES)[classes])
+    branches = np.empty(len(counts), np.int32)
+    branches[order] = np.minimum((middle / weight.sum() * BRANCHES).astype(np.int32), BRANCHES - 1)
+    return branches, np.log10(weight / np.bincount(branches, weight, BRANCHES)[branches])
+
+
+def sums_by(keys: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """The sum of the rows of each key below ``n``."""
+    width = rows.shape[1]
+    return np.bincount((keys[:, None] * width + np.arange(width)).ravel(), rows.ravel(), n * width).reshape(n, width).astype(np.float32)
 
 
 class Attention:
-    """Parameters, the forward pass and its gradients."""
+    """Parameters for ``size`` pieces, the forward pass and its gradients."""
 
-    def __init__(self, seed: int = 1):
+    def __init__(self, size: int, seed: int = 1):
         draw = np.random.default_rng(seed)
-        shapes = {"embed": (CLASSES, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH),
-                  "distance": (2 * BLOCK,), "out": (WIDTH, CLASSES), "seen": (WIDTH, CLASSES), "bias": (CLASSES,)}
+        self.size = size
+        shapes = {"high": (size // DIGIT + 1, WIDTH), "low": (DIGIT, WIDTH), "project": (WIDTH, 3 * WIDTH),
+                  "distance": (2 * BLOCK,), "out": (2 * WIDTH, BRANCHES), "bias": (BRANCHES,)}
         self.weights = {k: draw.normal(0, 0.3, s).astype(np.float32) for k, s in shapes.items()}
 
     def flat(self) -> np.ndarray:
@@ -84,83 +100,70 @@ class Attention:
         for (k, w), part in zip(self.weights.items(), np.split(flat, ends[:-1]), strict=True):
             self.weights[k] = part.reshape(w.shape).astype(np.float32)
 
-    def _context(self, x: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Each block behind the one before it."""
-        return np.concatenate([np.concatenate([np.zeros_like(x[:1]), x[:-1]]), x], axis=1)
-
-    def forward(self, classes: np.ndarray, first: np.ndarray) -> tuple:
-        w = self.weights
-        x = w["embed"][classes]
-        # Projections depend on a piece's class alone, so they are rows of small tables.
-        query, key, value = ((w["embed"] @ w[k])[classes] for k in ("query", "key", "value"))
-        key, value = self._context(key, first), self._context(value, first)
-        scores = query @ key.transpose(0, 2, 1) / np.float32(WIDTH ** 0.5)
-        scores += np.where(DISTANCE >= 0, w["distance"][np.maximum(DISTANCE, 0)], FAR)
-        scores[first, :, :BLOCK] = FAR
-        np.exp(scores, out=scores)
-        scores /= (scores.reshape(-1, 2 * BLOCK) @ np.ones(2 * BLOCK, np.float32)).reshape(*classes.shape, 1)
-        seen = scores @ value
-        logits = (seen.reshape(-1, WIDTH) @ w["seen"]).reshape(*classes.shape, CLASSES)
-        logits += (w["embed"] @ w["out"] + w["bias"])[classes]
-        return x, query, key, value, scores, seen, logits
-
-    def log10(self, classes: np.ndarray, targets: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """log10 probability of each target class: the forward pass, arranged for speed.
-
-        All projections depend on a piece's class alone, so they are rows of one table, and
-        sums over a softmax come out of the matrix products as one more column.
-        """
-        w = self.weights
-        one = np.ones((CLASSES, 1), np.float32)
-        table = w["embed"] @ np.concatenate([w["query"] / np.float32(WIDTH ** 0.5), w["key"], w["value"]], axis=1)
-        query, key, value = table[:, :WIDTH], table[:, WIDTH:2 * WIDTH], np.concatenate([table[:, 2 * WIDTH:], one], axis=1)
-        # exp(query . key) of all pairs of classes, so attention needs no exponentials of its own.
-        pairs = np.exp(query @ key.T)
-        near = np.where(DISTANCE >= 0, np.exp(w["distance"][np.maximum(DISTANCE, 0)]), np.float32(0))
-        context = self._context(classes[:, :, None], first)[:, :, 0]
-        attended = pairs[classes[:, :, None], context[:, None, :]]
-        attended *= near
+    def embedded(self, pieces: np.ndarray) -> np.ndarray:
+        return self.weights["high"][pieces // DIGIT] + self.weights["low"][pieces % DIGIT]
+
+    def _attend(self, projected: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Queries, keys and values with the block before, the attention paid, and what it sees."""
+        query, own = projected[:, :, :WIDTH], projected[:, :, WIDTH:]
+        context = np.empty((len(own), 2 * BLOCK, 2 * WIDTH), np.float32)
+        context[:, BLOCK:], context[1:, :BLOCK], context[:1, :BLOCK] = own, own[:-1], 0
+        key, value = context[:, :, :WIDTH], context[:, :, WIDTH:]
+        attended = query @ key.transpose(0, 2, 1)
+        attended += self.weights["distance"][np.maximum(DISTANCE, 0)]
+        np.clip(attended, -MOST, MOST, out=attended)  # keeps exponentials finite and above zero
+        np.exp(attended, out=attended)
+        attended *= DISTANCE >= 0
         attended[first, :, :BLOCK] = 0
-        seen = attended @ value[context]
-        seen = seen[:, :, :WIDTH] / seen[:, :, WIDTH:]
-        logits = (seen.reshape(-1, WIDTH) @ w["seen"]).reshape(*classes.shape, CLASSES)
-        logits += (w["embed"] @ w["out"] + w["bias"])[classes]
-        chosen = np.take_along_axis(logits, targets[:, :, None], 2)[:, :, 0]
-        total = (np.exp(logits, out=logits).reshape(-1, CLASSES) @ one).reshape(classes.shape)
-        return (chosen - np.log(total)) / np.float32(np.log(10))
-
-    def gradients(self, classes: np.ndarray, targets: np.ndarray, first: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-        w = self.weights
-        x, query, key, value, attended, seen, logits = self.forward(classes, first)
-
-        def flat(a: np.ndarray) -> np.ndarray:
-            return a.reshape(-1, a.shape[-1])
-        error = np.exp(logits, out=logits)
-        weight = counts.ravel() / np.float32(max(1, counts.sum()))
-        flat(error)[:] *= (weight / (flat(error) @ np.ones(CLASSES, np.float32)))[:, None]
-        flat(error)[np.arange(targets.size), targets.ravel()] -= weight
-        grads = {"bias": flat(error).sum(axis=0), "out": flat(x).T @ flat(error), "seen": flat(seen).T @ flat(error)}
-        d_seen = (flat(error) @ w["seen"].T).reshape(seen.shape)
-        d_attended = d_seen @ value.transpose(0, 2, 1)
-        d_value = attended.transpose(0, 2, 1) @ d_seen
-        d_scores = attended * (d_attended - (d_attended * attended).sum(axis=2, keepdims=True))
-        grads["distance"] = np.bincount(np.maximum(DISTANCE, 0).ravel(), (d_scores.sum(axis=0) * (DISTANCE >= 0)).ravel(), 2 * BLOCK).astype(np.float32)
-        d_scores /= np.float32(WIDTH ** 0.5)
-        d_query, d_key = d_scores @ key, d_scores.transpose(0, 2, 1) @ query
-        d_x = flat(error) @ w["out"].T
-        for name, d in (("query", d_query), ("key", self._uncontext(d_key)), ("value", self._uncontext(d_value))):
-            grads[name] = flat(x).T @ flat(d)
-            d_x += flat(d) @ w[name].T
-        grads["embed"] = np.eye(CLASSES, dtype=np.float32)[classes.ravel()].T @ d_x
+        attended /= (attended.reshape(-1, 2 * BLOCK) @ np.ones(2 * BLOCK, np.float32)).reshape(len(own), BLOCK, 1)
+        return query, key, value, attended, attended @ value
+
+    def log10(self, before: np.ndarray, branches: np.ndarray, first: np.ndarray, projections: np.ndarray) -> np.ndarray:
+        """log10 probability of each target's branch. ``projections`` are those of all pieces."""
+        seen = self._attend(projections[before], first)[-1]
+        z = self._turns(np.concatenate([seen, self.embedded(before)], axis=2).reshape(-1, 2 * WIDTH), branches.ravel())
+        z *= 1 - 2 * TURNS[branches.ravel()]
+        # log(1 + exp(z)) of all levels, with one logarithm for their product.
+        logs = np.log((1 + np.exp(-np.abs(z))).prod(axis=1)) + np.maximum(z, 0).sum(axis=1)
+        return -logs.reshape(before.shape) / np.log(10)
+
+    def projections(self) -> np.ndarray:
+        return self.embedded(np.arange(self.size)) @ self.weights["project"]
+
+    def _turns(self, hidden: np.ndarray, branches: np.ndarray) -> np.ndarray:
+        """The log odds of turning right at each branching on the way to a branch."""
+        nodes = NODES[branches]
+        at = nodes + (np.arange(len(hidden)) * BRANCHES)[:, None]
+        return (hidden @ self.weights["out"]).ravel()[at] + self.weights["bias"][nodes]
+
+    def gradients(self, before: np.ndarray, branches: np.ndarray, first: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+        w, branches = self.weights, branches.ravel()
+        x = self.embedded(before).reshape(-1, WIDTH)
+        query, key, value, attended, seen = self._attend((x @ w["project"]).reshape(*before.shape, 3 * WIDTH), first)
+        hidden = np.concatenate([seen.reshape(-1, WIDTH), x], axis=1)
+        error = (1 + np.tanh(self._turns(hidden, branches) / 2)) / 2 - TURNS[branches]
+        error *= (counts.ravel() / np.float32(max(1, counts.sum())))[:, None]
+        spread = np.zeros((len(x), BRANCHES), np.float32)
+        spread.ravel()[NODES[branches] + (np.arange(len(x)) * BRANCHES)[:, None]] = error
+        grads = {"bias": np.ones(len(x), np.float32) @ spread, "out": hidden.T @ spread}
+        d_hidden = spread @ w["out"].T
+        d_seen = np.ascontiguousarray(d_hidden[:, :WIDTH]).reshape(seen.shape)
+        d_scores = d_seen @ value.transpose(0, 2, 1)
+        d_scores -= (d_seen * seen).sum(axis=2, keepdims=True)
+        d_scores *= attended
+        grads["distance"] = np.bincount(np.maximum(DISTANCE, 0).ravel(), d_scores.sum(axis=0).ravel(), 2 * BLOCK).astype(np.float32)
+        d_context = np.concatenate([d_scores.transpose(0, 2, 1) @ query, attended.transpose(0, 2, 1) @ d_seen], axis=2)
+        own = d_context[:, BLOCK:]
+        own[:-1] += d_context[1:, :BLOCK]
+        d_projected = np.concatenate([d_scores @ key, own], axis=2).reshape(-1, 3 * WIDTH)
+        grads["project"] = x.T @ d_projected
+        d_x = d_hidden[:, WIDTH:] + d_projected @ w["project"].T
+        grads["high"] = sums_by(before.ravel() // DIGIT, d_x, len(w["high"]))
+        grads["low"] = sums_by(before.ravel() % DIGIT, d_x, DIGIT)
         return grads
 
-    def _uncontext(self, d: np.ndarray) -> np.ndarray:
-        own = d[:, BLOCK:].copy()
-        own[:-1] += d[1:, :BLOCK]
-        return own
-
 
-def in_parts(blocks: Blocks, size: int = 64) -> Iterator[Blocks]:
+def in_parts(blocks: Blocks, size: int = 256) -> Iterator[Blocks]:
     """All blocks, in order, in parts of about ``size``. The first of a part doesn't look back."""
     bounds = np.linspace(0, len(blocks.first), max(1, round(len(blocks.first) / size)) + 1).astype(int)
     for start, end in pairwise(bounds.tolist()):
@@ -168,14 +171,14 @@ def in_parts(blocks: Blocks, size: int = 64) -> Iterator[Blocks]:
         yield part._replace(first=np.r_[True, part.first[1:]])
 
 
-def train(model: Attention, parts: Iterable[Blocks], rate: float) -> int:
+def train(model: Attention, parts: Iterable[Blocks], branches: np.ndarray, rate: float) -> int:
     """Fits ``model`` to all parts with Adam, a step for each; returns the number of blocks."""
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.weights.items()}
     n = 0
     for step, part in enumerate(parts, 1):
         n += len(part.first)
         now = rate * min(1.0, step / 20)
-        for k, g in model.gradients(part.before, part.piece, part.first, part.counts).items():
+        for k, g in model.gradients(part.before, branches[part.piece], part.first, part.counts).items():
             mean, square = moments[k]
             mean += 0.1 * (g - mean)
             square += 0.01 * (g * g - square)
