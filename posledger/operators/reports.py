@@ -297,17 +297,17 @@ def approx_amount_quantiles(tx: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def audit_sample(tx: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def audit_sample(tx: DataFrame, fraction: float = 0.01, seed: int = 17, tasks: int | None = None) -> DataFrame:
     """A reproducible sample of transactions for manual audit, ``fraction`` of each stratum.
 
     The lines of each (store, bank) stratum are numbered in the order of a seeded hash
     and taken at even steps, so a stratum of n lines gives ``fraction * n`` of them,
     rounded, and the same seed gives the same lines. Strata are numbered in blocks
-    of hashes; none goes to one task.
+    of hashes by ``tasks`` tasks; none goes to one task.
     """
     drawn = tx.select("file_path", "line_no", "store_id", "partner_bank", "amount_paid",
                       F.xxhash64("file_path", "line_no", F.lit(seed)).alias("draw"))
-    numbered = with_ordinal(drawn, ["store_id", "partner_bank"], [F.shiftright("draw", 52)], ["draw", "file_path", "line_no"])
+    numbered = with_ordinal(drawn, ["store_id", "partner_bank"], [F.shiftright("draw", 52)], ["draw", "file_path", "line_no"], tasks=tasks)
     taken = F.floor((F.col("ordinal") + 1) * fraction + 0.5) > F.floor(F.col("ordinal") * fraction + 0.5)
     return numbered.where(taken).drop("draw", "ordinal")
 

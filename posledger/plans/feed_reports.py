@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from posledger.operators import deliveries as dl
 from posledger.operators import reports as rp
 from posledger.plans.common import feed_lines, settled_transactions
-from posledger.sources.feed import feed_rejects, scan_feed
+from posledger.sources.feed import feed_rejects, line_tasks, scan_feed
 
 # The reporting period the feed covers.
 PERIOD_START = date(2026, 1, 1)
@@ -109,7 +109,7 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A reproducible 1 % sample of settled transactions per store and bank."""
-    return rp.audit_sample(settled_transactions(spark, tables_dir), fraction, seed)
+    return rp.audit_sample(settled_transactions(spark, tables_dir), fraction, seed, line_tasks(feed_lines(spark, tables_dir)))
 
 
 def status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

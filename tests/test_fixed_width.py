@@ -241,3 +241,11 @@ def test_rerunning_one_bronze_csv_day_leaves_other_days_byte_identical(spark, wo
     after_d1 = b"".join(contents(d1).values())
     assert b"20.00" in after_d1 and after_d1 != b"".join(before_d1.values())
     assert after_d1.startswith(b'"",txn_date,')
+
+
+def test_rows_are_numbered_by_as_many_tasks_as_asked_for(spark):
+    rows = spark.range(4000).select(F.when(F.col("id") % 2 == 0, F.lit("a")).alias("store"), "id")
+    ranked = with_ordinal(rows, ["store"], [F.floor(F.col("id") / 50)], ["id"], tasks=40)
+    got = ranked.select("*", F.spark_partition_id().alias("task")).collect()
+    assert all(r.ordinal == r.id // 2 for r in got) and len(got) == 4000
+    assert len({r.task for r in got}) > int(spark.conf.get("spark.sql.shuffle.partitions"))
